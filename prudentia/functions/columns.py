@@ -129,3 +129,28 @@ def ratio_or_null(num: Column, den: Column) -> Column:
 
 def decimal_lit(value) -> Column:
     return F.lit(Decimal(str(value)))
+
+
+def bps_numerator(amount: Column, bps: Column) -> Column:
+    """amount × bps as an exact decimal (amounts narrowed to 22 integer digits)."""
+    return amount.cast("decimal(28,6)") * bps.cast("decimal(5,0)")
+
+
+def per_10000(numerator: Column) -> Column:
+    """numerator / 10,000 as an exact decimal.
+
+    The numerator is narrowed to decimal(32,6) first, so Spark's decimal
+    division result, decimal(38,12), keeps every digit instead of cutting
+    the scale to 6.
+    """
+    return numerator.cast("decimal(32,6)") / F.lit(Decimal(10000))
+
+
+def bps_exact(amount: Column, bps: Column) -> Column:
+    """amount × bps / 10,000 as an exact decimal."""
+    return per_10000(bps_numerator(amount, bps))
+
+
+def bps_effect(amount: Column, bps: Column) -> Column:
+    """amount × bps / 10,000, exact, returned as a double."""
+    return dbl(bps_exact(amount, bps))

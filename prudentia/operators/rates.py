@@ -27,8 +27,7 @@ from prudentia.sources.settings import Settings
 BPS = Decimal(10000)
 
 
-def _bps_effect(amount: Column, bps: Column) -> Column:
-    return C.dbl(amount * bps / F.lit(BPS))
+_bps_effect = C.bps_effect
 
 
 def pv01_profile(irrbb_cube: DataFrame) -> DataFrame:
@@ -107,12 +106,12 @@ def _curves(curves: Mapping[str, Sequence[int]]) -> Column:
 
 
 def _shock_dot(vector: str, bps: str, n: int = len(rules.TENORS)) -> Column:
-    """Σ over tenors of vector[i] × bps[i], exact."""
-    terms = [F.col(vector)[i] * F.col(bps)[i] for i in range(n)]
+    """Σ over tenors of vector[i] × bps[i] / 10,000, exact."""
+    terms = [C.bps_numerator(F.col(vector)[i], F.col(bps)[i]) for i in range(n)]
     total = terms[0]
     for t in terms[1:]:
         total = total + t
-    return total
+    return C.per_10000(total)
 
 
 def custom_shock(irrbb_cube: DataFrame, curves: Mapping[str, Sequence[int]] = rules.CURVES_WITH_RESET) -> DataFrame:
@@ -125,7 +124,7 @@ def custom_shock(irrbb_cube: DataFrame, curves: Mapping[str, Sequence[int]] = ru
             raise ValueError(f"curve {name!r} must give bps for all of {rules.TENORS}")
     v = _tenor_vector(irrbb_cube, "tenor_bucket", "pv01", "pv01s")
     s = v.select("scenario_id", "pv01s", F.inline(_curves(curves)))
-    eve = C.dbl(_shock_dot("pv01s", "bps") / F.lit(BPS))
+    eve = C.dbl(_shock_dot("pv01s", "bps"))
     return s.select("scenario_id", "curve_name", eve.alias("delta_eve"), eve.alias("delta_nii"))
 
 
@@ -138,7 +137,7 @@ def nii_standard_shocks(irrbb_cube: DataFrame, shocks: Mapping[str, Sequence[int
     """ΔNII per scenario under the standard shocks from the 0-1y PV01 only."""
     v = _tenor_vector(irrbb_cube, "tenor_bucket", "pv01", "pv01s")
     s = v.select("scenario_id", "pv01s", F.inline(_curves(shocks)))
-    nii = C.dbl(F.col("pv01s")[0] * F.col("bps")[0] / F.lit(BPS))
+    nii = C.bps_effect(F.col("pv01s")[0], F.col("bps")[0])
     return s.select("scenario_id", F.col("curve_name").alias("shock_name"), nii.alias("delta_nii"))
 
 
@@ -212,8 +211,8 @@ def irrbb_summary(
         .groupBy("scenario_id")
         .agg(*[C.zero_if_null(F.sum(c)).alias(c) for c in ("total_pv01", "total_gap", "tier1")])
     )
-    max_eve = F.greatest(*[F.col("total_pv01") * F.lit(int(b)) for b in grid]) / F.lit(BPS)
-    max_nii = F.greatest(*[F.col("total_gap") * F.lit(int(b)) for b in grid]) / F.lit(BPS)
+    max_eve = F.greatest(*[C.bps_exact(F.col("total_pv01"), F.lit(int(b))) for b in grid])
+    max_nii = F.greatest(*[C.bps_exact(F.col("total_gap"), F.lit(int(b))) for b in grid])
     s = s.select("scenario_id", "total_pv01", "tier1", max_eve.alias("max_eve"), max_nii.alias("max_nii"))
     limit = F.lit(settings.eve_tier1_breach_ratio)
     pct = F.when(F.col("tier1") > 0, C.dbl(F.col("max_eve")) / C.dbl(F.col("tier1"))).otherwise(F.lit(0.0))

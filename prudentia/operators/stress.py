@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from prudentia import rules
 from prudentia.functions import columns as C
-from prudentia.operators import capital, liquidity, rates
+from prudentia.operators import capital, liquidity
 from prudentia.sources.settings import Settings
 
 #: Cash-flow cube keys the scenario metrics need.
@@ -92,8 +92,8 @@ def _stressed(m_shock: Column, retail: Column, wholesale: Column, rwa_stress: Co
     lcr_mult = C.dbl(F.lit(Decimal(1)) - retail - wholesale / F.lit(Decimal(2)))
     nsfr_mult = C.dbl(F.lit(Decimal(1)) - wholesale)
     rwa_div = C.dbl(F.lit(Decimal(1)) + rwa_stress)
-    eve = F.when(F.col("in_irrbb"), C.dbl(C.zero_if_null(F.col("total_pv01")) * m_shock / F.lit(BPS)))
-    nii = F.when(F.col("in_cash"), C.dbl(C.zero_if_null(F.col("total_gap")) * m_shock / F.lit(BPS)))
+    eve = F.when(F.col("in_irrbb"), C.bps_effect(C.zero_if_null(F.col("total_pv01")), m_shock))
+    nii = F.when(F.col("in_cash"), C.bps_effect(C.zero_if_null(F.col("total_gap")), m_shock))
     return {
         "base_lcr": base_lcr,
         "stressed_lcr": C.nan_to_null(base_lcr * lcr_mult),
@@ -208,7 +208,7 @@ def kpi_scorecard(metrics: DataFrame, settings: Settings = Settings(), scenario_
     total = C.ratio_or_inf(z["total_capital"], z["rwa"])
     tier1_ratio = C.ratio_or_inf(z["tier1"], z["rwa"])
     pv01 = C.dbl(z["tenor_pv01"])
-    eve = C.dbl(z["total_pv01"] * F.lit(rules.KPI_EVE_SHOCK_BPS) / F.lit(BPS))
+    eve = C.bps_effect(z["total_pv01"], F.lit(rules.KPI_EVE_SHOCK_BPS))
     t = tier1_ratio * C.dbl(z["rwa"])
     r = F.when((z["rwa"] > 0) & (t > 0), eve / t).otherwise(F.lit(0.0))
     eve_status = F.when(r <= rules.KPI_EVE_LIMIT, "green").otherwise("red")
