@@ -154,3 +154,15 @@ def bps_exact(amount: Column, bps: Column) -> Column:
 def bps_effect(amount: Column, bps: Column) -> Column:
     """amount × bps / 10,000, exact, returned as a double."""
     return dbl(bps_exact(amount, bps))
+
+
+def capped_inflows(inflows: Column, outflows: Column, cap) -> Column:
+    """min(inflows, cap × outflows), exact.
+
+    Money sums are narrowed to decimal(28,2) (26 integer digits) first, so
+    neither the product nor ``least``'s common type has to drop decimals to
+    fit Spark's 38-digit limit.
+    """
+    i = inflows.cast("decimal(28,2)")
+    o = outflows.cast("decimal(28,2)")
+    return F.least(i.cast("decimal(38,8)"), (F.lit(Decimal(cap)) * o).cast("decimal(38,8)"))

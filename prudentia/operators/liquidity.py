@@ -45,9 +45,8 @@ def lcr(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
     net_outflows = outflows − min(inflows, cap × outflows);
     lcr = hqla / net_outflows, or +∞ unless net_outflows > 0.
     """
-    cap = F.lit(settings.lcr_inflow_cap)
     s = _lcr_sums(cube, settings)
-    net = F.col("outflows") - F.least(F.col("inflows"), cap * F.col("outflows"))
+    net = F.col("outflows") - C.capped_inflows(F.col("inflows"), F.col("outflows"), settings.lcr_inflow_cap)
     return s.select(
         "scenario_id",
         C.dbl(F.col("hqla")).alias("hqla"),
@@ -64,9 +63,8 @@ def lcr_waterfall(cube: DataFrame, settings: Settings = Settings()) -> DataFrame
     HQLA (absolute), −outflows (relative), capped inflows (relative) and net
     outflows (total). The total is not the sum of the steps above it.
     """
-    cap = F.lit(settings.lcr_inflow_cap)
     s = _lcr_sums(cube, settings)
-    capped = F.least(F.col("inflows"), cap * F.col("outflows"))
+    capped = C.capped_inflows(F.col("inflows"), F.col("outflows"), settings.lcr_inflow_cap)
     def step(n: int, label: str, measure: str, value):
         return F.struct(F.lit(n).alias("step"), F.lit(label).alias("label"), F.lit(measure).alias("measure"), C.dbl(value).alias("value"))
 
@@ -192,7 +190,7 @@ def daily_hqla(scenario_id, table: dict[int, float] | None = None, fallback: flo
 
 
 def _daily_lcr_columns(cap: Decimal = rules.DAILY_INFLOW_CAP, hqla_table=None, hqla_fallback=None):
-    capped = F.least(F.col("inflows"), F.lit(cap) * F.col("outflows"))
+    capped = C.capped_inflows(F.col("inflows"), F.col("outflows"), cap)
     net = F.col("outflows") - capped
     hqla = daily_hqla(F.col("scenario_id"), hqla_table, hqla_fallback)
     lcr_value = F.when(net != 0, hqla / C.dbl(net)).otherwise(F.lit(C.INF))
@@ -270,14 +268,13 @@ def lcr_latest_from_daily(daily_lcr: DataFrame) -> DataFrame:
 
 def daily_cap_factors(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per scenario and date: I, O and the capped inflow m = min(I, cap × O)."""
-    cap = F.lit(settings.lcr_inflow_cap)
     d = daily_flows(cube)
     return d.select(
         "scenario_id",
         "date",
         F.col("inflows").alias("day_inflows"),
         F.col("outflows").alias("day_outflows"),
-        F.least(F.col("inflows"), cap * F.col("outflows")).alias("day_capped"),
+        C.capped_inflows(F.col("inflows"), F.col("outflows"), settings.lcr_inflow_cap).alias("day_capped"),
     )
 
 
@@ -295,7 +292,6 @@ def cashflow_gap(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
     aggregated rows are shuffled:
     gap = Σ inflows × min(I, cap × O) / I − Σ outflows.
     """
-    cap = F.lit(settings.lcr_inflow_cap)
     b = (
         cube.where(C.is_inflow() | C.is_outflow())
         .groupBy("scenario_id", "date", F.col("maturity_bucket").alias("bucket"))
@@ -308,7 +304,7 @@ def cashflow_gap(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
     day_in = F.sum("b_in").over(w)
     day_out = F.sum("b_out").over(w)
     b = b.select("*", day_in.alias("i"), day_out.alias("o"))
-    m = F.least(F.col("i"), cap * F.col("o"))
+    m = C.capped_inflows(F.col("i"), F.col("o"), settings.lcr_inflow_cap)
     scaled = F.when(F.col("i") > 0, C.dbl(F.col("b_in")) * C.dbl(m) / C.dbl(F.col("i"))).otherwise(F.lit(0.0))
     return b.select("scenario_id", "date", "bucket", (scaled - C.dbl(F.col("b_out"))).alias("gap"))
 

@@ -89,7 +89,7 @@ def day_cap_factors(cashflows: DataFrame, scenarios: DataFrame, settings: Settin
     day = mapped.groupBy(F.col("scenario_id").alias("day_scenario_id"), F.col("date").alias("day_date")).agg(
         F.sum("i").alias("day_inflows"), F.sum("o").alias("day_outflows")
     )
-    day = day.withColumn("day_capped", F.least(F.col("day_inflows"), F.lit(settings.lcr_inflow_cap) * F.col("day_outflows")))
+    day = day.withColumn("day_capped", C.capped_inflows(F.col("day_inflows"), F.col("day_outflows"), settings.lcr_inflow_cap))
     keys = mapped.select("raw_scenario_id", "date", "scenario_id")
     cond = F.col("scenario_id").eqNullSafe(F.col("day_scenario_id")) & (F.col("date") == F.col("day_date"))
     return keys.join(day, cond).select("raw_scenario_id", "date", "scenario_id", "day_inflows", "day_capped")

@@ -43,8 +43,8 @@ daily AS (
 ),
 daily_lcr AS (
   SELECT scenario_id, date, inflows, outflows, asf, rsf,
-    least(inflows, 0.75 * outflows) AS capped,
-    outflows - least(inflows, 0.75 * outflows) AS net,
+    least(CAST(inflows AS DECIMAL(38, 8)), CAST(0.75 * CAST(outflows AS DECIMAL(28, 2)) AS DECIMAL(38, 8))) AS capped,
+    outflows - least(CAST(inflows AS DECIMAL(38, 8)), CAST(0.75 * CAST(outflows AS DECIMAL(28, 2)) AS DECIMAL(38, 8))) AS net,
     CASE scenario_id WHEN 1 THEN 8e7 WHEN 2 THEN 6e7 WHEN 3 THEN 7e7 ELSE 1e8 END::DOUBLE AS hqla
   FROM daily
 ),

@@ -1,5 +1,5 @@
 , d AS (
-  SELECT scenario_id, date, inflows AS i, least(inflows, (SELECT cap FROM prm) * outflows) AS m FROM daily
+  SELECT scenario_id, date, inflows AS i, least(CAST(inflows AS DECIMAL(38, 8)), CAST((SELECT cap FROM prm) * CAST(outflows AS DECIMAL(28, 2)) AS DECIMAL(38, 8))) AS m FROM daily
 )
 SELECT cf.id, cf.scenario_id, cf.date, cf.direction,
   CASE WHEN cf.direction = 'inflow' THEN

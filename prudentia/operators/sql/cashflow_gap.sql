@@ -11,7 +11,7 @@
     coalesce(sum(CASE WHEN direction = 'outflow' THEN amount END), 0) AS b_out
   FROM cf WHERE direction IN ('inflow', 'outflow') GROUP BY ALL
 ), d AS (
-  SELECT scenario_id, date, inflows AS i, least(inflows, (SELECT cap FROM prm) * outflows) AS m FROM daily
+  SELECT scenario_id, date, inflows AS i, least(CAST(inflows AS DECIMAL(38, 8)), CAST((SELECT cap FROM prm) * CAST(outflows AS DECIMAL(28, 2)) AS DECIMAL(38, 8))) AS m FROM daily
 )
 SELECT b.scenario_id, b.date, b.bucket,
   CASE WHEN d.i > 0 THEN CAST(b.b_in AS DOUBLE) * CAST(d.m AS DOUBLE) / CAST(d.i AS DOUBLE) ELSE 0.0 END - CAST(b.b_out AS DOUBLE) AS gap

@@ -200,8 +200,7 @@ def kpi_scorecard(metrics: DataFrame, settings: Settings = Settings(), scenario_
     if scenario_ids is not None:
         m = scenario_ids.select("scenario_id").distinct().join(metrics, ["scenario_id"], "left")
     z = {c: C.zero_if_null(F.col(c)) for c in ("hqla", "inflows", "outflows", "asf", "rsf", "rwa", "cet1", "tier1", "total_capital", "total_pv01", "tenor_pv01")}
-    cap = F.lit(settings.lcr_inflow_cap)
-    net = z["outflows"] - F.least(z["inflows"], cap * z["outflows"])
+    net = z["outflows"] - C.capped_inflows(z["inflows"], z["outflows"], settings.lcr_inflow_cap)
     lcr = C.ratio_or_inf(z["hqla"], net)
     nsfr = C.ratio_or_inf(z["asf"], z["rsf"])
     cet1 = C.ratio_or_inf(z["cet1"], z["rwa"])

@@ -21,6 +21,7 @@ from prudentia.sources import settings as settings_mod
 from prudentia.sources import store
 from prudentia.sources.tables import date_scenario_filter, distinct_rows, read_distinct, read_table
 from prudentia.operators import rowwise
+from prudentia.streaming import jobs as streaming
 
 
 def _settings(spark: SparkSession, root: str) -> settings_mod.Settings:
@@ -360,3 +361,62 @@ def stress_report(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = store.new_output_dir(spark, "dashboard_refresh")
     return reports.dashboard_refresh(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), out)
+
+
+# --- streaming --------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = store.new_output_dir(spark, name)
+    return f"{base}/result", f"{base}/checkpoint"
+
+
+def stream_merge_cashflows(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the cash flows into a stored table by id; read the table back."""
+    target, ckpt = _stream_dirs(spark, "stream_merge_cashflows")
+    streaming.await_all(streaming.merge_stream(spark, streaming.table_stream(spark, root, "cashflows"), target, ckpt))
+    return store.read_stored(spark, target, CASHFLOWS)
+
+
+def stream_lcr_daily(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = _stream_dirs(spark, "stream_lcr_daily")
+    q = streaming.lcr_daily_stream(spark, streaming.table_stream(spark, root, "cashflows"), _scenarios(spark, root), target, ckpt)
+    streaming.await_all(q)
+    return streaming.read_result(spark, target, LCR_DAILY_COLUMNS)
+
+
+def stream_cashflow_gap(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = _stream_dirs(spark, "stream_cashflow_gap")
+    q = streaming.cashflow_gap_stream(
+        spark, streaming.table_stream(spark, root, "cashflows"), _scenarios(spark, root), target, ckpt, _settings(spark, root)
+    )
+    streaming.await_all(q)
+    return streaming.read_result(spark, target, ("scenario_id", "date", "bucket", "gap"))
+
+
+def stream_capital_daily(spark: SparkSession, root: str) -> DataFrame:
+    target, ckpt = _stream_dirs(spark, "stream_capital_daily")
+    q = streaming.capital_daily_stream(
+        spark,
+        streaming.table_stream(spark, root, "rwa"),
+        streaming.table_stream(spark, root, "balance_sheet"),
+        _scenarios(spark, root),
+        target,
+        ckpt,
+    )
+    streaming.await_all(q)
+    return streaming.read_result(spark, target, CAPITAL_DAILY_COLUMNS)
+
+
+def stream_validate_cashflows(spark: SparkSession, root: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream_validate_cashflows")
+    qs = streaming.validate_cashflows_stream(spark, streaming.table_stream(spark, root, "cashflows"), _scenarios(spark, root), out, ckpt)
+    streaming.await_all(qs)
+    return streaming.validation_counts(spark, out)
+
+
+LCR_DAILY_COLUMNS = ("scenario_id", "date", "inflows", "outflows", "capped_inflows", "net_outflows", "hqla", "lcr", "net_cashflow")
+CAPITAL_DAILY_COLUMNS = (
+    "scenario_id", "date", "rwa", "cet1", "tier1", "total_capital", "total_assets", "total_liabilities",
+    "cet1_ratio", "tier1_ratio", "total_capital_ratio",
+)

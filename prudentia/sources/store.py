@@ -72,6 +72,7 @@ def merge_by_key(
     *,
     keys: Sequence[str] = ("id",),
     partition_by: str = "date",
+    distinct: bool = True,
 ) -> None:
     """Upsert ``updates`` into ``target`` by ``keys``, rewriting only touched partitions.
 
@@ -80,19 +81,26 @@ def merge_by_key(
     the keys' previous rows (found by a semi-join on the key columns). The
     merged rows are checkpointed before the write, since the write replaces
     files the merge reads. Merging the same rows again changes nothing.
+
+    With ``distinct=False`` several update rows may share a key; together
+    they replace every stored row of that key (e.g. all buckets of a day).
+    Keys match NULL to NULL.
     """
     keys = list(keys)
-    updates = updates.dropDuplicates(keys)
+    if distinct:
+        updates = updates.dropDuplicates(keys)
     if not path_exists(spark, target):
         updates.write.mode("overwrite").partitionBy(partition_by).parquet(target)
         return
     stored = spark.read.schema(updates.schema).parquet(target).select(*updates.columns)
-    previous = stored.select(*keys, partition_by).join(updates.select(*keys), keys, "left_semi")
+    incoming = updates.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
+    same_key = _null_safe_keys(stored, incoming, keys)
+    previous = stored.select(*keys, partition_by).join(incoming, same_key, "left_semi")
     # Partition values are table metadata (one per partition folder), so the
     # touched list is small; as literals they prune the scan to those folders.
     touched = [r[0] for r in updates.select(partition_by).unionByName(previous.select(partition_by)).distinct().collect()]
     affected = stored.where(F.col(partition_by).isin(touched))
-    kept = affected.join(updates.select(*keys), keys, "left_anti")
+    kept = affected.join(incoming, _null_safe_keys(affected, incoming, keys), "left_anti")
     merged = kept.unionByName(updates).checkpoint()
     (
         merged.write.mode("overwrite")
@@ -102,6 +110,14 @@ def merge_by_key(
     )
 
 
+def _null_safe_keys(left: DataFrame, incoming: DataFrame, keys: Sequence[str]):
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(incoming[f"_in_{k}"])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], target: str, **kw) -> None:
     """Merge a sequence of batches in order; late rows land under their own date."""
     for batch in batches:
