@@ -19,7 +19,7 @@ orphan group into the NULL group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +28,18 @@ from prudentia.functions import columns as C
 from prudentia.sources.tables import conform_scenarios
 
 #: Keys a cash-flow cube can be built on, and how each is derived from a row.
-CASHFLOW_KEYS: dict[str, Column] = {
-    "date": F.col("date"),
-    "product": F.col("product"),
-    "direction": F.col("direction"),
-    "hqlatype": F.col("hqlatype"),
-    "counterparty": F.col("counterparty"),
+CASHFLOW_KEYS: dict[str, Callable[[], Column]] = {
+    "date": lambda: F.col("date"),
+    "product": lambda: F.col("product"),
+    "direction": lambda: F.col("direction"),
+    "hqlatype": lambda: F.col("hqlatype"),
+    "counterparty": lambda: F.col("counterparty"),
     # liquidity ladder from days to maturity; the stored bucket is ignored
-    "maturity_bucket": C.maturity_bucket(C.days_to_maturity()),
+    "maturity_bucket": lambda: C.maturity_bucket(C.days_to_maturity()),
     # stored repricing bucket label, exact text, NULL kept
-    "stored_bucket": F.col("bucket"),
+    "stored_bucket": lambda: F.col("bucket"),
     # yield-curve tenor from days to maturity
-    "tenor": C.curve_bucket(C.days_to_maturity()),
+    "tenor": lambda: C.curve_bucket(C.days_to_maturity()),
 }
 
 CASHFLOW_MEASURES = ("amount", "signed", "asf", "rsf", "asf_factor_sum", "asf_factor_n", "rsf_factor_sum", "rsf_factor_n", "rows")
@@ -73,22 +73,18 @@ def cashflow_cube(cashflows: DataFrame, scenarios: DataFrame, keys: Sequence[str
     non-NULL counts behind unweighted means, and ``rows``.
     """
     keys = list(keys)
-    grouped = cashflows.groupBy(F.col("scenario_id"), *[CASHFLOW_KEYS[k].alias(k) for k in keys]).agg(*_cashflow_measures())
+    grouped = cashflows.groupBy(F.col("scenario_id"), *[CASHFLOW_KEYS[k]().alias(k) for k in keys]).agg(*_cashflow_measures())
     conformed = conform_scenarios(grouped, scenarios)
     return conformed.groupBy("scenario_id", *keys).agg(*_regroup_measures(CASHFLOW_MEASURES))
 
 
-RWA_KEYS: dict[str, Column] = {
-    "date": F.col("date"),
-    "approach": F.col("approach"),
-    "asset_class": F.col("asset_class"),
-}
+RWA_KEYS = ("date", "approach", "asset_class")
 
 
 def rwa_cube(rwa: DataFrame, scenarios: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Σ stored rwa_amount per conformed scenario and ``keys``."""
     keys = list(keys)
-    grouped = rwa.groupBy(F.col("scenario_id"), *[RWA_KEYS[k].alias(k) for k in keys]).agg(
+    grouped = rwa.groupBy(F.col("scenario_id"), *[F.col(k) for k in keys if k in RWA_KEYS]).agg(
         F.sum("rwa_amount").alias("rwa"), F.count(F.lit(1)).alias("rows")
     )
     conformed = conform_scenarios(grouped, scenarios)

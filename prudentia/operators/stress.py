@@ -47,17 +47,30 @@ def scenario_metrics(
     ``total_capital``; ``total_pv01`` (all rows) and ``tenor_pv01`` (rows
     with a tenor). Sums are decimals.
     """
-    cash = cash_cube.groupBy("scenario_id").agg(
-        F.lit(True).alias("in_cash"),
-        C.sum_if(C.is_hqla(), F.col("amount") * (F.lit(Decimal(1)) - C.haircut("hqlatype", settings.haircuts))).alias("hqla"),
-        C.sum_if(C.is_inflow(), F.col("amount")).alias("inflows"),
-        C.sum_if(C.is_outflow(), F.col("amount")).alias("outflows"),
+    # One pass over the cash-flow cube: day totals first, then per scenario
+    # the sums and the daily LCR of the greatest day with flows. Keeping this
+    # a single branch lets the plan scan the cash flows once.
+    hqla_value = F.col("amount") * (F.lit(Decimal(1)) - C.haircut("hqlatype", settings.haircuts))
+    days = cash_cube.groupBy("scenario_id", "date").agg(
+        C.sum_if(C.is_hqla(), hqla_value).alias("hqla"),
+        C.zero_if_null(C.sum_if(C.is_inflow(), F.col("amount"))).alias("inflows"),
+        C.zero_if_null(C.sum_if(C.is_outflow(), F.col("amount"))).alias("outflows"),
         C.sum_if(C.is_inflow(), F.col("asf")).alias("asf"),
         C.sum_if(C.is_outflow(), F.col("rsf")).alias("rsf"),
         C.sum_if(F.col("stored_bucket").isNotNull(), F.col("signed")).alias("total_gap"),
+        F.sum(F.when(C.is_inflow() | C.is_outflow(), F.col("rows"))).alias("flow_rows"),
     )
-    latest = liquidity.lcr_latest_from_daily(liquidity.lcr_daily(cash_cube)).select(
-        "scenario_id", "latest_date", F.col("lcr").alias("latest_lcr")
+    flow_day = F.when(F.col("flow_rows") > 0, F.col("date"))
+    cash = days.groupBy("scenario_id").agg(
+        F.lit(True).alias("in_cash"),
+        F.sum("hqla").alias("hqla"),
+        F.sum("inflows").alias("inflows"),
+        F.sum("outflows").alias("outflows"),
+        F.sum("asf").alias("asf"),
+        F.sum("rsf").alias("rsf"),
+        F.sum("total_gap").alias("total_gap"),
+        F.max(flow_day).alias("latest_date"),
+        F.max_by(F.when(F.col("flow_rows") > 0, _day_lcr()), flow_day).alias("latest_lcr"),
     )
     cap = capital.capital_sums(rwa_cube, balance_cube).select(
         "scenario_id", F.lit(True).alias("in_capital"), "rwa", "cet1", "tier1", "total_capital"
@@ -67,8 +80,7 @@ def scenario_metrics(
         F.sum("pv01").alias("total_pv01"),
         C.sum_if(F.col("tenor_bucket").isNotNull(), F.col("pv01")).alias("tenor_pv01"),
     )
-    stacked = cash.unionByName(latest, allowMissingColumns=True)
-    stacked = stacked.unionByName(cap, allowMissingColumns=True).unionByName(irr, allowMissingColumns=True)
+    stacked = cash.unionByName(cap, allowMissingColumns=True).unionByName(irr, allowMissingColumns=True)
     cols = [c for c in stacked.columns if c != "scenario_id"]
     out = stacked.groupBy("scenario_id").agg(*[F.max(c).alias(c) for c in cols])
     return out.select(
@@ -78,6 +90,11 @@ def scenario_metrics(
     )
 
 
+def _day_lcr() -> Column:
+    """The daily LCR of a row carrying a day's inflows and outflows."""
+    return liquidity._daily_lcr_columns()[3]
+
+
 def _dec(value) -> Column:
     return F.lit(Decimal(str(value)))
 

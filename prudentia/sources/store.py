@@ -102,12 +102,19 @@ def merge_by_key(
     affected = stored.where(F.col(partition_by).isin(touched))
     kept = affected.join(incoming, _null_safe_keys(affected, incoming, keys), "left_anti")
     merged = kept.unionByName(updates).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(target)
-    )
+    remaining = {r[0] for r in merged.select(partition_by).distinct().collect()}
+    if set(touched) <= remaining:
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .parquet(target)
+        )
+        return
+    # A key moved out of a partition and left it empty. Dynamic overwrite only
+    # replaces partitions that receive rows, so rewrite the whole table once.
+    everything = stored.join(incoming, _null_safe_keys(stored, incoming, keys), "left_anti").unionByName(updates).checkpoint()
+    everything.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(target)
 
 
 def _null_safe_keys(left: DataFrame, incoming: DataFrame, keys: Sequence[str]):

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from prudentia.schemas import ROW_KEY, SCHEMAS, nullable_copy
 
-#: Largest dimension that is broadcast to the executors; beyond it a lookup
-#: becomes an ordinary shuffled join.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest estimated size of a side that is broadcast to the executors;
+#: beyond it a lookup becomes an ordinary shuffled join.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def table_path(root: str, table: str) -> str:
@@ -45,14 +45,20 @@ def read_distinct(spark: SparkSession, root: str, table: str) -> DataFrame:
     return distinct_rows(read_table(spark, root, table), ROW_KEY[table])
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking it is small.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for scans, bounded
+    by the inputs for derived plans); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count runs on the dimension alone. A dimension above the limit is
-    returned unchanged, so the join falls back to a shuffle (and adaptive
-    execution may still pick a broadcast from runtime sizes).
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its estimated size is under the limit.
+
+    The estimate comes from the optimized plan's statistics, so the check
+    costs no job. A larger side is returned unchanged and joins by shuffle
+    (adaptive execution may still broadcast it from runtime sizes).
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim
 
 
 def known_scenario_ids(scenarios: DataFrame) -> DataFrame:
