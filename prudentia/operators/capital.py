@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from prudentia import rules
 from prudentia.functions import columns as C
 from prudentia.sources.settings import Settings
+from prudentia.sources.tables import distinct_rows
 
 ITEM_COLUMNS = {
     "CET1": "cet1",
@@ -167,10 +168,12 @@ def derive_rwa(rwa: DataFrame, settings: Settings = Settings()) -> DataFrame:
     product = F.col("amount") * F.col("risk_weight")
     rwa_amount = F.round(product, 2).cast("decimal(18,2)")
     requirement = F.round(product * F.lit(settings.capital_requirement_ratio), 2).cast("decimal(18,2)")
-    return rwa.select(
+    projected = rwa.select(
         "id",
         "exposure_id",
         rwa_amount.alias("rwa_amount"),
         requirement.alias("capital_requirement"),
         (rwa_amount.eqNullSafe(F.col("rwa_amount")) & requirement.eqNullSafe(F.col("capital_requirement"))).alias("matches_stored"),
     )
+    # copies are alike, so they stay alike after this one-row projection
+    return distinct_rows(projected)

@@ -1,10 +1,15 @@
 """Row-level projections of the fact tables and the scenario lookup.
 
-These keep one output row per stored row (each id once) and add a derived
+These take rows as loaded and keep one output row per id, adding a derived
 value: an HQLA value after haircut, funding weights, a signed amount, a
 ladder bucket, or an inflow scaled by its day's cap. All are native column
 expressions; the only join is with a small, size-checked table of day
 factors for the capped flows.
+
+Each projection keeps the id and reads only its own row, so re-sent copies
+(alike in every column) stay alike after it. Copies are therefore removed
+after projecting: the scan reads only the columns in use, and the
+deduplicating shuffle carries only the output columns.
 """
 
 from __future__ import annotations
@@ -17,13 +22,13 @@ from pyspark.sql import functions as F
 from prudentia.functions import columns as C
 from prudentia.operators import liquidity
 from prudentia.sources.settings import Settings
-from prudentia.sources.tables import bounded_broadcast, conform_scenarios
+from prudentia.sources.tables import bounded_broadcast, conform_scenarios, distinct_rows
 
 
 def hqla_haircut(cashflows: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Value of each Level1/2A/2B row after its level's haircut, sign kept."""
     h = C.haircut("hqlatype", settings.haircuts)
-    return cashflows.where(C.is_hqla()).select(
+    projected = cashflows.where(C.is_hqla()).select(
         "id",
         "scenario_id",
         "hqlatype",
@@ -31,6 +36,7 @@ def hqla_haircut(cashflows: DataFrame, settings: Settings = Settings()) -> DataF
         C.dbl(h).alias("haircut"),
         C.dbl(F.col("amount") * (F.lit(Decimal(1)) - h)).alias("hqla_value"),
     )
+    return distinct_rows(projected)
 
 
 def funding_weights(cashflows: DataFrame) -> DataFrame:
@@ -41,36 +47,41 @@ def funding_weights(cashflows: DataFrame) -> DataFrame:
     """
     asf = F.when(C.is_inflow(), C.dbl(F.col("amount") * F.col("asf_factor"))).otherwise(F.lit(0.0))
     rsf = F.when(C.is_outflow(), C.dbl(F.col("amount") * F.col("rsf_factor"))).otherwise(F.lit(0.0))
-    return cashflows.select("id", "scenario_id", "date", "product", "direction", asf.alias("asf"), rsf.alias("rsf"))
+    projected = cashflows.select("id", "scenario_id", "date", "product", "direction", asf.alias("asf"), rsf.alias("rsf"))
+    return distinct_rows(projected)
 
 
 def signed_amount(cashflows: DataFrame) -> DataFrame:
     """+amount for direction exactly 'inflow', otherwise −amount."""
-    return cashflows.select("id", "scenario_id", "direction", C.signed_amount().cast("decimal(18,2)").alias("signed_amount"))
+    projected = cashflows.select("id", "scenario_id", "direction", C.signed_amount().cast("decimal(18,2)").alias("signed_amount"))
+    return distinct_rows(projected)
 
 
 def maturity_bucket(cashflows: DataFrame) -> DataFrame:
     """Liquidity-ladder bucket from days to maturity (stored bucket ignored)."""
     days = C.days_to_maturity()
-    return cashflows.select("id", "scenario_id", "date", days.cast("int").alias("days"), C.maturity_bucket(days).alias("bucket"))
+    projected = cashflows.select("id", "scenario_id", "date", days.cast("int").alias("days"), C.maturity_bucket(days).alias("bucket"))
+    return distinct_rows(projected)
 
 
 def repricing_bucket(cashflows: DataFrame) -> DataFrame:
     """Repricing bucket from days to maturity; overdue flows in '0-7d'."""
     days = C.days_to_maturity()
-    return cashflows.select("id", "scenario_id", days.cast("int").alias("days"), C.repricing_bucket(days).alias("repricing_bucket"))
+    projected = cashflows.select("id", "scenario_id", days.cast("int").alias("days"), C.repricing_bucket(days).alias("repricing_bucket"))
+    return distinct_rows(projected)
 
 
 def curve_bucket(cashflows: DataFrame) -> DataFrame:
     """Yield-curve tenor from days to maturity and the flow's signed amount."""
     days = C.days_to_maturity()
-    return cashflows.select(
+    projected = cashflows.select(
         "id",
         "scenario_id",
         days.cast("int").alias("days"),
         C.curve_bucket(days).alias("tenor"),
         C.signed_amount().cast("decimal(18,2)").alias("signed_amount"),
     )
+    return distinct_rows(projected)
 
 
 def day_cap_factors(cashflows: DataFrame, scenarios: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -106,7 +117,8 @@ def capped_cashflows(spark: SparkSession, cashflows: DataFrame, scenarios: DataF
     row-level data is never shuffled by day: a busy quarter-end day would
     otherwise land in one task.
     """
-    factors = day_cap_factors(cashflows, scenarios, settings).select(
+    flows = distinct_rows(cashflows.where(C.is_inflow() | C.is_outflow()), "id", ("scenario_id", "date", "direction"), ("amount",))
+    factors = day_cap_factors(flows, scenarios, settings).select(
         F.col("raw_scenario_id").alias("f_raw_scenario_id"),
         F.col("date").alias("f_date"),
         F.col("scenario_id").alias("f_scenario_id"),
@@ -116,13 +128,14 @@ def capped_cashflows(spark: SparkSession, cashflows: DataFrame, scenarios: DataF
     factors = bounded_broadcast(factors)
     rows = cashflows.where(C.is_inflow() | C.is_outflow())
     cond = F.col("scenario_id").eqNullSafe(F.col("f_raw_scenario_id")) & (F.col("date") == F.col("f_date"))
-    return rows.join(factors, cond, "left").select(
+    projected = rows.join(factors, cond, "left").select(
         "id",
         F.col("f_scenario_id").alias("scenario_id"),
         "date",
         "direction",
         liquidity.capped_amount(F.col("amount"), F.col("direction"), F.col("day_inflows"), F.col("day_capped")).alias("capped_amount"),
     )
+    return distinct_rows(projected)
 
 
 def scenario_lookup(scenarios: DataFrame) -> DataFrame:

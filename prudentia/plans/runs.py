@@ -3,9 +3,10 @@
 Each function takes a ``SparkSession`` and the folder holding the six
 tables (``<root>/<table>.parquet``) and returns a lazy DataFrame; jobs that
 also write tables put them in a fresh folder under the session's shared
-checkpoint folder. Rows are read as loaded, so every job first keeps each id
-once; the reports then work on cubes (additive pre-aggregations) so that
-each fact table is scanned once per job.
+checkpoint folder. Rows are passed on as loaded: the cube builders and
+row-level projections keep each id once on just the columns they read, and
+the reports work on cubes (additive pre-aggregations) so that each fact
+table is scanned once per job.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from prudentia.plans import reports
 from prudentia.schemas import CASHFLOWS, FACT_TABLES
 from prudentia.sources import settings as settings_mod
 from prudentia.sources import store
-from prudentia.sources.tables import date_scenario_filter, distinct_rows, read_distinct, read_table
+from prudentia.sources.tables import date_scenario_filter, distinct_rows, read_table
 from prudentia.operators import rowwise
 from prudentia.streaming import jobs as streaming
 
@@ -33,19 +34,19 @@ def _scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cash_cube(spark, root, keys):
-    return cashflow_cube(read_distinct(spark, root, "cashflows"), _scenarios(spark, root), keys)
+    return cashflow_cube(read_table(spark, root, "cashflows"), _scenarios(spark, root), keys)
 
 
 def _rwa_cube(spark, root, keys=("approach", "asset_class")):
-    return rwa_cube(read_distinct(spark, root, "rwa"), _scenarios(spark, root), keys)
+    return rwa_cube(read_table(spark, root, "rwa"), _scenarios(spark, root), keys)
 
 
 def _balance_cube(spark, root, keys=("item",)):
-    return balance_cube(read_distinct(spark, root, "balance_sheet"), _scenarios(spark, root), keys)
+    return balance_cube(read_table(spark, root, "balance_sheet"), _scenarios(spark, root), keys)
 
 
 def _irrbb_cube(spark, root):
-    return irrbb_cube(read_distinct(spark, root, "irrbb"), _scenarios(spark, root))
+    return irrbb_cube(read_table(spark, root, "irrbb"), _scenarios(spark, root))
 
 
 # --- scans and settings -------------------------------------------------------
@@ -85,36 +86,36 @@ def risk_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hqla_haircut(spark: SparkSession, root: str) -> DataFrame:
-    return rowwise.hqla_haircut(read_distinct(spark, root, "cashflows"), _settings(spark, root))
+    return rowwise.hqla_haircut(read_table(spark, root, "cashflows"), _settings(spark, root))
 
 
 def funding_weights(spark: SparkSession, root: str) -> DataFrame:
-    return rowwise.funding_weights(read_distinct(spark, root, "cashflows"))
+    return rowwise.funding_weights(read_table(spark, root, "cashflows"))
 
 
 def signed_amount(spark: SparkSession, root: str) -> DataFrame:
-    return rowwise.signed_amount(read_distinct(spark, root, "cashflows"))
+    return rowwise.signed_amount(read_table(spark, root, "cashflows"))
 
 
 def maturity_bucket(spark: SparkSession, root: str) -> DataFrame:
-    return rowwise.maturity_bucket(read_distinct(spark, root, "cashflows"))
+    return rowwise.maturity_bucket(read_table(spark, root, "cashflows"))
 
 
 def repricing_bucket(spark: SparkSession, root: str) -> DataFrame:
-    return rowwise.repricing_bucket(read_distinct(spark, root, "cashflows"))
+    return rowwise.repricing_bucket(read_table(spark, root, "cashflows"))
 
 
 def curve_bucket(spark: SparkSession, root: str) -> DataFrame:
-    return rowwise.curve_bucket(read_distinct(spark, root, "cashflows"))
+    return rowwise.curve_bucket(read_table(spark, root, "cashflows"))
 
 
 def derive_rwa(spark: SparkSession, root: str) -> DataFrame:
-    return capital.derive_rwa(read_distinct(spark, root, "rwa"), _settings(spark, root))
+    return capital.derive_rwa(read_table(spark, root, "rwa"), _settings(spark, root))
 
 
 def capped_cashflows(spark: SparkSession, root: str) -> DataFrame:
     return rowwise.capped_cashflows(
-        spark, read_distinct(spark, root, "cashflows"), _scenarios(spark, root), _settings(spark, root)
+        spark, read_table(spark, root, "cashflows"), _scenarios(spark, root), _settings(spark, root)
     )
 
 
@@ -325,14 +326,14 @@ def load_risk_store(spark: SparkSession, root: str) -> DataFrame:
 def liquidity_report(spark: SparkSession, root: str) -> DataFrame:
     out = store.new_output_dir(spark, "liquidity_report")
     return reports.liquidity_report(
-        spark, read_distinct(spark, root, "cashflows"), _scenarios(spark, root), _settings(spark, root), out
+        spark, read_table(spark, root, "cashflows"), _scenarios(spark, root), _settings(spark, root), out
     )
 
 
 def capital_report(spark: SparkSession, root: str) -> DataFrame:
     out = store.new_output_dir(spark, "capital_report")
     return reports.capital_report(
-        spark, read_distinct(spark, root, "rwa"), read_distinct(spark, root, "balance_sheet"), _scenarios(spark, root), out
+        spark, read_table(spark, root, "rwa"), read_table(spark, root, "balance_sheet"), _scenarios(spark, root), out
     )
 
 
@@ -340,9 +341,9 @@ def irrbb_report(spark: SparkSession, root: str) -> DataFrame:
     out = store.new_output_dir(spark, "irrbb_report")
     return reports.irrbb_report(
         spark,
-        read_distinct(spark, root, "irrbb"),
-        read_distinct(spark, root, "cashflows"),
-        read_distinct(spark, root, "balance_sheet"),
+        read_table(spark, root, "irrbb"),
+        read_table(spark, root, "cashflows"),
+        read_table(spark, root, "balance_sheet"),
         _scenarios(spark, root),
         _settings(spark, root),
         out,
@@ -350,7 +351,7 @@ def irrbb_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: read_distinct(spark, root, t) for t in FACT_TABLES}
+    return {t: read_table(spark, root, t) for t in FACT_TABLES}
 
 
 def stress_report(spark: SparkSession, root: str) -> DataFrame:

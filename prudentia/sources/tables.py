@@ -9,6 +9,7 @@ such rows: each id counts once, and an unknown scenario id counts as NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,19 +31,32 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.schema(nullable_copy(SCHEMAS[table])).parquet(table_path(root, table))
 
 
-def distinct_rows(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keep one row per key.
-
-    Re-sent copies are equal in every column, so which copy survives does not
-    matter. Columns a caller later drops are pruned from the shuffle by the
-    optimizer, so the exchange carries only the key and the columns in use.
+def distinct_rows(
+    df: DataFrame, key: str = "id", columns: Sequence[str] | None = None, values: Sequence[str] = ()
+) -> DataFrame:
+    """Keep one row per key, with the key, ``columns`` and ``values``.
+
+    Re-sent copies are alike in every column, so grouping by the key and any
+    columns yields exactly one row per key, and ``max`` of any other column
+    is the copies' common value. ``columns`` (default: every column when no
+    ``values`` are named) become grouping columns; each of ``values`` is
+    carried as ``max``. Both run as a hash aggregation with map-side
+    combining, unlike ``dropDuplicates`` on the key alone, which plans a sort
+    aggregate over ``first()`` buffers of every other column. A value the
+    caller never uses is pruned with its column, so name fixed-width measures
+    (decimals, numbers) as values and the columns always needed as columns.
     """
-    return df.dropDuplicates([key])
+    if columns is None and not values:
+        return df.distinct()
+    grouping = [key, *(c for c in dict.fromkeys(columns or ()) if c != key)]
+    if not values:
+        return df.select(*grouping).distinct()
+    return df.groupBy(*grouping).agg(*[F.max(v).alias(v) for v in dict.fromkeys(values)])
 
 
-def read_distinct(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read a table and keep each id once."""
-    return distinct_rows(read_table(spark, root, table), ROW_KEY[table])
+def read_distinct(spark: SparkSession, root: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a table and keep each id once (with ``columns`` only, if given)."""
+    return distinct_rows(read_table(spark, root, table), ROW_KEY[table], columns)
 
 
 def estimated_bytes(df: DataFrame) -> int:
