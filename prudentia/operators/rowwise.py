@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from prudentia.functions import columns as C
 from prudentia.operators import liquidity
 from prudentia.sources.settings import Settings
-from prudentia.sources.tables import bounded_broadcast, conform_scenarios, distinct_rows
+from prudentia.sources.tables import conform_scenarios, counted_broadcast, distinct_rows
 
 
 def hqla_haircut(cashflows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -125,7 +125,7 @@ def capped_cashflows(spark: SparkSession, cashflows: DataFrame, scenarios: DataF
         "day_inflows",
         "day_capped",
     ).checkpoint()
-    factors = bounded_broadcast(factors)
+    factors = counted_broadcast(factors)
     rows = cashflows.where(C.is_inflow() | C.is_outflow())
     cond = F.col("scenario_id").eqNullSafe(F.col("f_raw_scenario_id")) & (F.col("date") == F.col("f_date"))
     projected = rows.join(factors, cond, "left").select(

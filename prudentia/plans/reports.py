@@ -10,6 +10,8 @@ derives every table from that small cube. Tables are written under
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,26 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _write_all(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write independent tables to ``<out_dir>/<name>`` as concurrent Spark jobs.
+
+    Each table is a short job over the same checkpointed cube; submitting
+    them from a few threads lets the scheduler run their tasks side by side
+    instead of leaving executors idle between short jobs. A failed write
+    raises here after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        futures = [pool.submit(_write, df, f"{out_dir}/{name}") for name, df in tables.items()]
+    for future in futures:
+        future.result()
+
+
+def _checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent cubes concurrently (each scans its own fact table)."""
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        return list(pool.map(lambda df: df.checkpoint(), frames))
+
+
 def liquidity_report(spark: SparkSession, cashflows: DataFrame, scenarios: DataFrame, settings: Settings, out_dir: str) -> DataFrame:
     """The liquidity page: headline LCR/NSFR per scenario plus its detail tables.
 
@@ -36,12 +58,17 @@ def liquidity_report(spark: SparkSession, cashflows: DataFrame, scenarios: DataF
     net_outflows, lcr, asf, rsf, nsfr, latest_date and latest_lcr.
     """
     cube = cashflow_cube(cashflows, scenarios, LIQUIDITY_PAGE_KEYS).checkpoint()
-    _write(liquidity.lcr_waterfall(cube, settings), f"{out_dir}/lcr_waterfall")
-    _write(liquidity.hqla_composition(cube, settings), f"{out_dir}/hqla_composition")
-    _write(liquidity.nsfr_components(cube), f"{out_dir}/nsfr_components")
-    _write(liquidity.nsfr_mean_weights(cube), f"{out_dir}/nsfr_mean_weights")
-    _write(liquidity.cashflow_gap(cube, settings), f"{out_dir}/cashflow_gap")
-    _write(liquidity.liquidity_trend(cube), f"{out_dir}/liquidity_trend")
+    _write_all(
+        {
+            "lcr_waterfall": liquidity.lcr_waterfall(cube, settings),
+            "hqla_composition": liquidity.hqla_composition(cube, settings),
+            "nsfr_components": liquidity.nsfr_components(cube),
+            "nsfr_mean_weights": liquidity.nsfr_mean_weights(cube),
+            "cashflow_gap": liquidity.cashflow_gap(cube, settings),
+            "liquidity_trend": liquidity.liquidity_trend(cube),
+        },
+        out_dir,
+    )
     head = liquidity.lcr(cube, settings).select("scenario_id", "hqla", "net_outflows", "lcr")
     fund = liquidity.nsfr(cube)
     latest = liquidity.lcr_latest(cube).select("scenario_id", "latest_date", F.col("lcr").alias("latest_lcr"))
@@ -55,12 +82,19 @@ def capital_report(spark: SparkSession, rwa: DataFrame, balance_sheet: DataFrame
     Writes rwa_by_approach_class, rwa_hierarchy, capital_daily and
     capital_rwa_shock from one cube per input.
     """
-    rc = rwa_cube(rwa, scenarios, ("date", "approach", "asset_class")).checkpoint()
-    bc = balance_cube(balance_sheet, scenarios, ("date", "item")).checkpoint()
-    _write(capital.rwa_by_approach_class(rc), f"{out_dir}/rwa_by_approach_class")
-    _write(capital.rwa_hierarchy(rc), f"{out_dir}/rwa_hierarchy")
-    _write(capital.capital_daily(rc, bc), f"{out_dir}/capital_daily")
-    _write(capital.capital_rwa_shock(rc, bc), f"{out_dir}/capital_rwa_shock")
+    rc, bc = _checkpoint_all(
+        rwa_cube(rwa, scenarios, ("date", "approach", "asset_class")),
+        balance_cube(balance_sheet, scenarios, ("date", "item")),
+    )
+    _write_all(
+        {
+            "rwa_by_approach_class": capital.rwa_by_approach_class(rc),
+            "rwa_hierarchy": capital.rwa_hierarchy(rc),
+            "capital_daily": capital.capital_daily(rc, bc),
+            "capital_rwa_shock": capital.capital_rwa_shock(rc, bc),
+        },
+        out_dir,
+    )
     ratios = capital.capital_ratios(rc, bc)
     floor = capital.output_floor(rc)
     out = join_on_scenario(ratios, floor, "left")
@@ -91,15 +125,22 @@ def irrbb_report(
     Writes pv01_profile, eve_sensitivity, nii_sensitivity,
     eve_standard_shocks, nii_standard_shocks and curve_shift_impact.
     """
-    ic = irrbb_cube(irrbb, scenarios).checkpoint()
-    cc = cashflow_cube(cashflows, scenarios, ("stored_bucket", "tenor")).checkpoint()
-    bc = balance_cube(balance_sheet, scenarios).checkpoint()
-    _write(rates.pv01_profile(ic), f"{out_dir}/pv01_profile")
-    _write(rates.eve_sensitivity(ic), f"{out_dir}/eve_sensitivity")
-    _write(rates.nii_sensitivity(cc), f"{out_dir}/nii_sensitivity")
-    _write(rates.eve_standard_shocks(ic), f"{out_dir}/eve_standard_shocks")
-    _write(rates.nii_standard_shocks(ic), f"{out_dir}/nii_standard_shocks")
-    _write(rates.curve_shift_impact(ic, cc), f"{out_dir}/curve_shift_impact")
+    ic, cc, bc = _checkpoint_all(
+        irrbb_cube(irrbb, scenarios),
+        cashflow_cube(cashflows, scenarios, ("stored_bucket", "tenor")),
+        balance_cube(balance_sheet, scenarios),
+    )
+    _write_all(
+        {
+            "pv01_profile": rates.pv01_profile(ic),
+            "eve_sensitivity": rates.eve_sensitivity(ic),
+            "nii_sensitivity": rates.nii_sensitivity(cc),
+            "eve_standard_shocks": rates.eve_standard_shocks(ic),
+            "nii_standard_shocks": rates.nii_standard_shocks(ic),
+            "curve_shift_impact": rates.curve_shift_impact(ic, cc),
+        },
+        out_dir,
+    )
     return rates.irrbb_summary(ic, cc, bc, settings)
 
 

@@ -75,6 +75,21 @@ def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) ->
     return F.broadcast(dim) if estimated_bytes(dim) <= max_bytes else dim
 
 
+def counted_broadcast(materialized: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark a checkpointed frame for broadcast when its counted size is under the limit.
+
+    Plan statistics bound a join or aggregate only by its inputs, which for
+    a small table derived from a large one (one row per scenario and day of
+    all cash flows) is far too high. Counting a checkpointed frame is a
+    cheap job over its written files; its rows times the schema's default
+    row width (plus per-field overhead) is the size checked. A larger frame
+    is returned unchanged and joins by shuffle, where adaptive execution
+    splits skewed partitions.
+    """
+    width = int(materialized._jdf.schema().defaultSize()) + 8 * (len(materialized.columns) + 1)
+    return F.broadcast(materialized) if materialized.count() * width <= max_bytes else materialized
+
+
 def known_scenario_ids(scenarios: DataFrame) -> DataFrame:
     return scenarios.where(F.col("id").isNotNull()).select(F.col("id").alias("_known_scenario_id")).distinct()
 

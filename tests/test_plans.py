@@ -64,3 +64,21 @@ def test_stress_test_scans_each_fact_table_once(spark, root):
     scans = final_scans(plan(df))
     for table in ("cashflows", "rwa", "irrbb", "balance_sheet"):
         assert sum(loc.endswith(f"/{table}.parquet") for loc in scans) == 1, (table, scans)
+
+
+def test_capped_flows_join_their_day_factors_by_broadcast(spark, root):
+    # the row-level flows must never be shuffled by day: a hot day would land in one task
+    p = plan(runs.capped_cashflows(spark, root))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
+
+
+@pytest.mark.parametrize("name", PLAIN_JOBS)
+def test_copies_are_removed_by_hash_aggregation(spark, root, name):
+    # row-level deduplication runs in generated hash aggregates, never in a
+    # sort aggregate over the row id (small per-scenario regroupings may sort)
+    if name in ("validate_constraints", "reject_rows"):
+        pytest.skip("validation counts copies per key and keeps every column of the row it reports")
+    p = plan(getattr(runs, name)(spark, root))
+    sort_aggs = re.findall(r"\n\(\d+\) SortAggregate\n.*?\n\n", p, re.S)
+    assert not [a for a in sort_aggs if re.search(r"Keys \[\d+\]: \[[^\n]*\bid#", a)]
+    assert re.search(r"HashAggregate.*\n.*\nKeys \[\d+\]: \[[^\n]*\bid#", p)
