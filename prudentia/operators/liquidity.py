@@ -27,6 +27,7 @@ NSFR_KEYS = ("direction",)
 COMPONENT_KEYS = ("direction", "product")
 DAILY_KEYS = ("date", "direction")
 GAP_KEYS = ("date", "direction", "maturity_bucket")
+COUNTERPARTY_KEYS = ("direction", "counterparty")
 
 
 def _lcr_sums(cube: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
@@ -312,6 +313,49 @@ def cashflow_gap(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
 BUCKET_ORDER = [label for label, _, _ in rules.MATURITY_LADDER] + [rules.MATURITY_LADDER_REST]
 
 
+def cumulative_gap(gap: DataFrame) -> DataFrame:
+    """The gap ladder with its running total per scenario and date.
+
+    Buckets run from the shortest maturity to the longest (``bucket_order``
+    1 to 6); ``cumulative_gap`` adds each bucket's gap to those before it,
+    so the first bucket where it turns negative is the day's survival
+    horizon. The window runs over the aggregated ladder (at most six rows
+    per scenario and day) and shares the ladder's (scenario, date)
+    partitioning, so it adds no shuffle.
+    """
+    order = F.array_position(F.array(*[F.lit(b) for b in BUCKET_ORDER]), F.col("bucket")).cast("int")
+    w = Window.partitionBy("scenario_id", "date").orderBy("bucket_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ladder = gap.select("scenario_id", "date", "bucket", order.alias("bucket_order"), "gap")
+    return ladder.select("*", F.sum("gap").over(w).alias("cumulative_gap"))
+
+
+def counterparty_flows(cube: DataFrame) -> DataFrame:
+    """Inflows and outflows per scenario and counterparty type (exact text).
+
+    Only rows whose direction is exactly 'inflow' or 'outflow' count.
+    ``net_flow`` = inflows − outflows; ``outflow_share`` = the type's share
+    of the scenario's outflows (NULL when those are 0), the split a
+    run-off stress by counterparty starts from.
+    """
+    s = (
+        cube.where(C.is_inflow() | C.is_outflow())
+        .groupBy("scenario_id", "counterparty")
+        .agg(
+            C.zero_if_null(C.sum_if(C.is_inflow(), F.col("amount"))).alias("inflows"),
+            C.zero_if_null(C.sum_if(C.is_outflow(), F.col("amount"))).alias("outflows"),
+        )
+    )
+    total = F.sum("outflows").over(Window.partitionBy("scenario_id"))
+    return s.select(
+        "scenario_id",
+        "counterparty",
+        C.dbl(F.col("inflows")).alias("inflows"),
+        C.dbl(F.col("outflows")).alias("outflows"),
+        C.dbl(F.col("inflows") - F.col("outflows")).alias("net_flow"),
+        C.ratio_or_null(F.col("outflows"), total).alias("outflow_share"),
+    )
+
+
 def cashflow_gap_matrix(gap: DataFrame, dates: Sequence | None = None) -> DataFrame:
     """The gap ladder as buckets × dates with 0 in empty cells.
 

@@ -264,3 +264,21 @@ def limit_monitor(cash_cube: DataFrame, rwa_cube: DataFrame, balance_cube: DataF
 
     out = stack(liq, {"lcr", "nsfr"}).unionByName(stack(cap, {"cet1_ratio", "tier1_ratio"}))
     return out.select("*", (F.col("value") < F.col("minimum")).alias("breach"))
+
+
+def limit_breach_summary(monitor: DataFrame) -> DataFrame:
+    """Per scenario and limit: how often and when the daily ratio breached.
+
+    From the daily limit monitor: ``days`` checked, ``breach_days`` (a NULL
+    breach does not count), the first and last breach date (NULL without
+    a breach) and the lowest daily value (NULL values skipped).
+    """
+    breach_date = F.when(F.col("breach"), F.col("date"))
+    return monitor.groupBy("scenario_id", "limit_name").agg(
+        F.max("minimum").alias("minimum"),
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("breach")).alias("breach_days"),
+        F.min(breach_date).alias("first_breach"),
+        F.max(breach_date).alias("last_breach"),
+        F.min("value").alias("lowest_value"),
+    )

@@ -155,6 +155,15 @@ def cashflow_gap_matrix(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.cashflow_gap_matrix(gap)
 
 
+def cumulative_gap(spark: SparkSession, root: str) -> DataFrame:
+    gap = liquidity.cashflow_gap(_cash_cube(spark, root, liquidity.GAP_KEYS), _settings(spark, root))
+    return liquidity.cumulative_gap(gap)
+
+
+def counterparty_flows(spark: SparkSession, root: str) -> DataFrame:
+    return liquidity.counterparty_flows(_cash_cube(spark, root, liquidity.COUNTERPARTY_KEYS))
+
+
 def lcr_daily(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.lcr_daily(_cash_cube(spark, root, liquidity.DAILY_KEYS))
 
@@ -284,6 +293,10 @@ def limit_monitor(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def limit_breach_summary(spark: SparkSession, root: str) -> DataFrame:
+    return stress.limit_breach_summary(limit_monitor(spark, root))
+
+
 # --- quality and storage -------------------------------------------------------------
 
 

@@ -138,3 +138,29 @@ def test_stress_and_scorecard(spark, store):
     assert k[(1, "CET1 Ratio")].status == "amber" and k[(1, "Total Capital Ratio")].status == "green"
     assert k[(1, "Total PV01")].value == 5500.0 and k[(1, "Total PV01")].status is None
     assert k[(1, "Delta EVE (+200bps)")].status == "green"
+
+
+def test_cumulative_gap_runs_along_the_ladder(spark, store):
+    g = {(r.date.day, r.bucket_order): (r.gap, r.cumulative_gap) for r in runs.cumulative_gap(spark, store).collect() if r.scenario_id == 1}
+    assert g[(1, 1)] == (360.0, 360.0) and g[(1, 2)] == (-560.0, -200.0)
+    assert g[(4, 5)] == (100.0, 100.0) and g[(4, 6)] == (-700.0, -600.0)
+    assert g[(2, 6)] == (-500.0, -500.0)
+
+
+def test_counterparty_flows(spark, store):
+    c = {(r.scenario_id, r.counterparty): r for r in runs.counterparty_flows(spark, store).collect()}
+    retail, wholesale = c[(1, "retail")], c[(1, "wholesale")]
+    assert (retail.inflows, retail.outflows, retail.net_flow, retail.outflow_share) == (800.0, 1500.0, -700.0, 0.75)
+    assert (wholesale.inflows, wholesale.outflows, wholesale.net_flow, wholesale.outflow_share) == (500.0, 500.0, 0.0, 0.25)
+    # no outflows in the scenario: no share
+    assert c[(2, "retail")].outflow_share is None
+    assert c[(None, "retail")].outflow_share == 1.0
+
+
+def test_limit_breach_summary(spark, store):
+    s = {(r.scenario_id, r.limit_name): r for r in runs.limit_breach_summary(spark, store).collect()}
+    lcr, nsfr = s[(1, "LCR")], s[(1, "NSFR")]
+    assert (lcr.days, lcr.breach_days, lcr.first_breach, lcr.last_breach) == (4, 0, None, None)
+    # NSFR is 0 on days 2 and 4; day 3 has no stable funding required, so no ratio and no breach
+    assert (nsfr.days, nsfr.breach_days, nsfr.lowest_value) == (4, 2, 0.0)
+    assert (nsfr.first_breach, nsfr.last_breach) == (dt.date(2024, 1, 2), dt.date(2024, 1, 4))
