@@ -329,6 +329,28 @@ def cumulative_gap(gap: DataFrame) -> DataFrame:
     return ladder.select("*", F.sum("gap").over(w).alias("cumulative_gap"))
 
 
+def survival_horizon(cumulative: DataFrame) -> DataFrame:
+    """Per scenario and date: the first ladder bucket where the cumulative gap turns negative.
+
+    Takes :func:`cumulative_gap` rows. ``horizon_bucket`` / ``horizon_order``
+    are NULL when the running total never goes below 0 that day;
+    ``lowest_cumulative_gap`` is the day's minimum running total. The
+    grouping keys equal the ladder window's, so no further shuffle is needed.
+    """
+    labels = F.array(*[F.lit(b) for b in BUCKET_ORDER])
+    day = cumulative.groupBy("scenario_id", "date").agg(
+        F.min(F.when(F.col("cumulative_gap") < 0, F.col("bucket_order"))).alias("horizon_order"),
+        F.min("cumulative_gap").alias("lowest_cumulative_gap"),
+    )
+    return day.select(
+        "scenario_id",
+        "date",
+        F.when(F.col("horizon_order").isNotNull(), F.element_at(labels, F.col("horizon_order"))).alias("horizon_bucket"),
+        "horizon_order",
+        "lowest_cumulative_gap",
+    )
+
+
 def counterparty_flows(cube: DataFrame) -> DataFrame:
     """Inflows and outflows per scenario and counterparty type (exact text).
 

@@ -160,6 +160,10 @@ def cumulative_gap(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.cumulative_gap(gap)
 
 
+def survival_horizon(spark: SparkSession, root: str) -> DataFrame:
+    return liquidity.survival_horizon(cumulative_gap(spark, root))
+
+
 def counterparty_flows(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.counterparty_flows(_cash_cube(spark, root, liquidity.COUNTERPARTY_KEYS))
 

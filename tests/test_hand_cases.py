@@ -164,3 +164,11 @@ def test_limit_breach_summary(spark, store):
     # NSFR is 0 on days 2 and 4; day 3 has no stable funding required, so no ratio and no breach
     assert (nsfr.days, nsfr.breach_days, nsfr.lowest_value) == (4, 2, 0.0)
     assert (nsfr.first_breach, nsfr.last_breach) == (dt.date(2024, 1, 2), dt.date(2024, 1, 4))
+
+
+def test_survival_horizon(spark, store):
+    h = {r.date.day: r for r in runs.survival_horizon(spark, store).collect() if r.scenario_id == 1}
+    assert (h[1].horizon_bucket, h[1].horizon_order, h[1].lowest_cumulative_gap) == ("8-30d", 2, -200.0)
+    assert (h[4].horizon_bucket, h[4].lowest_cumulative_gap) == (">1y", -600.0)
+    # day 3 nets to 0 and never goes negative
+    assert (h[3].horizon_bucket, h[3].horizon_order, h[3].lowest_cumulative_gap) == (None, None, 0.0)
