@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from prudentia.operators import cubes, liquidity
+from prudentia.operators import cubes, liquidity, rowwise
 from prudentia.plans import runs
 from prudentia.sources.tables import read_distinct, read_table
 
@@ -125,3 +125,21 @@ def test_repartitioning_changes_nothing(spark, root):
     a = sorted((repr(tuple(r)) for r in liquidity.nsfr(cubes.cashflow_cube(flows, scenarios, liquidity.NSFR_KEYS)).collect()))
     b = sorted((repr(tuple(r)) for r in liquidity.nsfr(cubes.cashflow_cube(flows.repartition(37), scenarios, liquidity.NSFR_KEYS)).collect()))
     assert a == b
+
+
+def test_a_hot_group_of_copies_changes_nothing(spark, root):
+    """Re-sent copies of one row, as many as half the table, leave every sum unchanged."""
+    scenarios = read_table(spark, root, "scenarios")
+    flows = read_table(spark, root, "cashflows")
+    n = flows.count()
+    hot = flows.where(F.col("direction") == "outflow").limit(1)
+    copies = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(n // 2))).alias("_copy")).drop("_copy")
+    loaded = flows.unionByName(copies).repartition(13)
+
+    def lcr_rows(rows):
+        return sorted(repr(tuple(r)) for r in liquidity.lcr(cubes.cashflow_cube(rows, scenarios, liquidity.LCR_KEYS)).collect())
+
+    assert lcr_rows(loaded) == lcr_rows(flows)
+    capped = {r.id: r.capped_amount for r in rowwise.capped_cashflows(spark, loaded, scenarios).collect()}
+    plain = {r.id: r.capped_amount for r in rowwise.capped_cashflows(spark, flows, scenarios).collect()}
+    assert capped == plain
