@@ -12,7 +12,6 @@ table is scanned once per job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from prudentia.operators import capital, liquidity, quality, rates, stress
 from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, rwa_cube
