@@ -3,13 +3,18 @@
 Parquet enforces none of the store's constraints, so they are checked
 here: NOT NULL columns, the three enumerations, text lengths, primary keys
 and the scenario foreign key. Text is judged exactly as stored (no trimming
-or recasing). Each table is checked in one pass: a single grouping by row
-key both removes re-sent copies and counts them, and every row rule becomes
-a conditional count in one aggregation.
+or recasing). Each table is checked in one pass. Every row's broken rules
+are folded into one bitmask before any shuffle; a grouping by row key then
+keeps the rows sent and the OR of their masks (both fixed-width, so the
+aggregation stays a hash aggregation that combines map-side, and a hot key
+shrinks to one row per task before the exchange). Copies of a key thereby
+count once per rule, and the rows sent minus the keys give primary_key.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,13 +111,29 @@ def annotate(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
     return rows.select(*raw.columns, "_copies", broken.alias("broken_rules"))
 
 
+def broken_mask(table: str) -> Column:
+    """Long whose bit ``i`` is set when the row breaks the ``i``-th rule of :func:`row_rules`."""
+    bits = [F.when(cond, F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, cond in enumerate(row_rules(table).values())]
+    return functools.reduce(lambda a, b: a.bitwiseOR(b), bits, F.lit(0).cast("long"))
+
+
+def keyed_masks(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
+    """One row per key: ``_copies`` (rows sent) and ``_broken`` (OR of their rule masks).
+
+    Re-sent copies are equal in every column, so the OR is the mask of any
+    one of them; a key is counted once per rule it breaks.
+    """
+    key = ROW_KEY[table]
+    masked = with_scenario_check(raw, table, scenarios).select(key, broken_mask(table).alias("_mask"))
+    return masked.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"), F.bit_or("_mask").alias("_broken"))
+
+
 def violation_counts(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
     """(table_name, rule, violations) for every rule of ``table``, 0 included."""
-    rows = with_scenario_check(copies_counted(raw, table), table, scenarios)
-    rules = row_rules(table)
-    aggs = [F.count_if(cond).alias(name) for name, cond in rules.items()]
+    keyed = keyed_masks(raw, table, scenarios)
+    aggs = [F.count_if((F.col("_broken").bitwiseAND(F.lit(1 << i))) != 0).alias(name) for i, name in enumerate(row_rules(table))]
     aggs.append((F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1))).alias("primary_key"))
-    counts = rows.agg(*aggs)
+    counts = keyed.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"`{n}`").cast("long").alias("violations")) for n in rule_names(table)])
     return counts.select(F.lit(table).alias("table_name"), F.inline(entries))
 
@@ -128,19 +149,26 @@ def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def reject_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, row_key, rule): each distinct row once per rule it breaks.
+    """(table_name, row_key, rule): each key once per rule its rows break.
 
-    primary_key is not a row rule: copies are dropped, not rejected.
+    primary_key is not a row rule: copies are dropped, not rejected. Rules
+    are exploded row by row before the shuffle, so only breaking rows reach
+    it, and the distinct step combines a key's copies map-side.
     """
     scenarios = tables["scenarios"]
     out = None
     for table, raw in tables.items():
-        a = annotate(raw, table, scenarios)
         key = ROW_KEY[table]
-        part = a.select(
-            F.lit(table).alias("table_name"),
-            F.col(key).cast("string").alias("row_key"),
-            F.explode("broken_rules").alias("rule"),
+        flags = [F.when(cond, F.lit(name)) for name, cond in row_rules(table).items()]
+        broken = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
+        part = (
+            with_scenario_check(raw, table, scenarios)
+            .select(
+                F.lit(table).alias("table_name"),
+                F.col(key).cast("string").alias("row_key"),
+                F.explode(broken).alias("rule"),
+            )
+            .distinct()
         )
         out = part if out is None else out.unionByName(part)
     return out

@@ -76,9 +76,11 @@ def test_capped_flows_join_their_day_factors_by_broadcast(spark, root):
 def test_copies_are_removed_by_hash_aggregation(spark, root, name):
     # row-level deduplication runs in generated hash aggregates, never in a
     # sort aggregate over the row id (small per-scenario regroupings may sort)
-    if name in ("validate_constraints", "reject_rows"):
-        pytest.skip("validation counts copies per key and keeps every column of the row it reports")
     p = plan(getattr(runs, name)(spark, root))
+    if name == "reject_rows":
+        # rejects are made distinct on (table, key, rule) after the rules are exploded
+        assert "SortAggregate" not in p
+        return
     sort_aggs = re.findall(r"\n\(\d+\) SortAggregate\n.*?\n\n", p, re.S)
     assert not [a for a in sort_aggs if re.search(r"Keys \[\d+\]: \[[^\n]*\bid#", a)]
     assert re.search(r"HashAggregate.*\n.*\nKeys \[\d+\]: \[[^\n]*\bid#", p)
