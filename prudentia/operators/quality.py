@@ -91,21 +91,20 @@ def with_scenario_check(df: DataFrame, table: str, scenarios: DataFrame) -> Data
     return df.join(known, df["scenario_id"] == known["_known_scenario_id"], "left")
 
 
-def copies_counted(raw: DataFrame, table: str) -> DataFrame:
+def copies_counted(raw: DataFrame) -> DataFrame:
     """One row per key with every stored column and ``_copies`` (rows sharing it).
 
-    Re-sent copies are equal in every column, so any one stands for all.
+    A key repeats only on re-sent copies, which are equal in every column,
+    so grouping by all stored columns keeps one row per key. The only buffer
+    is the count, so the grouping is a hash aggregation that drops copies
+    map-side, where keeping ``first()`` of each text column would sort.
     """
-    key = ROW_KEY[table]
-    others = [c for c in raw.columns if c != key]
-    return raw.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]).select(
-        *raw.columns, "_copies"
-    )
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def annotate(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
     """Distinct rows with ``_copies`` and ``broken_rules`` (array of rule names)."""
-    rows = with_scenario_check(copies_counted(raw, table), table, scenarios)
+    rows = with_scenario_check(copies_counted(raw), table, scenarios)
     flags = [F.when(cond, F.lit(name)) for name, cond in row_rules(table).items()]
     broken = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
     return rows.select(*raw.columns, "_copies", broken.alias("broken_rules"))
