@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from prudentia.operators import cubes, liquidity, rowwise
+from prudentia.operators import cubes, liquidity, quality, rowwise
 from prudentia.plans import runs
 from prudentia.sources.tables import read_distinct, read_table
 
@@ -143,3 +143,23 @@ def test_a_hot_group_of_copies_changes_nothing(spark, root):
     capped = {r.id: r.capped_amount for r in rowwise.capped_cashflows(spark, loaded, scenarios).collect()}
     plain = {r.id: r.capped_amount for r in rowwise.capped_cashflows(spark, flows, scenarios).collect()}
     assert capped == plain
+
+
+def test_a_hot_group_of_breaking_copies_counts_once(spark, root):
+    """Copies of one breaking row, as many as half the table, add only to primary_key."""
+    sources = {t: read_table(spark, root, t) for t in ("cashflows", "scenarios")}
+    flows = sources["cashflows"]
+    n = flows.count()
+    hot = flows.where(~F.col("direction").isin("inflow", "outflow")).limit(1)
+    assert hot.count() == 1
+    copies = hot.select("*", F.explode(F.sequence(F.lit(1), F.lit(n // 2))).alias("_copy")).drop("_copy")
+    loaded = dict(sources, cashflows=flows.unionByName(copies).repartition(13))
+
+    def counts(tables):
+        return {(r.table_name, r.rule): r.violations for r in quality.validate_constraints(tables).collect()}
+
+    before, after = counts(sources), counts(loaded)
+    assert after.pop(("cashflows", "primary_key")) == before.pop(("cashflows", "primary_key")) + n // 2
+    assert after == before
+    rejects = sorted(repr(tuple(r)) for r in quality.reject_rows(loaded).collect())
+    assert rejects == sorted(repr(tuple(r)) for r in quality.reject_rows(sources).collect())
