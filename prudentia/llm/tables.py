@@ -43,3 +43,9 @@ def with_running_sums(df: DataFrame, group: str, key: str, sizes: dict[str, str]
     within = Window.partitionBy("_group", "_at").orderBy("_place", key).rowsBetween(Window.unboundedPreceding, -1)
     sums = {name: F.col(f"_{name}") + F.coalesce(F.sum(size).over(within), F.lit(0)) for name, size in sizes.items()}
     return joined.select(*df.columns, *(total.alias(name) for name, total in sums.items()))
+
+
+def removed(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
