@@ -7,9 +7,11 @@ that share one of their sketches are candidates. Two of them are near
 duplicates if an alignment of their shingles, near the diagonal, matches at
 least 0.8 of all shingles of both.
 
-Equal texts count as one. Where many texts share a sketch, the most connected
-ones are compared with all others first; those that match none of them are
-compared further, among themselves.
+Equal texts count as one. Where many texts share a sketch, not all pairs are
+compared. Of two similar texts one at least has few shingles of its own, which
+no other candidate has, so only such plain texts are compared with the others,
+the most connected ones first. Texts that match one of them need no more
+comparisons in that group.
 """
 
 from __future__ import annotations
@@ -90,7 +92,7 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     least = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
     if min(len(a), len(b)) < least:
         return 0.0
-    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a, b, return_indices=True)
     near = np.abs(i - j) <= len(a) + len(b) - 2 * least + 1
     i, j = i[near], j[near]
     if len(i) < least:
@@ -117,45 +119,69 @@ def _sketch_column(text: Column | str) -> Column:
 def _is_similar(a: str, b: str) -> Column:
     @F.arrow_udf("boolean")
     def column(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([similarity(*(np.frombuffer(x, np.uint64) for x in pair)) >= SIMILARITY for pair in zip(left.to_pylist(), right.to_pylist(), strict=True)], pa.bool_())
+        pairs = zip(left, right, strict=True)
+        return pa.array([similarity(*(x.values.to_numpy() for x in pair)) >= SIMILARITY for pair in pairs], pa.bool_())
 
     return column(a, b)
 
 
 def _shingle_column(text: str) -> Column:
-    @F.arrow_udf("binary")
+    """The labelled shingles as numbers of 32 bits, which tell those of two texts apart."""
+
+    @F.arrow_udf("array<int>")
     def column(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t.as_py() or "").tobytes() for t in texts], pa.binary())
+        return pa.array([(shingles(t.as_py() or "") >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in texts], pa.list_(pa.int32()))
 
     return column(text)
 
 
+def _own_shingles(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """How many shingles of each node in a group (sketch, node, size) of more than ``PIVOTS`` no other such node has."""
+    nodes = groups.filter(F.col("size") > PIVOTS).select("node").distinct()
+    each = texts.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    once = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
+    return once.groupBy("node").agg(F.count("*").alias("own"))
+
+
 def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of near duplicates among the ``groups`` (sketch, node), by ``texts`` (node, shingles).
 
-    In each group the nodes that share most sketches with others are compared
-    with all nodes. Nodes that match one of them leave the group, as do the
-    compared ones; what remains goes on with four times as many.
+    Two texts of n and m shingles, of which u and v are their own, share at most
+    (n + m - u - v) / 2, so a similarity of 0.8 needs 9 (u + v) <= n + m. In each
+    group plain nodes, with 9 u <= n, are compared with all nodes that this
+    allows. Nodes that match one of them leave the group, as do the compared
+    ones; while plain nodes remain, four times as many are taken.
     """
+    room = (1 - SIMILARITY) / (1 + SIMILARITY)
     sizes = groups.groupBy("sketch").agg(F.count("*").alias("size"))
-    weights = groups.join(sizes, "sketch").groupBy("node").agg(F.sum("size").alias("weight"))
-    groups, pivots, found = saved(groups.join(weights, "node")), PIVOTS, None
+    groups = groups.join(sizes, "sketch")
+    weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
+    own = texts.select("node", F.size("shingles").alias("n")).join(_own_shingles(groups, texts), "node", "left")
+    # What is left of a node's share of differences after its own shingles.
+    spare = own.select("node", (F.col("n") * room - F.coalesce("own", F.lit(0)) + 1e-6).alias("spare"))
+    # Small groups may hold nodes outside the large ones; every pair of theirs is compared.
+    allowed = F.when(F.col("size") > PIVOTS, F.col("spare")).otherwise(float("inf")).alias("spare")
+    groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "weight", allowed))
+    pivots, found = PIVOTS, None
     while not groups.isEmpty():
         rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "node"))
-        chosen = groups.withColumn("rank", rank).filter(F.col("rank") <= pivots).select("sketch", F.col("node").alias("pivot"))
-        met = groups.select("sketch", "node").join(chosen, "sketch").filter(F.col("node") != F.col("pivot"))
+        chosen = groups.filter("spare >= 0").withColumn("rank", rank).filter(F.col("rank") <= pivots)
+        chosen = saved(chosen.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with")))
+        met = groups.join(chosen, "sketch").filter((F.col("node") != F.col("pivot")) & (F.col("spare") + F.col("with") >= 0))
         pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+        if found is not None:
+            pairs = pairs.join(found, ["a", "b"], "left_anti")
         pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
         new = saved(pairs.filter(_is_similar("left", "right")).select("a", "b"))
         found = new if found is None else found.unionByName(new)
-        both = new.unionByName(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
         done = met.join(both, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b"))).select("sketch", "node")
-        done = done.unionByName(chosen.withColumnRenamed("pivot", "node")).distinct()
+        done = done.unionByName(chosen.select("sketch", F.col("pivot").alias("node"))).distinct()
         rest = groups.join(done, ["sketch", "node"], "left_anti")
-        several = rest.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
-        groups, pivots = saved(rest.join(several, "sketch", "left_semi")), 4 * pivots
-    return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0) if found is None else found.distinct()
+        plain = rest.groupBy("sketch").agg(F.count("*").alias("n"), F.max("spare").alias("most")).filter("n > 1 and most >= 0")
+        groups, pivots = saved(rest.join(plain, "sketch", "left_semi")), 4 * pivots
+    return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0) if found is None else found
 
 
 def components(pairs: DataFrame) -> DataFrame:
@@ -189,9 +215,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     groups = texts.select(F.explode("sketches").alias("sketch"), "node").distinct()
     several = groups.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
     groups = saved(groups.join(several, "sketch", "left_semi"))
-    wanted = groups.select("node").distinct()
-    found = links(groups, saved(rows.join(wanted, F.col("id") == F.col("node"), "left_semi").dropDuplicates(["id"]).select(F.col("id").alias("node"), _shingle_column("text").alias("shingles"))))
-    found = saved(found)
+    candidates = rows.join(groups.select("node").distinct(), F.col("id") == F.col("node"), "left_semi").dropDuplicates(["id"])
+    found = saved(links(groups, saved(candidates.select(F.col("id").alias("node"), _shingle_column("text").alias("shingles")))))
     degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     classes = components(found)
     out = nodes.join(classes, "node", "left").join(degrees, "node", "left").select("id", F.coalesce("class", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
