@@ -147,12 +147,26 @@ def decode_ids(ids: Column | str, path: str | None = None) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column | str, path: str | None = None) -> Column:
+    """What ``encode_text`` gives, with ``decoded``, the text of the ids."""
+    path = path or vocabulary_path()
+
+    @F.arrow_udf("struct<ids: binary, n_tokens: bigint, decoded: string>")
+    def column(texts: pa.Array) -> pa.Array:
+        both = codec(path)
+        packed, lengths, decoded = [], [], []
+        for text in texts:
+            ids = both.encode(text.as_py() or "")
+            packed.append(ids.astype("<u4").tobytes())
+            lengths.append(len(ids))
+            decoded.append(both.decode(ids))
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(lengths, pa.int64()), pa.array(decoded, pa.string())], ["ids", "n_tokens", "decoded"])
+
+    return column(text)
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
-    docs = read(spark, root, "documents").select("doc_id", encode_text("text").alias("code"))
-    return docs.select(
-        "doc_id",
-        F.col("code.n_tokens").alias("n_tokens"),
-        F.sha2(F.col("code.ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("code.ids").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    docs = read(spark, root, "documents").select("doc_id", round_trip("text").alias("code"))
+    digest = lambda c: F.sha2(F.col(c).cast("binary"), 256)
+    return docs.select("doc_id", "code.n_tokens", digest("code.ids").alias("ids_sha256"), digest("code.decoded").alias("decoded_sha256"))

@@ -29,8 +29,10 @@ from prudentia.llm.tables import read, saved
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share none of 16 sketches in about one of 10 million cases.
 SKETCHES = 16
-#: So many texts of a sketch are compared with all others at first; in smaller groups that is every pair.
-PIVOTS = 8
+#: In groups of up to so many texts every pair is compared.
+SMALL_GROUP = 8
+#: Texts of a larger group that are compared with the others at first, and how many times more in each round.
+PIVOTS, MORE = 2, 8
 SEEDS = np.random.default_rng(11).integers(0, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -136,8 +138,8 @@ def _shingle_column(text: str) -> Column:
 
 
 def _own_shingles(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """How many shingles of each node in a group (sketch, node, size) of more than ``PIVOTS`` no other such node has."""
-    nodes = groups.filter(F.col("size") > PIVOTS).select("node").distinct()
+    """How many shingles of each node in a group (sketch, node, size) of more than ``SMALL_GROUP`` no other such node has."""
+    nodes = groups.filter(F.col("size") > SMALL_GROUP).select("node").distinct()
     each = texts.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
     once = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
     return once.groupBy("node").agg(F.count("*").alias("own"))
@@ -160,28 +162,26 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     # What is left of a node's share of differences after its own shingles.
     spare = own.select("node", (F.col("n") * room - F.coalesce("own", F.lit(0)) + 1e-6).alias("spare"))
     # Small groups may hold nodes outside the large ones; every pair of theirs is compared.
-    allowed = F.when(F.col("size") > PIVOTS, F.col("spare")).otherwise(float("inf")).alias("spare")
-    groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "weight", allowed))
+    allowed = F.when(F.col("size") > SMALL_GROUP, F.col("spare")).otherwise(float("inf")).alias("spare")
+    groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "size", "weight", allowed))
     pivots, found = PIVOTS, None
     while not groups.isEmpty():
         rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "node"))
-        chosen = groups.filter("spare >= 0").withColumn("rank", rank).filter(F.col("rank") <= pivots)
-        chosen = saved(chosen.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with")))
+        chosen = groups.filter("spare >= 0").withColumn("rank", rank).filter(F.col("rank") <= F.greatest(F.lit(pivots), F.when(F.col("size") <= SMALL_GROUP, SMALL_GROUP)))
+        chosen = chosen.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with"))
         met = groups.join(chosen, "sketch").filter((F.col("node") != F.col("pivot")) & (F.col("spare") + F.col("with") >= 0))
         pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        if found is not None:
-            pairs = pairs.join(found, ["a", "b"], "left_anti")
         pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
         new = saved(pairs.filter(_is_similar("left", "right")).select("a", "b"))
         found = new if found is None else found.unionByName(new)
-        both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = new.unionByName(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
         done = met.join(both, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b"))).select("sketch", "node")
         done = done.unionByName(chosen.select("sketch", F.col("pivot").alias("node"))).distinct()
         rest = groups.join(done, ["sketch", "node"], "left_anti")
         plain = rest.groupBy("sketch").agg(F.count("*").alias("n"), F.max("spare").alias("most")).filter("n > 1 and most >= 0")
-        groups, pivots = saved(rest.join(plain, "sketch", "left_semi")), 4 * pivots
-    return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0) if found is None else found
+        groups, pivots = saved(rest.join(plain, "sketch", "left_semi")), MORE * pivots
+    return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0) if found is None else found.distinct()
 
 
 def components(pairs: DataFrame) -> DataFrame:
