@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from prudentia import rules
 from prudentia.functions import columns as C
 from prudentia.sources.settings import Settings
+from prudentia.sources.tables import bounded_broadcast, join_on_scenario
 
 LCR_KEYS = ("direction", "hqlatype")
 NSFR_KEYS = ("direction",)
@@ -392,3 +393,33 @@ def cashflow_gap_matrix(gap: DataFrame, dates: Sequence | None = None) -> DataFr
     day_cols = [c for c in pivoted.columns if c not in ("scenario_id", "bucket")]
     order = F.array_position(F.array(*[F.lit(x) for x in BUCKET_ORDER]), F.col("bucket")).cast("int")
     return pivoted.na.fill(0.0, subset=day_cols).select("scenario_id", "bucket", order.alias("bucket_order"), *sorted(day_cols))
+
+
+RUNOFF_KEYS = ("direction", "hqlatype", "counterparty")
+
+
+def counterparty_runoff_stress(cube: DataFrame, rates: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Coverage per scenario when each counterparty type withdraws more.
+
+    ``rates`` (counterparty, runoff_rate) gives the extra share of a type's
+    outflows that is withdrawn; types match exactly, and one without a rate
+    withdraws nothing extra. The cap on inflows follows the stressed outflows.
+    """
+    named = bounded_broadcast(rates.select(F.col("counterparty").alias("_rated"), "runoff_rate"))
+    rated = cube.join(named, cube["counterparty"] == F.col("_rated"), "left")
+    extra = F.col("amount") * F.coalesce("runoff_rate", F.lit(Decimal(0)))
+    sums = rated.groupBy("scenario_id").agg(
+        C.zero_if_null(C.sum_if(C.is_outflow(), extra)).alias("extra"),
+        C.zero_if_null(C.sum_if(C.is_outflow() & F.col("runoff_rate").isNull(), F.col("amount"))).alias("unrated_outflows"),
+    )
+    joined = join_on_scenario(_lcr_sums(cube, settings), sums)
+    joined = joined.withColumn("stressed", (F.col("outflows") + F.col("extra")).cast("decimal(28,4)"))
+    net, stressed_net = (F.col(out) - C.capped_inflows(F.col("inflows"), F.col(out), settings.lcr_inflow_cap) for out in ("outflows", "stressed"))
+    return joined.select(
+        "scenario_id",
+        *(C.dbl(F.col(c)).alias(c) for c in ("hqla", "outflows", "inflows", "unrated_outflows")),
+        C.dbl(F.col("stressed")).alias("stressed_outflows"),
+        C.dbl(stressed_net).alias("stressed_net_outflows"),
+        C.ratio_or_inf(F.col("hqla"), net).alias("base_lcr"),
+        C.ratio_or_inf(F.col("hqla"), stressed_net).alias("stressed_lcr"),
+    )

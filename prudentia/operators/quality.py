@@ -173,6 +173,12 @@ def reject_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def breaking_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of each table that break a row rule, once each, with all stored columns and ``broken_rules``."""
+    scenarios = tables["scenarios"]
+    return {t: annotate(raw, t, scenarios).where(F.size("broken_rules") > 0).drop("_copies") for t, raw in tables.items()}
+
+
 def detach_scenarios(facts: dict[str, DataFrame], scenarios: DataFrame) -> dict[str, DataFrame]:
     """Each fact table with unknown scenario ids set to NULL and a ``changed`` flag.
 

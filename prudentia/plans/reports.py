@@ -204,5 +204,29 @@ def merge_by_month(spark: SparkSession, cashflows: DataFrame, target: str) -> No
     date arriving later simply join their own month's batch.
     """
     months = [r[0] for r in cashflows.select(F.trunc("date", "month").alias("m")).distinct().orderBy("m").collect()]
-    batches = (cashflows.where(F.trunc("date", "month") == F.lit(m)) for m in months)
+    batches = (cashflows.where((F.col("date") >= F.lit(m)) & (F.col("date") < F.add_months(F.lit(m), 1))) for m in months)
     store.merge_batches(spark, batches, target, keys=("id",), partition_by="date")
+
+
+def pooled_risk_report(facts: dict[str, DataFrame], scenarios: DataFrame, settings: Settings) -> DataFrame:
+    """Liquidity, funding, capital and rate-risk figures with all rows in one group.
+
+    Caps, ratios and maxima are taken once, on sums over all scenarios; they
+    cannot be rebuilt from the figures per scenario. Each id counts once.
+    """
+    pooled = {t: rows.withColumn("scenario_id", F.lit(None).cast("int")) for t, rows in facts.items()}
+    cash = cashflow_cube(pooled["cashflows"], scenarios, ("direction", "hqlatype", "stored_bucket")).checkpoint()
+    rwa, balance = rwa_cube(pooled["rwa"], scenarios, ("approach",)).checkpoint(), balance_cube(pooled["balance_sheet"], scenarios).checkpoint()
+    parts = [
+        liquidity.lcr(cash, settings),
+        liquidity.nsfr(cash),
+        capital.capital_ratios(rwa, balance).select("scenario_id", "rwa", "cet1_ratio", "tier1_ratio", "total_capital_ratio"),
+        capital.output_floor(rwa).select("scenario_id", F.col("binding").alias("floor_binding")),
+        rates.irrbb_summary(irrbb_cube(pooled["irrbb"], scenarios), cash, balance, settings).select(
+            "scenario_id", "total_pv01", "max_eve", "max_nii", "eve_pct_tier1", F.col("breach").alias("eve_breach")
+        ),
+    ]
+    out = facts["cashflows"].sparkSession.range(1).select(F.lit(None).cast("int").alias("scenario_id"))
+    for part in parts:
+        out = join_on_scenario(out, part, "left")
+    return out.drop("scenario_id")

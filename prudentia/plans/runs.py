@@ -12,6 +12,7 @@ table is scanned once per job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prudentia.operators import capital, liquidity, quality, rates, stress
 from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, rwa_cube
@@ -300,20 +301,46 @@ def limit_breach_summary(spark: SparkSession, root: str) -> DataFrame:
     return stress.limit_breach_summary(limit_monitor(spark, root))
 
 
+# --- run-off and all scenarios together ---
+
+
+def counterparty_runoff_stress(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage per scenario under the stored table of run-off rates."""
+    rates = spark.read.parquet(f"{root}/runoff_rates.parquet")
+    return liquidity.counterparty_runoff_stress(_cash_cube(spark, root, liquidity.RUNOFF_KEYS), rates, _settings(spark, root))
+
+
+def pooled_risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline figures over all rows, whatever their scenario."""
+    return reports.pooled_risk_report(_facts(spark, root), _scenarios(spark, root), _settings(spark, root))
+
+
 # --- quality and storage -------------------------------------------------------------
 
 
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_constraints(store.read_sources(spark, root))
+    """Count violations per rule; write each breaking row's table, key and rules to ``<out>/rejects``."""
+    out, sources = store.output_dir(spark, "validate_constraints", root), store.read_sources(spark, root)
+    rejects = quality.reject_rows(sources).groupBy("table_name", "row_key").agg(F.sort_array(F.collect_list("rule")).alias("broken_rules"))
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return quality.validate_constraints(sources)
 
 
 def reject_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.reject_rows(store.read_sources(spark, root))
+    """Write the breaking rows with all columns to one quarantine table per source; list them once per rule."""
+    out, listing = store.output_dir(spark, "reject_rows", root), None
+    for table, rows in quality.breaking_rows(store.read_sources(spark, root)).items():
+        path = f"{out}/{table}"
+        rows.write.mode("overwrite").parquet(path)
+        key = F.col(store.row_key(table)).cast("string").alias("row_key")
+        part = spark.read.schema(rows.schema).parquet(path).select(F.lit(table).alias("table_name"), key, F.explode("broken_rules").alias("rule"))
+        listing = part if listing is None else listing.unionByName(part)
+    return listing
 
 
 def detach_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Repair orphan scenario ids, write the repaired tables, list every row."""
-    out = store.new_output_dir(spark, "detach_scenarios")
+    out = store.output_dir(spark, "detach_scenarios", root)
     return reports.detach_scenarios_job(spark, store.read_sources(spark, root), out)
 
 
@@ -332,7 +359,7 @@ def merge_cashflows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_risk_store(spark: SparkSession, root: str) -> DataFrame:
-    out = store.new_output_dir(spark, "load_risk_store")
+    out = store.output_dir(spark, "load_risk_store", root)
     return store.load_risk_store(spark, store.read_sources(spark, root), out)
 
 
@@ -340,21 +367,21 @@ def load_risk_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def liquidity_report(spark: SparkSession, root: str) -> DataFrame:
-    out = store.new_output_dir(spark, "liquidity_report")
+    out = store.output_dir(spark, "liquidity_report", root)
     return reports.liquidity_report(
         spark, read_table(spark, root, "cashflows"), _scenarios(spark, root), _settings(spark, root), out
     )
 
 
 def capital_report(spark: SparkSession, root: str) -> DataFrame:
-    out = store.new_output_dir(spark, "capital_report")
+    out = store.output_dir(spark, "capital_report", root)
     return reports.capital_report(
         spark, read_table(spark, root, "rwa"), read_table(spark, root, "balance_sheet"), _scenarios(spark, root), out
     )
 
 
 def irrbb_report(spark: SparkSession, root: str) -> DataFrame:
-    out = store.new_output_dir(spark, "irrbb_report")
+    out = store.output_dir(spark, "irrbb_report", root)
     return reports.irrbb_report(
         spark,
         read_table(spark, root, "irrbb"),
@@ -371,12 +398,12 @@ def _facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def stress_report(spark: SparkSession, root: str) -> DataFrame:
-    out = store.new_output_dir(spark, "stress_report")
+    out = store.output_dir(spark, "stress_report", root)
     return reports.stress_report(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), out)
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    out = store.new_output_dir(spark, "dashboard_refresh")
+    out = store.output_dir(spark, "dashboard_refresh", root)
     return reports.dashboard_refresh(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), out)
 
 

@@ -7,6 +7,7 @@ absent or non-numeric value falls back to its default.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from decimal import Decimal
 
@@ -16,23 +17,31 @@ from pyspark.sql import functions as F
 from prudentia.rules import DEFAULT_SETTINGS
 
 
+#: What counts as a number: digits with an optional sign, point and exponent, and white space around.
+NUMBER = r"\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*"
+
+
+def _number_text():
+    return F.nullif(F.regexp_extract("value", rf"^{NUMBER}$", 1), F.lit(""))
+
+
 def risk_params(params: DataFrame, defaults: dict[str, Decimal] | None = None) -> DataFrame:
     """One row with a double column per setting the reports read.
 
     A global aggregation always yields exactly one row, whatever the table
-    holds. Keys are compared exactly; values are trimmed, then parsed.
+    holds. Keys are compared exactly; text such as NaN or 1_5 is no number.
     """
     defaults = dict(DEFAULT_SETTINGS if defaults is None else defaults)
     aggs = []
     for key, default in defaults.items():
-        parsed = F.trim(F.col("value")).try_cast("double")
+        parsed = _number_text().try_cast("double")
         aggs.append(F.coalesce(F.max(F.when(F.col("key") == key, parsed)), F.lit(float(default))).alias(key))
     return params.agg(*aggs)
 
 
 def _decimal_params(params: DataFrame, defaults: dict[str, Decimal]) -> DataFrame:
     aggs = [
-        F.max(F.when(F.col("key") == key, F.trim(F.col("value")))).alias(key) for key in defaults
+        F.max(F.when(F.col("key") == key, F.col("value"))).alias(key) for key in defaults
     ]
     return params.agg(*aggs)
 
@@ -54,13 +63,8 @@ class Settings:
 
 
 def _parse_number(text: str | None) -> Decimal | None:
-    if text is None:
-        return None
-    try:
-        value = Decimal(text.strip())
-    except ArithmeticError:
-        return None
-    return value if value.is_finite() else None
+    found = re.fullmatch(NUMBER, text or "", re.ASCII)
+    return Decimal(found[1]) if found else None
 
 
 def load_settings(params: DataFrame) -> Settings:

@@ -8,6 +8,7 @@ be shared storage that every executor can reach.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from prudentia.operators import quality
 from prudentia.schemas import FACT_TABLES, ROW_KEY, SCHEMAS, nullable_copy
-from prudentia.sources.tables import distinct_rows, read_table
+from prudentia.sources.tables import QUARANTINE, distinct_rows, path_exists, read_table, table_path
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,11 +40,9 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/prudentia/{name}-{uuid.uuid4().hex}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def output_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The folder of a job's output for one store; every run replaces what the last one wrote."""
+    return f"{shared_dir(spark).rstrip('/')}/prudentia/{name}-{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -87,8 +86,7 @@ def merge_by_key(
     Keys match NULL to NULL.
     """
     keys = list(keys)
-    if distinct:
-        updates = updates.dropDuplicates(keys)
+    updates = (updates.dropDuplicates(keys) if distinct else updates).checkpoint()  # read several times below
     if not path_exists(spark, target):
         updates.write.mode("overwrite").partitionBy(partition_by).parquet(target)
         return
@@ -131,17 +129,14 @@ def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], target: str
         merge_by_key(spark, batch, target, **kw)
 
 
-STATUS_COLUMNS = ("table_name", "rows_read", "copies_dropped", "rows_rejected", "rows_loaded")
-
-
 def load_risk_store(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Load raw sources into a typed store with a quarantine.
 
     For each table: one grouping by row key drops re-sent copies (one copy
     stays) and counts them; every kept row is checked against the row rules
     of the store (NOT NULL, domains, lengths, scenario foreign key). Passing
-    rows go to ``<out>/<table>`` (fact tables partitioned by scenario_id),
-    breaking rows with their broken rules to ``<out>/quarantine/<table>``.
+    rows go to ``<out>/<table>.parquet``, where reports read them (fact tables partitioned by scenario_id),
+    breaking rows with their broken rules to ``<out>/quarantine/<table>.parquet``.
     Outputs are overwritten, so a rerun replaces rather than duplicates.
     Returns per-table counts, read from the checkpointed annotations.
     """
@@ -154,8 +149,8 @@ def load_risk_store(spark: SparkSession, sources: dict[str, DataFrame], out_dir:
         writer = ok.write.mode("overwrite")
         if table in FACT_TABLES:
             writer = writer.partitionBy("scenario_id")
-        writer.parquet(f"{out_dir}/{table}")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{table}")
+        writer.parquet(table_path(out_dir, table))
+        bad.write.mode("overwrite").parquet(table_path(f"{out_dir}/{QUARANTINE}", table))
         c = annotated.agg(
             F.lit(table).alias("table_name"),
             F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),

@@ -12,23 +12,45 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prudentia.schemas import ROW_KEY, SCHEMAS, nullable_copy
 
+#: Mark in the metadata of a key column without repeated values.
+UNIQUE = "unique"
+
 #: Largest estimated size of a side that is broadcast to the executors;
 #: beyond it a lookup becomes an ordinary shuffled join.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
+#: Folder of rejected rows that a loaded store holds; its tables have each id once.
+QUARANTINE = "quarantine"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one table of a store folder with its declared schema."""
-    return spark.read.schema(nullable_copy(SCHEMAS[table])).parquet(table_path(root, table))
+    """Read one table of a store folder with its declared schema.
+
+    Tables that the loader wrote have each id once. Their key column says so,
+    and ``distinct_rows`` then has nothing to do.
+    """
+    schema = SCHEMAS[table]
+    rows = spark.read.schema(nullable_copy(schema)).parquet(table_path(root, table)).select(*schema.fieldNames())
+    if not path_exists(spark, f"{root.rstrip('/')}/{QUARANTINE}"):
+        return rows
+    return rows.withMetadata(ROW_KEY[table], {UNIQUE: True})
 
 
 def distinct_rows(
@@ -46,6 +68,8 @@ def distinct_rows(
     caller never uses is pruned with its column, so name fixed-width measures
     (decimals, numbers) as values and the columns always needed as columns.
     """
+    if key in df.columns and df.schema[key].metadata.get(UNIQUE):
+        return df if columns is None and not values else df.select(*dict.fromkeys([key, *(columns or ()), *values]))
     if columns is None and not values:
         return df.distinct()
     grouping = [key, *(c for c in dict.fromkeys(columns or ()) if c != key)]
@@ -129,14 +153,6 @@ def date_scenario_filter(
     return df
 
 
-def null_safe_eq(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def join_on_scenario(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join two per-scenario results on scenario_id, NULL matching NULL.
 

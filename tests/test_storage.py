@@ -60,12 +60,12 @@ def test_load_risk_store_counts_and_rerun(spark, data_dir, scratch):
     for t, r in counts.items():
         assert r.rows_read == read_table(spark, root, t).count()
         assert r.rows_loaded == r.rows_read - r.copies_dropped - r.rows_rejected
-    loaded = spark.read.parquet(f"{out}/cashflows").count()
+    loaded = spark.read.parquet(f"{out}/cashflows.parquet").count()
     assert loaded == counts["cashflows"].rows_loaded
     again = {r.table_name: tuple(r) for r in store.load_risk_store(spark, store.read_sources(spark, root), out).collect()}
     assert again == {t: tuple(r) for t, r in counts.items()}
-    assert spark.read.parquet(f"{out}/cashflows").count() == loaded
-    quarantined = spark.read.parquet(f"{out}/quarantine/cashflows")
+    assert spark.read.parquet(f"{out}/cashflows.parquet").count() == loaded
+    quarantined = spark.read.parquet(f"{out}/quarantine/cashflows.parquet")
     assert quarantined.where(F.size("broken_rules") == 0).count() == 0
 
 
