@@ -11,7 +11,8 @@ Equal texts count as one. Where many texts share a sketch, not all pairs are
 compared. Of two similar texts one at least has few shingles of its own, which
 no other candidate has, so only such plain texts are compared with the others,
 the most connected ones first. Texts that match one of them need no more
-comparisons in that group.
+comparisons in that group; a text that is near one of those but not near the
+compared text is found through another sketch.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ SKETCHES = 16
 #: In groups of up to so many texts every pair is compared.
 SMALL_GROUP = 8
 #: Texts of a larger group that are compared with the others at first, and how many times more in each round.
-PIVOTS, MORE = 2, 8
+PIVOTS, MORE = 8, 4
 SEEDS = np.random.default_rng(11).integers(0, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
