@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from prudentia import rules
 from prudentia.functions import columns as C
 from prudentia.sources.settings import Settings
-from prudentia.sources.tables import distinct_rows
+from prudentia.sources.tables import conform_scenarios, distinct_rows
 
 ITEM_COLUMNS = {
     "CET1": "cet1",
@@ -177,3 +177,42 @@ def derive_rwa(rwa: DataFrame, settings: Settings = Settings()) -> DataFrame:
     )
     # copies are alike, so they stay alike after this one-row projection
     return distinct_rows(projected)
+
+
+FLOW_COLUMNS = ("new_exposures", "size_change", "weight_change")
+
+
+def rwa_flow_statement(rwa: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each month's change in risk-weighted assets per scenario, split by cause.
+
+    An exposure stands with its latest row until a later one replaces it, so
+    only months with a row change anything: every exposure gives one change
+    per such month, and the months in between are filled in after summing.
+    opening + new_exposures + size_change + weight_change + other_change =
+    closing; what stored amounts do not explain is the other change.
+    """
+    last = F.max(F.struct("date", "id", "rwa_amount", "amount", "risk_weight")).alias("now")
+    rows = conform_scenarios(rwa, scenarios).filter(F.col("date").isNotNull())
+    monthly = rows.groupBy("scenario_id", "exposure_id", F.trunc("date", "month").alias("month")).agg(last)
+    before = F.lag("now").over(Window.partitionBy("scenario_id", "exposure_id").orderBy("month"))
+    now, was = F.col("now"), F.col("was")
+    known = was.isNotNull()
+    changes = monthly.withColumn("was", before).groupBy("scenario_id", "month").agg(
+        F.sum(C.zero_if_null(now.rwa_amount) - C.zero_if_null(was.rwa_amount)).alias("change"),
+        C.sum_if(~known, now.rwa_amount).alias("new_exposures"),
+        C.sum_if(known, (now.amount - was.amount) * was.risk_weight).alias("size_change"),
+        C.sum_if(known, now.amount * (now.risk_weight - was.risk_weight)).alias("weight_change"),
+    ).checkpoint()  # one row per scenario and month, read twice below
+    end = changes.agg(F.max("month")).first()[0]
+    months = F.explode(F.sequence(F.min("month"), F.lit(end).cast("date"), F.expr("interval 1 month"))).alias("month")
+    empty = changes.groupBy("scenario_id").agg(months)
+    filled = changes.unionByName(empty, allowMissingColumns=True).groupBy("scenario_id", "month").agg(
+        *[C.zero_if_null(F.sum(c)).cast("decimal(38,4)").alias(c) for c in ("change", *FLOW_COLUMNS)]
+    )
+    closing = F.sum("change").over(Window.partitionBy("scenario_id").orderBy("month"))
+    explained = F.col("new_exposures") + F.col("size_change") + F.col("weight_change")
+    out = filled.withColumn("closing", closing).select(
+        "scenario_id", "month", (F.col("closing") - F.col("change")).alias("opening"), *FLOW_COLUMNS,
+        (F.col("change") - explained).alias("other_change"), "closing",
+    )
+    return out.select(*[F.col(c) if c in ("scenario_id", "month") else F.col(c).cast("decimal(38,4)").alias(c) for c in out.columns])

@@ -129,3 +129,11 @@ def irrbb_cube(irrbb: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ("t
     grouped = irrbb.groupBy("scenario_id", *keys).agg(F.sum("pv01").alias("pv01"), F.count(F.lit(1)).alias("rows"))
     conformed = conform_scenarios(grouped, scenarios)
     return conformed.groupBy("scenario_id", *keys).agg(*_regroup_measures(("pv01", "rows")))
+
+
+def position_cube(irrbb: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Σ cashflow of rate-sensitive positions per conformed scenario and days to maturity; each id once."""
+    irrbb = distinct_rows(irrbb, "id", ["scenario_id", "date", "maturity_date"], ["cashflow"])
+    grouped = irrbb.groupBy("scenario_id", C.days_to_maturity().alias("days")).agg(F.sum("cashflow").alias("cashflow"))
+    conformed = conform_scenarios(grouped, scenarios)
+    return conformed.groupBy("scenario_id", "days").agg(*_regroup_measures(("cashflow",)))

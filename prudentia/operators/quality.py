@@ -14,6 +14,8 @@ count once per rule, and the rows sent minus the keys give primary_key.
 from __future__ import annotations
 
 import functools
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -202,3 +204,25 @@ def detach_summary(repaired: dict[str, DataFrame]) -> DataFrame:
         part = df.select(F.lit(table).alias("table_name"), "id", "scenario_id", "changed")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _plain(text: Column) -> Column:
+    """``text`` without white space of any script, and with A-Z in lower case."""
+    return F.translate(F.regexp_replace(text, r"(?U)\s", ""), ascii_uppercase, ascii_lowercase)
+
+
+def label(column: str, labels: Sequence[str]) -> Column:
+    """The one of ``labels`` that ``column`` equals but for case and white space, or else its value."""
+    known = F.create_map(*[F.lit(x) for name in labels for x in ("".join(name.split()).lower(), name)])
+    return F.coalesce(F.try_element_at(known, _plain(F.col(column))), F.col(column))
+
+
+def with_labels(rows: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``rows`` with miswritten labels restored; all other values stay."""
+    return rows.withColumns({c: label(c, names) for c, names in labels.items()})
+
+
+def changed_labels(rows: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """(id, column_name, old_value, new_value) of every value that ``with_labels`` changes, each id once."""
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"), label(c, names).alias("new_value")) for c, names in labels.items()])
+    return rows.select("id", F.inline(values)).filter(F.col("old_value") != F.col("new_value")).distinct()

@@ -37,6 +37,7 @@ def scenario_metrics(
     balance_cube: DataFrame,
     irrbb_cube: DataFrame,
     settings: Settings = Settings(),
+    hqla_fallback: float | None = None,
 ) -> DataFrame:
     """One row per scenario present in any fact table with every additive input.
 
@@ -70,7 +71,7 @@ def scenario_metrics(
         F.sum("rsf").alias("rsf"),
         F.sum("total_gap").alias("total_gap"),
         F.max(flow_day).alias("latest_date"),
-        F.max_by(F.when(F.col("flow_rows") > 0, _day_lcr()), flow_day).alias("latest_lcr"),
+        F.max_by(F.when(F.col("flow_rows") > 0, _day_lcr(hqla_fallback)), flow_day).alias("latest_lcr"),
     )
     cap = capital.capital_sums(rwa_cube, balance_cube).select(
         "scenario_id", F.lit(True).alias("in_capital"), "rwa", "cet1", "tier1", "total_capital"
@@ -90,9 +91,9 @@ def scenario_metrics(
     )
 
 
-def _day_lcr() -> Column:
+def _day_lcr(hqla_fallback: float | None = None) -> Column:
     """The daily LCR of a row carrying a day's inflows and outflows."""
-    return liquidity._daily_lcr_columns()[3]
+    return liquidity._daily_lcr_columns(hqla_fallback=hqla_fallback)[3]
 
 
 def _dec(value) -> Column:

@@ -15,12 +15,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prudentia import rules
 from prudentia.operators import capital, liquidity, quality, rates, rowwise, stress
 from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, rwa_cube
 from prudentia.schemas import FACT_TABLES
 from prudentia.sources import store
 from prudentia.sources.tables import distinct_rows, join_on_scenario
-from prudentia.sources.settings import Settings
+from prudentia.sources.settings import Settings, load_settings
 
 LIQUIDITY_PAGE_KEYS = ("date", "direction", "hqlatype", "product", "maturity_bucket")
 
@@ -144,7 +145,7 @@ def irrbb_report(
     return rates.irrbb_summary(ic, cc, bc, settings)
 
 
-def scenario_metrics(facts: dict[str, DataFrame], scenarios: DataFrame, settings: Settings) -> DataFrame:
+def scenario_metrics(facts: dict[str, DataFrame], scenarios: DataFrame, settings: Settings, hqla_fallback: float | None = None) -> DataFrame:
     """Per-scenario additive inputs of the stress test and scorecard, one cube per fact table."""
     return stress.scenario_metrics(
         cashflow_cube(facts["cashflows"], scenarios, stress.METRIC_CASH_KEYS),
@@ -152,6 +153,7 @@ def scenario_metrics(facts: dict[str, DataFrame], scenarios: DataFrame, settings
         balance_cube(facts["balance_sheet"], scenarios),
         irrbb_cube(facts["irrbb"], scenarios),
         settings,
+        hqla_fallback,
     )
 
 
@@ -208,13 +210,66 @@ def merge_by_month(spark: SparkSession, cashflows: DataFrame, target: str) -> No
     store.merge_batches(spark, batches, target, keys=("id",), partition_by="date")
 
 
+def pooled_facts(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The fact tables with all rows in the group without a scenario."""
+    return {t: rows.withColumn("scenario_id", F.lit(None).cast("int")) for t, rows in facts.items()}
+
+
+def pooled_daily_ratios(facts: dict[str, DataFrame], scenarios: DataFrame) -> DataFrame:
+    """Daily coverage, stable funding and capital ratios over all scenarios together.
+
+    A date needs a cash flow, an exposure or a posting; a side without rows
+    that day gives NULL.
+    """
+    pooled = pooled_facts(facts)
+    flows = liquidity.daily_flows(cashflow_cube(pooled["cashflows"], scenarios, liquidity.DAILY_KEYS))
+    coverage = liquidity.lcr_daily_from_flows(flows, hqla_fallback=rules.POOLED_HQLA).select("date", "net_outflows", "lcr")
+    funding = liquidity.nsfr_daily_from_flows(flows).select("date", "nsfr")
+    ratios = ("cet1_ratio", "tier1_ratio", "total_capital_ratio")
+    capitals = capital.capital_daily(rwa_cube(pooled["rwa"], scenarios, ("date",)), balance_cube(pooled["balance_sheet"], scenarios, ("date", "item")))
+    stacked = coverage.unionByName(funding, allowMissingColumns=True).unionByName(capitals.select("date", *ratios), allowMissingColumns=True)
+    return stacked.groupBy("date").agg(*[F.max(c).alias(c) for c in stacked.columns if c != "date"])
+
+
+def pooled_stress_test(facts: dict[str, DataFrame], scenarios: DataFrame, settings: Settings, **setting) -> DataFrame:
+    """One row: base and stressed metrics over all scenarios together for one stress setting."""
+    metrics = scenario_metrics(pooled_facts(facts), scenarios, settings, hqla_fallback=rules.POOLED_HQLA)
+    one = scenarios.sparkSession.range(1).select(F.lit(None).cast("int").alias("scenario_id"))
+    return join_on_scenario(one, stress.stress_test(metrics, **setting), "left").drop("scenario_id")
+
+
+def repair_labels(facts: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each fact table with miswritten labels restored, one row per id; list the values that changed."""
+    _write_all({t: quality.with_labels(distinct_rows(rows), rules.LABELS[t]) for t, rows in facts.items()}, out_dir)
+    listing = None
+    for table, rows in facts.items():
+        changed = quality.changed_labels(rows, rules.LABELS[table]).select(F.lit(table).alias("table_name"), "*")
+        listing = changed if listing is None else listing.unionByName(changed)
+    return listing
+
+
+def nightly_risk_run(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Load the sources into ``<out>`` and grade the headline indicators from the stored rows alone.
+
+    The scorecard goes to ``<out>/scorecard``. A rerun replaces the store, its
+    quarantine and the scorecard.
+    """
+    store.load_risk_store(spark, sources, out_dir)
+    stored = store.read_sources(spark, out_dir)
+    settings = load_settings(stored["params"])
+    metrics = scenario_metrics({t: stored[t] for t in FACT_TABLES}, stored["scenarios"], settings)
+    path = f"{out_dir}/scorecard"
+    _write(stress.kpi_scorecard(metrics, settings), path)
+    return spark.read.parquet(path)
+
+
 def pooled_risk_report(facts: dict[str, DataFrame], scenarios: DataFrame, settings: Settings) -> DataFrame:
     """Liquidity, funding, capital and rate-risk figures with all rows in one group.
 
     Caps, ratios and maxima are taken once, on sums over all scenarios; they
     cannot be rebuilt from the figures per scenario. Each id counts once.
     """
-    pooled = {t: rows.withColumn("scenario_id", F.lit(None).cast("int")) for t, rows in facts.items()}
+    pooled = pooled_facts(facts)
     cash = cashflow_cube(pooled["cashflows"], scenarios, ("direction", "hqlatype", "stored_bucket")).checkpoint()
     rwa, balance = rwa_cube(pooled["rwa"], scenarios, ("approach",)).checkpoint(), balance_cube(pooled["balance_sheet"], scenarios).checkpoint()
     parts = [

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prudentia.operators import capital, liquidity, quality, rates, stress
-from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, rwa_cube
+from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, position_cube, rwa_cube
 from prudentia.plans import reports
 from prudentia.schemas import CASHFLOWS, FACT_TABLES
 from prudentia.sources import settings as settings_mod
@@ -215,6 +215,10 @@ def capital_rwa_shock(spark: SparkSession, root: str) -> DataFrame:
     return capital.capital_rwa_shock(_rwa_cube(spark, root, ()), _balance_cube(spark, root))
 
 
+def rwa_flow_statement(spark: SparkSession, root: str) -> DataFrame:
+    return capital.rwa_flow_statement(read_table(spark, root, "rwa"), _scenarios(spark, root))
+
+
 # --- interest-rate risk ---------------------------------------------------------
 
 
@@ -259,6 +263,11 @@ def irrbb_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def eve_outlier_test(spark: SparkSession, root: str) -> DataFrame:
+    positions = position_cube(read_table(spark, root, "irrbb"), _scenarios(spark, root))
+    return rates.eve_outlier_test(positions, _balance_cube(spark, root), _settings(spark, root))
+
+
 # --- stress and limits -------------------------------------------------------------
 
 
@@ -315,6 +324,16 @@ def pooled_risk_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.pooled_risk_report(_facts(spark, root), _scenarios(spark, root), _settings(spark, root))
 
 
+def pooled_daily_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ratios over all rows, whatever their scenario."""
+    return reports.pooled_daily_ratios(_facts(spark, root), _scenarios(spark, root))
+
+
+def pooled_stress_test(spark: SparkSession, root: str, **setting) -> DataFrame:
+    """The stress test over all rows, whatever their scenario; ``setting`` as in ``stress.stress_test``."""
+    return reports.pooled_stress_test(_facts(spark, root), _scenarios(spark, root), _settings(spark, root), **setting)
+
+
 # --- quality and storage -------------------------------------------------------------
 
 
@@ -338,6 +357,11 @@ def reject_rows(spark: SparkSession, root: str) -> DataFrame:
     return listing
 
 
+def repair_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Restore miswritten labels, write the repaired fact tables, list the values that changed."""
+    return reports.repair_labels(_facts(spark, root), store.output_dir(spark, "repair_labels", root))
+
+
 def detach_scenarios(spark: SparkSession, root: str) -> DataFrame:
     """Repair orphan scenario ids, write the repaired tables, list every row."""
     out = store.output_dir(spark, "detach_scenarios", root)
@@ -363,6 +387,11 @@ def load_risk_store(spark: SparkSession, root: str) -> DataFrame:
     return store.load_risk_store(spark, store.read_sources(spark, root), out)
 
 
+def nightly_risk_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load the store and grade the headline indicators from it."""
+    return reports.nightly_risk_run(spark, store.read_sources(spark, root), store.output_dir(spark, "nightly_risk_run", root))
+
+
 # --- page jobs ------------------------------------------------------------------------
 
 

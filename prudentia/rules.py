@@ -75,6 +75,9 @@ CURVES_WITH_RESET: dict[str, tuple[int, int, int, int, int]] = {
 # Base yield per tenor (0-1y ... 10y+), as fractions.
 BASE_YIELD = (0.01, 0.0125, 0.015, 0.0175, 0.02)
 
+# Longest days to maturity of each tenor but the last, for discounting.
+TENOR_DAYS = (365, 1095, 1825, 3650)
+
 # Parallel shock grids in basis points.
 SENSITIVITY_GRID_BPS = tuple(range(-300, 301, 25))
 SUMMARY_GRID_BPS = tuple(range(-300, 301, 100))
@@ -86,6 +89,8 @@ RWA_SHOCK_GRID = tuple(Decimal(i) / Decimal(100) for i in range(0, 101, 5))
 # other scenario, or none, uses the fallback.
 DAILY_HQLA = {1: 8e7, 2: 6e7, 3: 7e7}
 DAILY_HQLA_FALLBACK = 1e8
+# The stand-in for all scenarios together.
+POOLED_HQLA = 1e9
 DAILY_INFLOW_CAP = Decimal("0.75")
 
 # Basel III output floor: internal-model RWA compared with this share of
@@ -129,6 +134,21 @@ STRESS_SWEEP_GRID = {
     "rwa_stress": (Decimal("0"), Decimal("0.1"), Decimal("0.2")),
 }
 
-# Capital and balance items, exactly as stored.
-CAPITAL_ITEMS = ("CET1", "Tier1", "Total Capital")
-BALANCE_ITEMS = ("CET1", "Tier1", "Total Capital", "Total Assets", "Total Liabilities")
+# Labels of the fact tables' text columns, as the reports match them.
+LABELS: dict[str, dict[str, tuple[str, ...]]] = {
+    "cashflows": {
+        "direction": ("inflow", "outflow"),
+        "counterparty": ("retail", "wholesale", "interbank", "sovereign", "corporate"),
+        "hqlatype": ("Level1", "Level2A", "Level2B", "None"),
+        "product": ("loan", "deposit", "bond", "repo", "derivative", "credit_line", "covered_bond"),
+        "bucket": ("7d", "30d", "90d", "180d", "1y", ">1y"),
+    },
+    "rwa": {
+        "approach": ("STD", "IRB"),
+        "asset_class": ("mortgage", "corporate", "sovereign", "retail", "bank", "equity", "specialised_lending"),
+    },
+    "irrbb": {"tenor_bucket": TENORS},
+    "balance_sheet": {
+        "item": ("CET1", "Tier1", "Total Capital", "Total Assets", "Total Liabilities", "AT1", "Tier2"),
+    },
+}

@@ -80,6 +80,7 @@ def merge_by_key(
     the keys' previous rows (found by a semi-join on the key columns). The
     merged rows are checkpointed before the write, since the write replaces
     files the merge reads. Merging the same rows again changes nothing.
+    ``partition_by`` holds dates or whole numbers.
 
     With ``distinct=False`` several update rows may share a key; together
     they replace every stored row of that key (e.g. all buckets of a day).
@@ -97,22 +98,16 @@ def merge_by_key(
     # Partition values are table metadata (one per partition folder), so the
     # touched list is small; as literals they prune the scan to those folders.
     touched = [r[0] for r in updates.select(partition_by).unionByName(previous.select(partition_by)).distinct().collect()]
-    affected = stored.where(F.col(partition_by).isin(touched))
+    affected = stored.where(F.col(partition_by).isin([v for v in touched if v is not None]) | (F.col(partition_by).isNull() if None in touched else F.lit(False)))
     kept = affected.join(incoming, _null_safe_keys(affected, incoming, keys), "left_anti")
     merged = kept.unionByName(updates).checkpoint()
     remaining = {r[0] for r in merged.select(partition_by).distinct().collect()}
-    if set(touched) <= remaining:
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(target)
-        )
-        return
-    # A key moved out of a partition and left it empty. Dynamic overwrite only
-    # replaces partitions that receive rows, so rewrite the whole table once.
-    everything = stored.join(incoming, _null_safe_keys(stored, incoming, keys), "left_anti").unionByName(updates).checkpoint()
-    everything.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_by).parquet(target)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target)
+    # Dynamic overwrite leaves alone what receives no rows, so partitions that
+    # all keys have left are overwritten with none.
+    for value in set(touched) - remaining:
+        folder = f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        merged.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{target}/{folder}")
 
 
 def _null_safe_keys(left: DataFrame, incoming: DataFrame, keys: Sequence[str]):
