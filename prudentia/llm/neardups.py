@@ -34,6 +34,8 @@ SKETCHES = 16
 SMALL_GROUP = 8
 #: Texts of a larger group that are compared with the others at first, and how many times more in each round.
 PIVOTS, MORE = 8, 4
+#: Numbers of 64 bits that mark which shingles a text has.
+MARKS = 8
 SEEDS = np.random.default_rng(11).integers(0, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -138,6 +140,20 @@ def _shingle_column(text: str) -> Column:
     return column(text)
 
 
+def _marks(shingles: str) -> Column:
+    """For each of 64 * ``MARKS`` parts of all shingles, one bit: whether the text has an odd number of them.
+
+    Where the bits of two texts differ, one has a shingle that the other lacks.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def column(texts: pa.Array) -> pa.Array:
+        odd = [np.bincount(t.values.to_numpy() & (64 * MARKS - 1), minlength=64 * MARKS) & 1 for t in texts]
+        return pa.array([np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in odd], pa.list_(pa.int64()))
+
+    return column(shingles)
+
+
 def _own_shingles(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """How many shingles of each node in a group (sketch, node, size) of more than ``SMALL_GROUP`` no other such node has."""
     nodes = groups.filter(F.col("size") > SMALL_GROUP).select("node").distinct()
@@ -152,25 +168,28 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     Two texts of n and m shingles, of which u and v are their own, share at most
     (n + m - u - v) / 2, so a similarity of 0.8 needs 9 (u + v) <= n + m. In each
     group plain nodes, with 9 u <= n, are compared with all nodes that this
-    allows. Nodes that match one of them leave the group, as do the compared
-    ones; while plain nodes remain, four times as many are taken.
+    allows, unless more than (n + m) / 9 of their marks differ. Nodes that match
+    one of them leave the group, as do the compared ones; while plain nodes
+    remain, four times as many are taken.
     """
     room = (1 - SIMILARITY) / (1 + SIMILARITY)
     sizes = groups.groupBy("sketch").agg(F.count("*").alias("size"))
     groups = groups.join(sizes, "sketch")
     weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
-    own = texts.select("node", F.size("shingles").alias("n")).join(_own_shingles(groups, texts), "node", "left")
-    # What is left of a node's share of differences after its own shingles.
-    spare = own.select("node", (F.col("n") * room - F.coalesce("own", F.lit(0)) + 1e-6).alias("spare"))
+    own = texts.select("node", (F.size("shingles") * room + 1e-6).alias("room"), _marks("shingles").alias("marks")).join(_own_shingles(groups, texts), "node", "left")
+    # A node's share of differences, and what is left of it after the shingles of its own.
+    spare = own.select("node", "room", "marks", (F.col("room") - F.coalesce("own", F.lit(0))).alias("spare"))
     # Small groups may hold nodes outside the large ones; every pair of theirs is compared.
     allowed = F.when(F.col("size") > SMALL_GROUP, F.col("spare")).otherwise(float("inf")).alias("spare")
-    groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "size", "weight", allowed))
+    groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "size", "weight", "room", "marks", allowed))
     pivots, found = PIVOTS, None
     while not groups.isEmpty():
         rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "node"))
         chosen = groups.filter("spare >= 0").withColumn("rank", rank).filter(F.col("rank") <= F.greatest(F.lit(pivots), F.when(F.col("size") <= SMALL_GROUP, SMALL_GROUP)))
-        chosen = chosen.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with"))
-        met = groups.join(chosen, "sketch").filter((F.col("node") != F.col("pivot")) & (F.col("spare") + F.col("with") >= 0))
+        chosen = chosen.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with"), F.col("room").alias("more"), F.col("marks").alias("others"))
+        differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("others")[i])) for i in range(MARKS))
+        near = (F.col("spare") + F.col("with") >= 0) & (differ <= F.col("room") + F.col("more"))
+        met = groups.join(chosen, "sketch").filter((F.col("node") != F.col("pivot")) & near).select("sketch", "node", "pivot")
         pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
         pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
         pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")

@@ -74,6 +74,14 @@ def test_crowded_group_finds_its_centre(spark):
     assert len(near) > 10 and near <= {r.doc_id for r in got if r["class"] == 0}
 
 
+def test_shared_passage_joins_only_near_texts(spark):
+    passage = prose(9, 60)
+    rows = [(i, f"{passage} {prose(100 + i, 60)}") for i in range(30)]
+    rows += [(100 + i, f"{rows[i][1]} one more") for i in range(0, 30, 2)]
+    got = {r.doc_id: r["class"] for r in neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % 100 for i, _ in rows}
+
+
 def test_schedule_stays_within_one_block(spark):
     weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.2), (None, 0.001), ("d", None)], "source string, weight double")
     rows = mixing.schedule(weights).orderBy("slot").collect()
