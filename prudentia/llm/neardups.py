@@ -10,9 +10,9 @@ least 0.8 of all shingles of both.
 Equal texts count as one. Where many texts share a sketch, not all pairs are
 compared. Of two similar texts one at least has few shingles of its own, which
 no other candidate has, so only such plain texts are compared with the others,
-the most connected ones first. Texts that match one of them need no more
-comparisons in that group; a text that is near one of those but not near the
-compared text is found through another sketch.
+the most connected ones first. Texts that match one of them leave the group.
+At last the texts of different classes in a group are compared with each other,
+so a text that is near only to one that left early joins its class, too.
 """
 
 from __future__ import annotations
@@ -162,6 +162,39 @@ def _own_shingles(groups: DataFrame, texts: DataFrame) -> DataFrame:
     return once.groupBy("node").agg(F.count("*").alias("own"))
 
 
+def _partners(nodes: DataFrame, *more: Column) -> DataFrame:
+    """The ``nodes`` as those that others of their group are compared with."""
+    return nodes.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with"), F.col("room").alias("more"), F.col("marks").alias("others"), *more)
+
+
+def _may_be_near() -> Column:
+    """Whether the shingles of their own and the marks of a node and its partner allow a similarity of 0.8."""
+    differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("others")[i])) for i in range(MARKS))
+    return (F.col("node") != F.col("pivot")) & (F.col("spare") + F.col("with") >= 0) & (differ <= F.col("room") + F.col("more"))
+
+
+def _aligned(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) among ``met`` (node, pivot) whose alignment makes them near duplicates."""
+    pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+    pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+    return saved(pairs.filter(_is_similar("left", "right")).select("a", "b"))
+
+
+def _links_between_classes(groups: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Near duplicates of the same group that the links ``found`` leave in different classes.
+
+    Members of a group's largest class need no comparison with each other, so
+    only the other nodes are compared with the whole group.
+    """
+    nodes = saved(groups.join(components(found), "node", "left").withColumn("class", F.coalesce("class", "node")))
+    classes = nodes.groupBy("sketch", "class").agg(F.count("*").alias("n"), F.max("spare").alias("most"))
+    largest = classes.groupBy("sketch").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.max("most").alias("most"))
+    others = nodes.join(largest, "sketch").filter((F.col("class") != F.col("largest")) & (F.col("spare") + F.col("most") >= 0))
+    met = nodes.join(_partners(others, F.col("class").alias("other")), "sketch").filter((F.col("class") != F.col("other")) & _may_be_near())
+    return _aligned(met, texts)
+
+
 def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of near duplicates among the ``groups`` (sketch, node), by ``texts`` (node, shingles).
 
@@ -170,7 +203,8 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     group plain nodes, with 9 u <= n, are compared with all nodes that this
     allows, unless more than (n + m) / 9 of their marks differ. Nodes that match
     one of them leave the group, as do the compared ones; while plain nodes
-    remain, four times as many are taken.
+    remain, four times as many are taken. What is left are links between the
+    classes found so far.
     """
     room = (1 - SIMILARITY) / (1 + SIMILARITY)
     sizes = groups.groupBy("sketch").agg(F.count("*").alias("size"))
@@ -182,18 +216,13 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     # Small groups may hold nodes outside the large ones; every pair of theirs is compared.
     allowed = F.when(F.col("size") > SMALL_GROUP, F.col("spare")).otherwise(float("inf")).alias("spare")
     groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "size", "weight", "room", "marks", allowed))
-    pivots, found = PIVOTS, None
+    crowds, pivots, found = groups.filter(F.col("size") > SMALL_GROUP), PIVOTS, None
     while not groups.isEmpty():
         rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "node"))
         chosen = groups.filter("spare >= 0").withColumn("rank", rank).filter(F.col("rank") <= F.greatest(F.lit(pivots), F.when(F.col("size") <= SMALL_GROUP, SMALL_GROUP)))
-        chosen = chosen.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with"), F.col("room").alias("more"), F.col("marks").alias("others"))
-        differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("others")[i])) for i in range(MARKS))
-        near = (F.col("spare") + F.col("with") >= 0) & (differ <= F.col("room") + F.col("more"))
-        met = groups.join(chosen, "sketch").filter((F.col("node") != F.col("pivot")) & near).select("sketch", "node", "pivot")
-        pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-        pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-        new = saved(pairs.filter(_is_similar("left", "right")).select("a", "b"))
+        chosen = _partners(chosen)
+        met = groups.join(chosen, "sketch").filter(_may_be_near()).select("sketch", "node", "pivot")
+        new = _aligned(met, texts)
         found = new if found is None else found.unionByName(new)
         both = new.unionByName(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
         done = met.join(both, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b"))).select("sketch", "node")
@@ -201,7 +230,9 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
         rest = groups.join(done, ["sketch", "node"], "left_anti")
         plain = rest.groupBy("sketch").agg(F.count("*").alias("n"), F.max("spare").alias("most")).filter("n > 1 and most >= 0")
         groups, pivots = saved(rest.join(plain, "sketch", "left_semi")), MORE * pivots
-    return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0) if found is None else found.distinct()
+    if found is None:
+        return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    return found.unionByName(_links_between_classes(crowds, found, texts)).distinct()
 
 
 def components(pairs: DataFrame) -> DataFrame:

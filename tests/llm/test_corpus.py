@@ -74,6 +74,17 @@ def test_crowded_group_finds_its_centre(spark):
     assert len(near) > 10 and near <= {r.doc_id for r in got if r["class"] == 0}
 
 
+def test_crowded_group_joins_texts_near_to_its_members_only(spark):
+    base = prose(8, 300).split()
+    change = lambda i, upto: " ".join(f"new{i}" if k % 15 == 7 and k < upto else w for k, w in enumerate(base))
+    # A chain in which each text is near its neighbours, with a crowd around its start.
+    rows = [(i, f"{change(0, 0)} end{i}") for i in range(30)] + [(100 + i, change(9, 75 * i)) for i in range(1, 5)]
+    sets = {i: neardups.shingles(t) for i, t in rows}
+    assert neardups.similarity(sets[0], sets[104]) < neardups.SIMILARITY <= neardups.similarity(sets[103], sets[104])
+    got = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["class"] for r in got} == {0}
+
+
 def test_shared_passage_joins_only_near_texts(spark):
     passage = prose(9, 60)
     rows = [(i, f"{passage} {prose(100 + i, 60)}") for i in range(30)]
