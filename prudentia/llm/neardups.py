@@ -154,6 +154,12 @@ def _marks(shingles: str) -> Column:
     return column(shingles)
 
 
+def _room_and_marks(texts: DataFrame) -> DataFrame:
+    """Each node's share of the differences that a similarity of 0.8 allows, and its marks."""
+    room = (1 - SIMILARITY) / (1 + SIMILARITY)
+    return texts.select("node", (F.size("shingles") * room + 1e-6).alias("room"), _marks("shingles").alias("marks"))
+
+
 def _own_shingles(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """How many shingles of each node in a group (sketch, node, size) of more than ``SMALL_GROUP`` no other such node has."""
     nodes = groups.filter(F.col("size") > SMALL_GROUP).select("node").distinct()
@@ -187,11 +193,15 @@ def _links_between_classes(groups: DataFrame, found: DataFrame, texts: DataFrame
     Members of a group's largest class need no comparison with each other, so
     only the other nodes are compared with the whole group.
     """
-    nodes = saved(groups.join(components(found), "node", "left").withColumn("class", F.coalesce("class", "node")))
+    nodes = groups.select("sketch", "node", "spare").join(components(found), "node", "left")
+    nodes = saved(nodes.withColumn("class", F.coalesce("class", "node")))
     classes = nodes.groupBy("sketch", "class").agg(F.count("*").alias("n"), F.max("spare").alias("most"))
-    largest = classes.groupBy("sketch").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.max("most").alias("most"))
-    others = nodes.join(largest, "sketch").filter((F.col("class") != F.col("largest")) & (F.col("spare") + F.col("most") >= 0))
-    met = nodes.join(_partners(others, F.col("class").alias("other")), "sketch").filter((F.col("class") != F.col("other")) & _may_be_near())
+    largest = classes.groupBy("sketch").agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.max("most").alias("most"), F.count("*").alias("classes"))
+    apart = nodes.join(largest.filter("classes > 1"), "sketch").filter(F.col("spare") + F.col("most") >= 0)
+    other = F.col("class") != F.col("largest")
+    apart = apart.join(apart.filter(other).select("sketch").distinct(), "sketch", "left_semi")
+    apart = saved(apart.join(_room_and_marks(texts), "node"))
+    met = apart.join(_partners(apart.filter(other), F.col("class").alias("other")), "sketch").filter((F.col("class") != F.col("other")) & _may_be_near())
     return _aligned(met, texts)
 
 
@@ -206,11 +216,10 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     remain, four times as many are taken. What is left are links between the
     classes found so far.
     """
-    room = (1 - SIMILARITY) / (1 + SIMILARITY)
     sizes = groups.groupBy("sketch").agg(F.count("*").alias("size"))
     groups = groups.join(sizes, "sketch")
     weights = groups.groupBy("node").agg(F.sum("size").alias("weight"))
-    own = texts.select("node", (F.size("shingles") * room + 1e-6).alias("room"), _marks("shingles").alias("marks")).join(_own_shingles(groups, texts), "node", "left")
+    own = _room_and_marks(texts).join(_own_shingles(groups, texts), "node", "left")
     # A node's share of differences, and what is left of it after the shingles of its own.
     spare = own.select("node", "room", "marks", (F.col("room") - F.coalesce("own", F.lit(0))).alias("spare"))
     # Small groups may hold nodes outside the large ones; every pair of theirs is compared.
