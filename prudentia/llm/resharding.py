@@ -8,10 +8,12 @@ is cut by these amounts, and only shards that gain or lose rows are written anew
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prudentia.llm.tables import read, saved, with_running_sums
+from prudentia.sources.store import new_output_dir
 
 N_SHARDS = 8
 #: Smaller rows are dealt last, to even out what larger ones leave.
@@ -96,15 +98,28 @@ def resharded(rows: DataFrame, n_old: int, n_new: int = N_SHARDS) -> DataFrame:
     return with_running_sums(large.unionByName(small).withColumn("_one", F.lit(1)), "shard", "key", {"slot": "_one"}).drop("_one")
 
 
-def rewrite(docs: DataFrame, moves: DataFrame, target: str, key: str = "doc_id") -> None:
-    """Write the shards that gain or lose rows below ``target``, as folders ``shard=<n>``.
+def rewrite(rows: DataFrame, moves: DataFrame, target: str) -> set[int]:
+    """Write the shards that gain or lose rows below ``target``, a new folder, as ``shard=<n>``; return all others.
 
-    ``moves`` has ``key``, ``old`` and ``shard`` of every row. Other shards' folders stay as they are.
+    ``rows`` are whole rows with ``key``, ``size`` and ``old``, which are not
+    written, and ``moves`` is what ``resharded`` made of these three; keys must
+    be unique. The part files of a shard, in order of their names, hold its rows
+    in order of ``slot``. The shards returned keep their old files, and no other
+    old file belongs to the new layout.
     """
-    changed = moves.filter(F.col("old") != F.col("shard")).select(F.explode(F.array("old", "shard")).alias("shard")).distinct()
-    rows = moves.join(F.broadcast(changed), "shard", "left_semi").select(F.col("key").alias(key), "shard", "slot")
-    whole = docs.join(rows, key).repartition("shard").sortWithinPartitions("shard", "slot")
-    whole.drop("slot").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shard").parquet(target)
+    place, large = F.struct(F.xxhash64("key"), "key"), F.col("size") > SMALL_BYTES
+    # Each new shard took a stretch of the line in which an old one's rows lie, so its ends tell the rows.
+    cuts = moves.groupBy("old", large.alias("large"), "shard").agg(F.min(place).alias("first"), F.max(place).alias("last")).collect()
+    changed = {n for r in cuts if r["old"] != r["shard"] for n in (r["old"], r["shard"])}
+    kept = {r["old"] for r in cuts} - changed
+    ends = [(r["old"], r["large"], r["shard"], *r["first"], *r["last"]) for r in cuts if r["shard"] in changed]
+    key = moves.schema["key"].dataType.simpleString()
+    pieces = rows.sparkSession.createDataFrame(ends, f"_old int, _large boolean, shard int, _first bigint, _first_key {key}, _last bigint, _last_key {key}")
+    within = place.between(F.struct("_first", "_first_key"), F.struct("_last", "_last_key"))
+    whole = rows.join(F.broadcast(pieces), (F.col("old") == F.col("_old")) & (large == F.col("_large")) & within)
+    whole = whole.withColumn("_place", F.xxhash64("key")).repartitionByRange("shard", "_place", "key").sortWithinPartitions("shard", "_place", "key")
+    whole.select(*(c for c in rows.columns if c not in ("key", "size", "old")), "shard").write.partitionBy("shard").parquet(target)
+    return kept
 
 
 def text_bytes(text: str = "text") -> Column:
@@ -112,12 +127,33 @@ def text_bytes(text: str = "text") -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("bigint")
 
 
+def _with_slots(shards: DataFrame) -> DataFrame:
+    """Add to the rows of written shards their ``slot``, by where they lie in the shard's files."""
+    rows = shards.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("shard", "_file").agg(F.count("*").alias("n")).select(F.col("_file").alias("_of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), F.col("_file") == F.col("_of")).select(*shards.columns, (F.col("_start") + F.col("_row")).alias("slot"))
+
+
 def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place when the table's files become eight shards of equal size."""
+    """Turn the table's files into eight shards of equal size; return every document as it lies in them.
+
+    Shards that gain or lose documents are written to the shared folder.
+    """
     docs = read(spark, root, "documents")
-    crc = F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
-    rows = saved(docs.select(F.col("doc_id").alias("key"), text_bytes().alias("size"), crc.alias("text_crc32"), F.input_file_name().alias("file")))
-    files = sorted(r["file"] for r in rows.select("file").distinct().collect())  # the table's files
-    numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "old int, file string"))
-    moves = resharded(rows.join(numbers, "file").drop("file"), len(files))
-    return moves.select(F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint"), F.lit(None).cast("int").alias("grown_shard"), F.col("old").alias("old_shard"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = sorted(r["_file"] for r in placed.select("_file").distinct().collect())  # the table's files
+    numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "old int, _file string"))
+    # Where a row lies is its key: ids may be missing or repeated.
+    key = F.shiftleft(F.col("old").cast("bigint"), 40) + F.col("_row")
+    rows = placed.join(numbers, "_file").select(*docs.columns, key.alias("key"), text_bytes().alias("size"), "old")
+    moves = saved(resharded(saved(rows.select("key", "size", "old")), len(files)))
+    target = new_output_dir(spark, "shards")
+    kept = rewrite(rows, moves, target)
+    content = ["doc_id", text_bytes().alias("size"), F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32")]
+    schema = T.StructType([*docs.schema.fields, T.StructField("shard", T.IntegerType())])
+    written = _with_slots(spark.read.schema(schema).parquet(target)).select(*content, "shard", "slot")
+    origin = moves.select("shard", F.col("slot").cast("bigint").alias("slot"), F.col("old").alias("old_shard"))
+    still = rows.filter(F.col("old").isin(list(kept))).select(*content, F.col("old").alias("shard"), F.col("key").bitwiseAND((1 << 40) - 1).alias("slot"), F.col("old").alias("old_shard"))
+    out = written.join(origin, ["shard", "slot"], "left").unionByName(still)
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -122,12 +122,34 @@ def test_resharding_evens_out_and_rewrites(spark, scratch):
     sizes = [r[0] for r in moves.groupBy("shard").agg(F.sum("size")).select("sum(size)").collect()]
     assert len(sizes) == 4 and max(sizes) - min(sizes) < 4000
     assert all(r.n == r.last + 1 == r.slots for r in moves.groupBy("shard").agg(F.count("*").alias("n"), F.max("slot").alias("last"), F.countDistinct("slot").alias("slots")).collect())
-    docs = moves.select(F.col("key").alias("doc_id"))
-    resharding.rewrite(docs, moves, f"{scratch}/shards")
+    docs = moves.select("key", "size", "old", F.col("key").alias("doc_id"))
+    assert resharding.rewrite(docs, moves, f"{scratch}/shards") == set()
     assert spark.read.parquet(f"{scratch}/shards").count() == 2000
     assert resharding.resharded(moves.select("key", "size", "old").limit(0), 2, 4).count() == 0
 
 
+def test_resharded_documents_are_written_whole(spark, scratch, monkeypatch):
+    # Twelve files for eight shards, with missing and repeated ids.
+    rows = [(None if i % 9 == 0 else i // 2, prose(i, 1 + i * 37 % 400) if i % 11 else None) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(resharding, "new_output_dir", lambda *_: f"{scratch}/shards")
+    got = resharding.resharded_documents(spark, scratch).collect()
+    stored = spark.read.parquet(f"{scratch}/shards").collect()
+    assert Counter((r.doc_id, r.text) for r in stored) == Counter(rows)
+    assert Counter((r.doc_id, r.shard) for r in got) == Counter((r.doc_id, r.shard) for r in stored)
+    assert {r.shard for r in got} == set(range(8)) and {r.old_shard for r in got} == set(range(12))
+    slots = Counter(r.shard for r in got)
+    assert {(r.shard, r.slot) for r in got} == {(s, k) for s, n in slots.items() for k in range(n)}
+
+
+def test_shards_that_keep_their_rows_stay(spark, scratch):
+    rows = spark.createDataFrame([(i, 100, i % 3, f"text {i}") for i in range(30)], "key long, size long, old int, text string")
+    start = rows.filter("old = 0").orderBy(F.xxhash64("key")).first().key  # the end of a shard's line is cut off
+    moves = rows.select("key", "size", "old", F.when(F.col("key") == start, 1).otherwise(F.col("old")).alias("shard"))
+    assert resharding.rewrite(rows, moves, f"{scratch}/shards") == {2}
+    assert Counter((r.text, r.shard) for r in spark.read.parquet(f"{scratch}/shards").collect()) == Counter((f"text {i}", 1 if i == start else i % 3) for i in range(30) if i % 3 < 2)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(0, 0.3, (400, 8)).round(1).astype("float32")  # rounded: many ties
