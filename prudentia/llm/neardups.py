@@ -1,11 +1,11 @@
 """Near-duplicate texts by Order MinHash, verified by a banded alignment.
 
-A text is a sequence of five-word shingles, each labelled with how often it
-occurred before. A sketch is the pair of shingles of least hash, in the order
-of the text, so it tells apart texts with the same words in another order. Texts
-that share one of their sketches are candidates. Two of them are near
-duplicates if an alignment of their shingles, near the diagonal, matches at
-least 0.8 of all shingles of both.
+A text is a sequence of five-word shingles. For sketches each is labelled with
+how often it occurred before. A sketch is the pair of labelled shingles of least
+hash, in the order of the text, so it tells apart texts with the same words in
+another order. Texts that share one of their sketches are candidates. Two of them
+are near duplicates if an alignment of their shingles, without labels and near the
+diagonal, matches at least 0.8 of all shingles of both.
 
 Equal texts count as one. Where many texts share a sketch, not all pairs are
 compared. Of two similar texts one at least has few shingles of its own, which
@@ -36,6 +36,8 @@ SMALL_GROUP = 8
 PIVOTS, MORE = 8, 4
 #: Numbers of 64 bits that mark which shingles a text has.
 MARKS = 8
+#: Shingles that are aligned at once, as bits of one number.
+BLOCK = 4096
 SEEDS = np.random.default_rng(11).integers(0, 2**63, SKETCHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,7 +55,7 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def shingles(text: str) -> np.ndarray:
-    """The labelled shingles of ``text`` in order; a text of fewer words is one shingle, one without words has none."""
+    """The shingles of ``text`` in order; a text of fewer words is one shingle, one without words has none."""
     words = word_hashes(text)
     if not len(words):
         return words
@@ -61,18 +63,24 @@ def shingles(text: str) -> np.ndarray:
     out = np.zeros(n, np.uint64)
     for i in range(min(SHINGLE_WORDS, len(words))):
         out = out * ODD + words[i : i + n]
+    return mixed(out)
+
+
+def labelled(values: np.ndarray) -> np.ndarray:
+    """The shingles ``values``, told apart by how often each occurred before."""
+    out = values.astype(np.uint64)
     order = np.argsort(out, kind="stable")
     ordered = out[order]
-    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(out)]
     if not first.all():
-        at = np.arange(n)
+        at = np.arange(len(out))
         out[order] += (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64) * RANDOM[1]
     return mixed(out)
 
 
 def sketches(text: str) -> np.ndarray:
     """For each of the seeds the two shingles of least hash, combined in the order of the text."""
-    values = shingles(text)
+    values = labelled(shingles(text))
     if len(values) < 2:
         return np.repeat(values, SKETCHES) * SEEDS if len(values) else values
     least = np.empty((2, SKETCHES), np.int64)
@@ -87,6 +95,32 @@ def sketches(text: str) -> np.ndarray:
     return values[least[0]] * ODD + values[least[1]] + SEEDS
 
 
+def common_length(a: np.ndarray, b: np.ndarray, width: int) -> int:
+    """The length of the longest common subsequence whose places in ``a`` and ``b`` differ by up to ``width``.
+
+    Pairs somewhat further apart may count, too. Blocks of ``a`` are compared with
+    one element of ``b`` at a time: a bit of ``flat`` is 0 where one more element of
+    the block makes the subsequence longer, and ``grows`` tells the next block which
+    elements of ``b`` made it longer so far.
+    """
+    total, grows, others = 0, bytearray(len(b)), b.tolist()
+    for start in range(0, len(a), BLOCK):
+        part = a[start : start + BLOCK].tolist()
+        places: dict[int, int] = {}
+        for i, x in enumerate(part):
+            places[x] = places.get(x, 0) | 1 << i
+        full = flat = (1 << len(part)) - 1
+        stop = min(len(b), start + len(part) + width)
+        for j in range(max(0, start - width), stop):
+            met = flat & places.get(others[j], 0)
+            added = flat + met + grows[j]
+            flat = (added | (flat - met)) & full
+            grows[j] = added >> len(part)
+        grows[stop:] = bytes(len(b) - stop)
+        total += len(part) - flat.bit_count()
+    return total
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """The share of shingles that a banded alignment matches, among all of both texts.
 
@@ -97,8 +131,13 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     least = SIMILARITY / (1 + SIMILARITY) * (len(a) + len(b))
     if min(len(a), len(b)) < least:
         return 0.0
-    _, i, j = np.intersect1d(a, b, return_indices=True)
-    near = np.abs(i - j) <= len(a) + len(b) - 2 * least + 1
+    width = len(a) + len(b) - 2 * least + 1
+    if len(np.unique(a)) < len(a) or len(np.unique(b)) < len(b):
+        n = len(np.intersect1d(labelled(a), labelled(b), assume_unique=True))  # no alignment matches more
+        n = common_length(a, b, int(width)) if n >= least else n
+        return n / (len(a) + len(b) - n)
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    near = np.abs(i - j) <= width
     i, j = i[near], j[near]
     if len(i) < least:
         return len(i) / (len(a) + len(b) - len(i))
@@ -131,7 +170,7 @@ def _is_similar(a: str, b: str) -> Column:
 
 
 def _shingle_column(text: str) -> Column:
-    """The labelled shingles as numbers of 32 bits, which tell those of two texts apart."""
+    """The shingles as numbers of 32 bits, which tell those of two texts apart."""
 
     @F.arrow_udf("array<int>")
     def column(texts: pa.Array) -> pa.Array:
@@ -140,15 +179,28 @@ def _shingle_column(text: str) -> Column:
     return column(text)
 
 
+def _labelled_column(shingles: str) -> Column:
+    @F.arrow_udf("array<int>")
+    def column(texts: pa.Array) -> pa.Array:
+        return pa.array([_labels(t) for t in texts], pa.list_(pa.int32()))
+
+    return column(shingles)
+
+
+def _labels(shingles: pa.ListScalar) -> np.ndarray:
+    """The labelled shingles of a text as numbers of 32 bits."""
+    return (labelled(shingles.values.to_numpy().view(np.uint32)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _marks(shingles: str) -> Column:
-    """For each of 64 * ``MARKS`` parts of all shingles, one bit: whether the text has an odd number of them.
+    """For each of 64 * ``MARKS`` parts of all labelled shingles, one bit: whether the text has an odd number of them.
 
     Where the bits of two texts differ, one has a shingle that the other lacks.
     """
 
     @F.arrow_udf("array<bigint>")
     def column(texts: pa.Array) -> pa.Array:
-        odd = [np.bincount(t.values.to_numpy() & (64 * MARKS - 1), minlength=64 * MARKS) & 1 for t in texts]
+        odd = [np.bincount(_labels(t) & (64 * MARKS - 1), minlength=64 * MARKS) & 1 for t in texts]
         return pa.array([np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in odd], pa.list_(pa.int64()))
 
     return column(shingles)
@@ -161,9 +213,9 @@ def _room_and_marks(texts: DataFrame) -> DataFrame:
 
 
 def _own_shingles(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """How many shingles of each node in a group (sketch, node, size) of more than ``SMALL_GROUP`` no other such node has."""
+    """How many labelled shingles of each node in a group (sketch, node, size) of more than ``SMALL_GROUP`` no other such node has."""
     nodes = groups.filter(F.col("size") > SMALL_GROUP).select("node").distinct()
-    each = texts.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    each = texts.join(nodes, "node", "left_semi").select("node", F.explode(_labelled_column("shingles")).alias("shingle"))
     once = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1")
     return once.groupBy("node").agg(F.count("*").alias("own"))
 

@@ -63,6 +63,29 @@ def test_near_duplicates_by_edits(spark, docs):
     assert neardups.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_alignment_equals_plain_comparison(monkeypatch):
+    monkeypatch.setattr(neardups, "BLOCK", 16)
+    rng = np.random.default_rng(6)
+    for n, m, kinds in ((70, 90, 3), (64, 64, 9), (100, 40, 30), (1, 5, 1), (50, 50, 1)):
+        a, b = rng.integers(0, kinds, n), rng.integers(0, kinds, m)
+        best = np.zeros((n + 1, m + 1), int)
+        for i in range(n):
+            for j in range(m):
+                best[i + 1, j + 1] = best[i, j] + 1 if a[i] == b[j] else max(best[i, j + 1], best[i + 1, j])
+        assert neardups.common_length(a, b, 100) == best[n, m]
+    long = rng.integers(0, 4, 400)
+    assert neardups.common_length(long, long[7:], 10) == 393
+
+
+def test_repeated_passage_without_its_start_is_near(spark):
+    whole = (prose(5, 40).split() * 20)[:800]
+    rows = [(1, " ".join(whole)), (2, " ".join(whole[10:])), (3, " ".join(whole[20:])), (4, " ".join(whole[:400]))]
+    first = neardups.shingles(rows[0][1])
+    assert [round(neardups.similarity(first, neardups.shingles(t)), 2) for _, t in rows[1:3]] == [0.99, 0.97]
+    got = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r["class"] for r in got} == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_crowded_group_finds_its_centre(spark):
     base = prose(8, 300).split()
     rows = [(0, " ".join(base))]
