@@ -312,11 +312,13 @@ def components(pairs: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The class of every document, named by its least id, with the number of other texts its text is linked to.
+    """The class of every document, named by its least id.
 
-    Returns the id, ``class`` and ``n_links``. Equal texts share a class, texts
-    without words only with equal ones; null counts as empty. Ids should be
-    unique. A row without an id has no class.
+    Returns the id, ``class`` and ``n_links_found``, the number of other texts that
+    the document's text was compared with and found near. Where many texts are
+    alike not all pairs are compared, so it may be near to more of its class.
+    Equal texts share a class, texts without words only with equal ones; null
+    counts as empty. Ids should be unique. A row without an id has no class.
     """
     content = F.coalesce(F.col(text), F.lit(""))
     rows = docs.filter(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), content.alias("text"))
@@ -329,13 +331,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     groups = saved(groups.join(several, "sketch", "left_semi"))
     candidates = rows.join(groups.select("node").distinct(), F.col("id") == F.col("node"), "left_semi").dropDuplicates(["id"])
     found = saved(links(groups, saved(candidates.select(F.col("id").alias("node"), _shingle_column("text").alias("shingles")))))
-    degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    degrees = found.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links_found"))
     classes = components(found)
-    out = nodes.join(classes, "node", "left").join(degrees, "node", "left").select("id", F.coalesce("class", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    missing = docs.filter(F.col(id_column).isNull()).select(F.col(id_column).alias("id"), F.col(id_column).alias("class"), F.lit(0).cast("bigint").alias("n_links"))
+    out = nodes.join(classes, "node", "left").join(degrees, "node", "left").select("id", F.coalesce("class", "node").alias("class"), F.coalesce("n_links_found", F.lit(0)).alias("n_links_found"))
+    missing = docs.filter(F.col(id_column).isNull()).select(F.col(id_column).alias("id"), F.col(id_column).alias("class"), F.lit(0).cast("bigint").alias("n_links_found"))
     return out.unionByName(missing).withColumnRenamed("id", id_column)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's near-duplicate class and its number of links to other texts."""
+    """Every document's near-duplicate class and the number of links found from its text to others."""
     return near_duplicates(read(spark, root, "documents"))

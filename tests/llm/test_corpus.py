@@ -55,7 +55,7 @@ def test_near_duplicates_by_edits(spark, docs):
     base = prose(5, 400).split()
     edit = lambda *at: " ".join("changed" if i in at else w for i, w in enumerate(base))
     rows = [(1, edit()), (2, edit(50, 200)), (3, edit(10, 390)), (4, " ".join(base[200:] + base[:200])), (5, edit(*range(0, 400, 8))), (6, edit()), (7, "")]
-    got = {r.doc_id: (r["class"], r.n_links) for r in neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    got = {r.doc_id: (r["class"], r.n_links_found) for r in neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i][0] for i in range(1, 8)] == [1, 1, 1, 4, 5, 1, 7]
     assert got[2][1] >= 1 and got[7][1] == 0
     odd = neardups.near_duplicates(docs).collect()
@@ -92,6 +92,7 @@ def test_crowded_group_finds_its_centre(spark):
     for i in range(1, 40):  # each is near the first text only
         rows.append((i, " ".join(f"new{i}w{k}" if k % 60 == i else w for k, w in enumerate(base))))
     got = neardups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.n_links_found >= 1 for r in got if r["class"] != r.doc_id)
     sets = {i: neardups.shingles(t) for i, t in rows}
     near = {i for i in sets if neardups.similarity(sets[0], sets[i]) >= neardups.SIMILARITY}
     assert len(near) > 10 and near <= {r.doc_id for r in got if r["class"] == 0}
