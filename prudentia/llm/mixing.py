@@ -1,73 +1,63 @@
 """Interleaving sources by target weights with a Pfair schedule.
 
 The documents of a source are cut into blocks of equal size, and time into
-slots of one block. Block j of a source with weight w may not run before slot
-(j - 1) / w and must have run by slot j / w. Serving the block with the
-earliest deadline among those released meets every deadline, so at any time
-each source is less than one block away from its share. With weights as parts
-of a whole the schedule repeats, and only one period of it is worked out.
-
-All steps are DataFrame functions. No source is read by one task alone.
+slots of one block. An ideal mix would serve all sources at once, each at the
+rate of its weight, and share the rate of those that have run out among the
+others. A block may not run before the ideal mix begins it and is due when the
+ideal mix ends it. Serving the block with the earliest deadline among those
+released keeps each source less than one block away from its share at any time.
+
+Only the schedule of blocks is worked out in one place, from the sources' sizes
+and exact weights. All steps on rows are DataFrame functions, and no source is
+read by one task alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from heapq import heapify, heappop, heappush
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prudentia.llm.tables import read, saved, with_running_sums
 
-#: Slots of a period, about: weights are rounded to parts of it, each source getting one at least.
-PERIOD = 500
 #: UTF-8 bytes of a block.
 BLOCK_BYTES = 64 * 1024
 
 
-def _earliest_deadlines(parts: Column, period: Column) -> Column:
-    """For each slot of a period the index of the source that runs in it.
-
-    ``parts`` has each source's number of blocks in a period. The state holds
-    how many blocks each source has run, and the slots filled so far.
-    """
+def schedule(weights: list[float], blocks: list[int]) -> list[list[int]]:
+    """For each source the slots in which its ``blocks`` run, by relative ``weights``.
 
-    def serve(state: Column, slot: Column) -> Column:
-        def job(done: Column, i: Column) -> Column:
-            share = F.element_at(state["parts"], i + 1)
-            released = F.floor(done * state["period"] / share) <= slot
-            return F.when(released & (done < share), F.struct(F.ceil((done + 1) * state["period"] / share).alias("deadline"), i.alias("source")))
-
-        first = F.array_min(F.transform(state["done"], job))["source"]
-        # The inner fold over one element names the choice, so that it is made once.
-        return F.aggregate(
-            F.array(first),
-            state,
-            lambda s, source: F.struct(
-                s["parts"].alias("parts"),
-                s["period"].alias("period"),
-                F.transform(s["done"], lambda n, i: n + F.when(i == source, 1).otherwise(0)).alias("done"),
-                F.concat(s["slots"], F.array(source)).alias("slots"),
-            ),
-        )
-
-    none = F.array().cast("array<int>")
-    start = F.struct(parts.alias("parts"), period.alias("period"), F.transform(parts, lambda _: F.lit(0)).alias("done"), none.alias("slots"))
-    return F.aggregate(F.sequence(F.lit(0), period - 1), start, serve)["slots"]
-
-
-def schedule(weights: DataFrame) -> DataFrame:
-    """One period of the schedule for ``weights`` (source, weight): source, parts, period, turn and slot.
-
-    Weights are relative; a null or negative one counts as zero, and a source
-    of weight zero still gets one slot in a period.
+    Sources without a positive weight share the slots after all others, equally.
     """
-    positive = F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0))
-    share = positive / F.greatest(F.sum(positive).over(Window.partitionBy()), F.lit(1e-300))
-    parts = weights.select("source", F.greatest(F.round(share * PERIOD), F.lit(1)).cast("int").alias("parts"))
-    line = parts.agg(F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("sources"), F.sum("parts").cast("int").alias("period"))
-    slots = line.filter(F.size("sources") > 0).withColumn("slots", _earliest_deadlines(F.transform("sources", lambda s: s["parts"]), F.col("period")))
-    turns = slots.select("sources", "period", F.posexplode("slots").alias("slot", "i")).select(F.element_at("sources", F.col("i") + 1).alias("of"), "period", "slot")
-    turn = F.row_number().over(Window.partitionBy("of").orderBy("slot")) - 1
-    return turns.select("of.source", "of.parts", "period", turn.alias("turn"), "slot")
+    slots: list[list[int]] = [[] for _ in blocks]
+    first = [i for i, w in enumerate(weights) if w > 0 and blocks[i]]
+    last = [i for i, w in enumerate(weights) if not w > 0 and blocks[i]]
+    start = 0
+    for group, rate in ((first, weights), (last, [1.0] * len(weights))):
+        # The ideal mix has served j blocks of source i when its clock shows j / rate[i].
+        ends = sorted((blocks[i] / rate[i], i) for i in group)
+        speed, clock, served, gone = sum(rate[i] for i in group), 0.0, 0.0, 0
+        waiting = [(0.0, i) for i in group]
+        heapify(waiting)
+        due: list[tuple[float, int]] = []
+        stop = start + sum(blocks[i] for i in group)
+        for at in range(start, stop):
+            while gone < len(ends) and served + (ends[gone][0] - clock) * speed <= at - start:
+                served += (ends[gone][0] - clock) * speed
+                clock = ends[gone][0]
+                gone += 1
+                speed = sum(rate[i] for _, i in ends[gone:])
+            now = clock + (at - start - served) / speed if speed else float("inf")
+            while waiting and (waiting[0][0] <= now * (1 + 1e-12) or not due):
+                _, i = heappop(waiting)
+                heappush(due, ((len(slots[i]) + 1) / rate[i], i))
+            _, i = heappop(due)
+            slots[i].append(at)
+            if len(slots[i]) < blocks[i]:
+                heappush(waiting, (len(slots[i]) / rate[i], i))
+        start = stop
+    return slots
 
 
 def mixed(docs: DataFrame, weights: DataFrame, size: str, source: str = "source", key: str = "doc_id", block_size: int = BLOCK_BYTES) -> DataFrame:
@@ -76,19 +66,19 @@ def mixed(docs: DataFrame, weights: DataFrame, size: str, source: str = "source"
     Read in order of slot and place, each source is less than one block away
     from its share until it runs out; then the others go on in proportion.
     Every row stays. A null source is a source, with or without a weight;
-    sources without a weight run in one slot in a period.
+    sources without a positive weight come after all others.
     """
-    present = docs.select(F.col(source).alias("source")).distinct()
+    sizes = docs.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("size"))
     known = weights.groupBy(F.col("source").alias("_known")).agg(F.max("weight").alias("weight"))
-    plan = saved(schedule(present.join(known, F.col("source").eqNullSafe(F.col("_known")), "left").select("source", "weight")))
+    sources = sizes.join(known, F.col("source").eqNullSafe(F.col("_known")), "left").select("source", "size", "weight")
+    sources = sources.orderBy("source").collect()  # one row per source
+    # The last block may be empty: it takes rows without bytes at the end.
+    slots = schedule([r["weight"] or 0.0 for r in sources], [(r["size"] or 0) // block_size + 1 for r in sources])
+    plan = docs.sparkSession.createDataFrame([(r["source"], s) for r, s in zip(sources, slots, strict=True)], f"_source {docs.schema[source].dataType.simpleString()}, _slots array<bigint>")
     rows = with_running_sums(docs, source, key, {"_before": size})
-    block = F.floor(F.col("_before") / block_size)
-    turns = plan.select(F.col("source").alias("_source"), F.col("turn").alias("_turn"), "parts", "period", F.col("slot").alias("_slot"))
-    shares = plan.select(F.col("source").alias("_of"), F.col("parts").alias("_parts")).distinct()
-    # The plan has PERIOD rows and one more for each source at most.
-    rows = rows.join(F.broadcast(shares), F.col(source).eqNullSafe(F.col("_of"))).withColumn("_block", block)
-    rows = rows.join(F.broadcast(turns), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_block") % F.col("_parts") == F.col("_turn")))
-    slot = F.floor(F.col("_block") / F.col("parts")) * F.col("period") + F.col("_slot")
+    # A number for each block is all that the plan holds.
+    rows = rows.join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
+    slot = F.get("_slots", F.floor(F.col("_before") / block_size).cast("int"))
     return rows.select(*docs.columns, slot.alias("slot"), (F.col("_before") % block_size).alias("place"))
 
 

@@ -117,14 +117,32 @@ def test_shared_passage_joins_only_near_texts(spark):
     assert got == {i: i % 100 for i, _ in rows}
 
 
-def test_schedule_stays_within_one_block(spark):
-    weights = spark.createDataFrame([("a", 0.5), ("b", 0.3), ("c", 0.2), (None, 0.001), ("d", None)], "source string, weight double")
-    rows = mixing.schedule(weights).orderBy("slot").collect()
-    parts, done = {r.source: r.parts for r in rows}, Counter()
-    assert [r.slot for r in rows] == list(range(rows[0].period))
-    for r in rows:
-        done[r.source] += 1
-        assert all(abs(done[s] - (r.slot + 1) * n / r.period) < 1 for s, n in parts.items())
+@pytest.mark.parametrize(
+    ("weights", "blocks"),
+    [
+        ([0.5, 0.3, 0.2, 0.001, 0.0], [2500, 1500, 1000, 5, 3]),
+        ([0.123457, 0.376543, 0.5], [12346, 37655, 50000]),  # no part of 500 comes near to these
+        ([1 / 3] + [2 / 9000] * 3000, [2000] + [2] * 3000),  # many small sources beside a large one
+        ([3.0, 1.0, 1.0], [30, 200, 90]),
+    ],
+)
+def test_schedule_stays_within_one_block(weights, blocks):
+    slots = mixing.schedule(weights, blocks)
+    assert [len(s) for s in slots] == blocks
+    order = {t: i for i, s in enumerate(slots) for t in s}
+    assert sorted(order) == list(range(sum(blocks)))
+    ideal, done = np.zeros(len(blocks)), np.zeros(len(blocks))
+    for t in range(sum(b for b, w in zip(blocks, weights, strict=True) if w)):
+        left = 1.0
+        while left > 1e-9:  # what the sources get until the next one runs out
+            rate = np.where(ideal < np.array(blocks) - 1e-6, weights, 0)
+            if not rate.any():
+                break
+            rate = rate / rate.sum()
+            step = min(left, ((np.array(blocks) - ideal)[rate > 0] / rate[rate > 0]).min())
+            ideal, left = ideal + rate * step, left - step
+        done[order[t]] += 1
+        assert abs(done - ideal).max() < 1 + 1e-6
 
 
 def test_mixing_keeps_every_row(spark, docs):
