@@ -5,8 +5,9 @@ digits of their script, letters stay letters of their case, separators stay.
 The replacement is a keyed permutation of all values of that form without
 fixed points, so no two values share a surrogate, a value has the same
 surrogate in every document, and none stands for itself. That needs no table of
-entities and no shuffle. Names become invented names of the same script and
-gender; a document in which two of them would meet gets a longer one.
+entities and no shuffle. Each word of a name becomes an invented one of the same
+script by a keyed one-to-one coding into syllables, alike in every document. Where
+a title shows that it is a given name, an ending for the gender follows.
 """
 
 from __future__ import annotations
@@ -41,12 +42,20 @@ TITLES = {
 }
 TITLED = re.compile(r"\b(" + "|".join(sorted((t for group in TITLES.values() for t in group), key=len, reverse=True)) + r")\b\.? ([^\W\d_][^\W\d_'’-]+(?: [^\W\d_][^\W\d_'’-]+)?)")
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-#: Consonants, vowels and the endings of given names by gender.
+#: Letters of names by script; others are spelled out by their code points.
+LETTERS = {
+    "latin": "abcdefghijklmnopqrstuvwxyzáéíóúñüöäçèêß'’-",
+    "cyrillic": "абвгдеёжзийклмнопрстуфхцчшщъыьэюя'’-",
+    "greek": "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώ'’-",
+}
+#: Consonants, vowels and the endings of given names by gender. Endings begin with a consonant that no syllable has.
 SYLLABLES = {
-    "latin": ("bdfgklmnprstv", "aeiou", {"f": "a", "m": "o", "": "e"}),
-    "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"f": "а", "m": "он", "": "е"}),
-    "greek": ("βγδζκλμνπρστ", "αεηιο", {"f": "α", "m": "ος", "": "ε"}),
+    "latin": ("bdfgklmnprstv", "aeiou", {"f": "za", "m": "zo", "": "ze"}),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"f": "ша", "m": "шон", "": "ше"}),
+    "greek": ("βγδζκλμνπρστ", "αεηιο", {"f": "θα", "m": "θος", "": "θε"}),
 }
+#: Syllables of an invented name at least.
+LEAST_SYLLABLES = 3
 ROUNDS = 6
 
 
@@ -140,18 +149,38 @@ def _email(text: str, key: bytes) -> str:
     return "".join(o.upper() if c.isupper() and len(o.upper()) == 1 else o for c, o in zip(body, other, strict=True)) + dot + top if len(body) == len(other) else other + dot + top
 
 
-def _name(word: str, gender: str | None, key: bytes, extra: int = 0) -> str:
-    """An invented name in the script of ``word``; ``gender`` is None for a family name."""
-    first = word[0].lower()
-    script = "cyrillic" if "а" <= first <= "я" else "greek" if "α" <= first <= "ω" else "latin"
+def _number(word: str, letters: str) -> int:
+    """A number of its own for every word; what is not among ``letters`` takes a mark and five digits."""
+    base, value = len(letters) + 1, 0
+    for c in word:
+        at = letters.find(c)
+        digits = [at] if at >= 0 else [base - 1, *(ord(c) // base**i % base for i in range(5))]
+        for digit in digits:
+            value = value * base + digit + 1  # no digit counts as nothing, so longer words have other numbers
+    return value
+
+
+@lru_cache(maxsize=50_000)
+def _name(word: str, gender: str | None, key: bytes) -> str:
+    """An invented name in the script of ``word``; ``gender`` is None where no given name is known.
+
+    Different words never share one, with or without an ending.
+    """
+    word = word.casefold()
+    script = "cyrillic" if "а" <= word[0] <= "я" or word[0] == "ё" else "greek" if "ά" <= word[0] <= "ώ" else "latin"
     consonants, vowels, ends = SYLLABLES[script]
-    draw = int.from_bytes(blake2b(word.casefold().encode(), key=key, person=b"given" if gender is not None else b"family", digest_size=16).digest(), "big")
-    out = ""
-    for _ in range((3 if gender is not None else 4) + extra):
-        draw, c = divmod(draw, len(consonants))
-        draw, v = divmod(draw, len(vowels))
-        out += consonants[c] + vowels[v]
-    return (out[:-1] + ends[gender] if gender is not None else out + consonants[draw % len(consonants)]).capitalize()
+    kinds, n = len(consonants) * len(vowels), LEAST_SYLLABLES
+    value = _number(word, LETTERS[script])
+    while value >= kinds**n:  # names of n syllables are taken by smaller numbers
+        value -= kinds**n
+        n += 1
+    value, out = permuted(value, kinds**n, key, b"name%d" % n + script.encode()), ""
+    for _ in range(n):
+        value, syllable = divmod(value, kinds)
+        out += consonants[syllable // len(vowels)] + vowels[syllable % len(vowels)]
+    out += ends[gender] if gender is not None else ""
+    # No other name ends in the consonant of the endings.
+    return (out + ends[""][0] if out == word else out).capitalize()
 
 
 @lru_cache(maxsize=50_000)
@@ -168,18 +197,15 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 
 def _names(text: str, key: bytes) -> dict[str, str]:
-    """Replacements of the name words that follow a title; no two words share one."""
-    out: dict[str, str] = {}
+    """Replacements of the name words that follow a title; only spellings of one word share one."""
+    genders: dict[str, str | None] = {}
     for title, name in TITLED.findall(text):
         words = [w for w in name.split(" ") if w[0].isupper()]
         for word in words:
-            if word not in out:
-                gender = GENDER[title] if len(words) > 1 and word == words[0] else None
-                extra = 0
-                while (other := _name(word, gender, key, extra)) in out.values() or other in text:
-                    extra += 1
-                out[word] = other
-    return out
+            gender = GENDER[title] if len(words) > 1 and word == words[0] else None
+            # A gender that one mention shows holds for all in the text.
+            genders[word] = genders.get(word) or (gender if gender is not None else genders.get(word))
+    return {word: _name(word, gender, key) for word, gender in genders.items()}
 
 
 def replaced(text: str, key: bytes) -> tuple[str, int]:

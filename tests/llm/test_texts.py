@@ -68,6 +68,21 @@ def test_names_keep_gender_script_and_reference():
     assert not re.search("Smith|Anna|John|Петрова", new)
 
 
+def test_names_are_distinct_and_alike_in_all_documents():
+    # Made-up names in three scripts, many more than draws by chance could keep apart.
+    rng = random.Random(3)
+    words = {"".join(rng.choices(letters, k=rng.randint(2, 9))).capitalize() for letters in ("abcdeinorst", "éøłaeiz'", "абвгдеиноя", "αβγδειν") for _ in range(5000)}
+    words = {w for w in words if w[0].isalpha()}
+    new = {surrogates._name(w, gender, KEY) for w in words for gender in (None, "f", "m", "")}
+    assert len(new) == 4 * len({w.casefold() for w in words})
+    assert not any(surrogates._name(w, None, KEY) == w for w in words)
+    alone, _ = surrogates.replaced("Mr. Smith", KEY)
+    others, _ = surrogates.replaced("Mrs. Anna Smith and Dr. John Smith saw " + alone.removeprefix("Mr. "), KEY)
+    assert others.count(alone.removeprefix("Mr. ")) == 3
+    given, _ = surrogates.replaced("Mrs. Anna", KEY)
+    assert given.removeprefix("Mrs. ") in others
+
+
 def test_clean_and_odd_texts_stay(docs):
     rows = docs.select("text", surrogates.with_surrogates("text", "k").alias("new")).collect()
     assert all(r.new.text == r.text and r.new.n_replaced == 0 for r in rows)
