@@ -225,6 +225,15 @@ def _partners(nodes: DataFrame, *more: Column) -> DataFrame:
     return nodes.select("sketch", F.col("node").alias("pivot"), F.col("spare").alias("with"), F.col("room").alias("more"), F.col("marks").alias("others"), *more)
 
 
+def _most_connected(nodes: DataFrame, n: int) -> DataFrame:
+    """The ``n`` nodes of most weight in each sketch's group.
+
+    With a fixed limit, tasks drop all but their own first ``n`` of a group before the groups are gathered.
+    """
+    rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "node"))
+    return nodes.withColumn("rank", rank).filter(F.col("rank") <= n)
+
+
 def _may_be_near() -> Column:
     """Whether the shingles of their own and the marks of a node and its partner allow a similarity of 0.8."""
     differ = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("others")[i])) for i in range(MARKS))
@@ -279,9 +288,7 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     groups = saved(groups.join(weights, "node").join(spare, "node").select("sketch", "node", "size", "weight", "room", "marks", allowed))
     crowds, pivots, found = groups.filter(F.col("size") > SMALL_GROUP), PIVOTS, None
     while not groups.isEmpty():
-        rank = F.row_number().over(Window.partitionBy("sketch").orderBy(F.desc("weight"), "node"))
-        chosen = groups.filter("spare >= 0").withColumn("rank", rank).filter(F.col("rank") <= F.greatest(F.lit(pivots), F.when(F.col("size") <= SMALL_GROUP, SMALL_GROUP)))
-        chosen = _partners(chosen)
+        chosen = _partners(_most_connected(groups.filter("spare >= 0"), max(pivots, SMALL_GROUP)))
         met = groups.join(chosen, "sketch").filter(_may_be_near()).select("sketch", "node", "pivot")
         new = _aligned(met, texts)
         found = new if found is None else found.unionByName(new)

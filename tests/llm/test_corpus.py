@@ -86,6 +86,14 @@ def test_repeated_passage_without_its_start_is_near(spark):
     assert {r.doc_id: r["class"] for r in got} == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
+def test_central_texts_are_ranked_before_groups_are_gathered(spark):
+    nodes = spark.range(1000).select((F.col("id") % 2).alias("sketch"), F.col("id").alias("node"), (F.col("id") % 100).alias("weight"))
+    first = neardups._most_connected(nodes, 8)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2 and plan.rindex("WindowGroupLimit") > plan.index("Exchange")
+    assert {(r.sketch, r.node) for r in first.collect()} == {(s, 100 * k + 98 + s) for s in (0, 1) for k in range(8)}
+
+
 def test_crowded_group_finds_its_centre(spark):
     base = prose(8, 300).split()
     rows = [(0, " ".join(base))]
