@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prudentia.sources.store import shared_dir
+from prudentia.sources.store import new_output_dir, shared_dir
 
 #: Rows of one group that a task sums up in order.
 STRETCH_ROWS = 50_000
@@ -24,6 +24,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written as Parquet below the shared folder and read again, and its path; for tables that are read in part or more than once."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def with_running_sums(df: DataFrame, group: str, key: str, sizes: dict[str, str]) -> DataFrame:
     """Lay the rows of each group in a line and add how much comes before each.
 
