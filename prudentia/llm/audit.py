@@ -58,37 +58,25 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fails = pc.add(pc.if_else(shouts, _bit("C"), 0), pc.if_else(symbols, _bit("D"), 0)).cast(pa.int32())
             digest = pa.array([sha256(t).digest() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
             docs = pa.StructArray.from_arrays([rows["id"], rows["part"], digest, fails], ["id", "part", "digest", "fails"])
-            columns = {"docs": docs, "starts": pa.array(starts, pa.int32()), "columns": pa.array(cells % width, pa.int32()), "counts": pa.array(counts, pa.int32()), "words": found.dictionary}
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in columns.values()]
-            yield pa.RecordBatch.from_arrays([pa.array([next(ids)], pa.int64()), *lists], ["shard", *columns])
+            matrix = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (starts, cells % width, counts)]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (docs, found.dictionary)]
+            yield pa.RecordBatch.from_arrays([pa.array([next(ids)], pa.int64()), *matrix, *lists], ["shard", "starts", "columns", "counts", "docs", "words"])
 
 
-def _in_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def document_term_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Shard by shard the documents, the starts of their rows, the numbers of their words and the counts."""
     for batch in batches:
-        for i in range(len(batch)):
-            codes = batch["codes"][i].values
-            columns = codes.take(batch["columns"][i].values) if codes is not None else pa.array([], pa.int64())
-            lists = pa.ListArray.from_arrays(pa.array([0, len(columns)], pa.int32()), columns)
-            one = batch.slice(i, 1)
-            yield pa.RecordBatch.from_arrays([one["docs"], one["starts"], lists, one["counts"]], ["docs", "starts", "columns", "counts"])
-
-
-def document_term_matrix(shards: DataFrame) -> DataFrame:
-    """The matrix of all documents: per shard its documents, the starts of their rows, word numbers and counts."""
-    entries = shards.select("shard", F.posexplode("words").alias("local", "word"))
-    coded = with_codes(shards.drop("words"), entries, numbered(entries.select("word").distinct()), ["word"])
-    docs = shards.schema["docs"].dataType.simpleString()
-    return coded.mapInArrow(_in_codes, f"docs {docs}, starts array<int>, columns array<bigint>, counts array<int>")
+        for docs, codes, *matrix in zip(*(batch[c] for c in ("docs", "codes", "starts", "columns", "counts")), strict=True):
+            starts, columns, counts = (np.frombuffer(x.as_buffer(), np.int32) for x in matrix)
+            yield docs.values, starts, codes.values.to_numpy()[columns] if len(columns) else np.array([], np.int64), counts
 
 
 def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(len(batch)):
-            docs, starts = batch["docs"][i].values, batch["starts"][i].values.to_numpy()
-            sums = np.append(0, np.cumsum(batch["counts"][i].values.to_numpy(), dtype=np.int64))
-            n_words, n_distinct = np.diff(sums[starts]), np.diff(starts).astype(np.int64)
-            fails = docs.field("fails").to_numpy() | (n_words < LEAST_WORDS) * _bit("A") | (100 * n_distinct < LEAST_DISTINCT_PERCENT * n_words) * _bit("B")
-            yield pa.RecordBatch.from_arrays([docs.field("id"), docs.field("part"), docs.field("digest"), pa.array(fails, pa.int32())], ["id", "part", "digest", "fails"])
+    for docs, starts, words, counts in document_term_matrix(batches):
+        sums = np.append(0, np.cumsum(counts, dtype=np.int64))
+        n_words, n_distinct = np.diff(sums[starts]), np.diff(np.append(0, np.cumsum(words > 0))[starts])
+        fails = docs.field("fails").to_numpy() | (n_words < LEAST_WORDS) * _bit("A") | (100 * n_distinct < LEAST_DISTINCT_PERCENT * n_words) * _bit("B")
+        yield pa.RecordBatch.from_arrays([docs.field("id"), docs.field("part"), docs.field("digest"), pa.array(fails, pa.int32())], ["id", "part", "digest", "fails"])
 
 
 def failures(docs: DataFrame, text: str = "text", part: str = "lang", key: str = "doc_id") -> DataFrame:
@@ -100,8 +88,10 @@ def failures(docs: DataFrame, text: str = "text", part: str = "lang", key: str =
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(part), F.lit("")).alias("part"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     fields = f"id:{kind},part:string,digest:binary,fails:int"
-    shards, path = stored(rows.mapInArrow(_shards, f"shard bigint, docs array<struct<{fields}>>, starts array<int>, columns array<int>, counts array<int>, words array<string>"), "term-shards")
-    judged = saved(document_term_matrix(shards).mapInArrow(_judged, fields.replace(":", " ")))
+    shards, path = stored(rows.mapInArrow(_shards, f"shard bigint, starts binary, columns binary, counts binary, docs array<struct<{fields}>>, words array<string>"), "term-shards")
+    entries = shards.select("shard", F.posexplode("words").alias("local", "word"))
+    coded = with_codes(shards.drop("words"), entries, numbered(entries.select("word").distinct()), ["word"])
+    judged = saved(coded.mapInArrow(_judged, fields.replace(":", " ")))
     removed(docs.sparkSession, path)
     # Joined by the id of each text's first document, so that no task gathers all copies of a text.
     first = judged.groupBy("digest").agg(F.min("id").alias("id")).withColumn("first", F.lit(True))

@@ -51,9 +51,9 @@ def _token_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 words = pc.ascii_split_whitespace(pa.array([plain.decode()], pa.large_string())).flatten()
                 found = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
                 counts = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
-                columns = [found.indices, found.dictionary.cast(pa.string()), pa.array(counts, pa.int64())]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns]
-                yield pa.RecordBatch.from_arrays([pa.array([next(ids)], pa.int64()), pa.array([lang.as_py()], pa.string()), *lists], ["shard", "lang", "tokens", "words", "counts"])
+                tokens = found.indices.to_numpy().astype(np.int32).tobytes()
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in (found.dictionary.cast(pa.string()), pa.array(counts, pa.int64()))]
+                yield pa.RecordBatch.from_arrays([pa.array([next(ids)], pa.int64()), pa.array([lang.as_py()], pa.string()), pa.array([tokens], pa.binary()), *lists], ["shard", "lang", "tokens", "words", "counts"])
 
 
 def _starts(high: np.ndarray, low: np.ndarray, depth: int) -> np.ndarray:
@@ -89,8 +89,8 @@ def _sorted_suffixes(tokens: np.ndarray, codes: np.ndarray, cuts: tuple[np.ndarr
 def _each_shard(batches: Iterator[pa.RecordBatch], cuts: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for tokens, codes in zip(batch["tokens"], batch["codes"], strict=True):
-            if tokens.values is not None and len(tokens.values):
-                yield _sorted_suffixes(tokens.values.to_numpy(), codes.values.to_numpy(), cuts)
+            if codes.values is not None:  # else the shard has no words
+                yield _sorted_suffixes(np.frombuffer(tokens.as_buffer(), np.int32), codes.values.to_numpy(), cuts)
 
 
 def prefix_cuts(shards: DataFrame, group_suffixes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +188,7 @@ def collocations(docs: DataFrame, top: int, text: str = "text", lang: str = "lan
     are empty, a null language is ``und``, and repeated rows count each time.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    shards, path = stored(rows.mapInArrow(_token_shards, "shard bigint, lang string, tokens array<int>, words array<string>, counts array<bigint>"), "phrase-shards")
+    shards, path = stored(rows.mapInArrow(_token_shards, "shard bigint, lang string, tokens binary, words array<string>, counts array<bigint>"), "phrase-shards")
     entries = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("local", "word")).select("shard", "lang", "local", F.col("word.words").alias("word"), F.col("word.counts").alias("n"))
     totals = saved(entries.filter(F.col("word") != END).groupBy("lang", "word").agg(F.sum("n").alias("n")))
     dictionary = numbered(totals.filter(F.col("n") >= least).select("lang", "word"))

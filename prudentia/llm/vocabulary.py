@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from prudentia.llm.tables import saved
 
 #: UTF-8 bytes of text in a shard; a longer text is a shard of its own.
-SHARD_BYTES = 16 * 1024 * 1024
+SHARD_BYTES = 8 * 1024 * 1024
 
 
 def shard_ids() -> Iterator[int]:
