@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prudentia.llm.tables import read, removed, saved, stored
-from prudentia.llm.vocabulary import numbered, shard_ids, slices, with_codes
+from prudentia.llm.vocabulary import in_order, packed, shard_ids, slices, unpacked, with_codes
 
 #: A document fails A with fewer words than this.
 LEAST_WORDS = 100
@@ -58,7 +58,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             fails = pc.add(pc.if_else(shouts, _bit("C"), 0), pc.if_else(symbols, _bit("D"), 0)).cast(pa.int32())
             digest = pa.array([sha256(t).digest() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
             docs = pa.StructArray.from_arrays([rows["id"], rows["part"], digest, fails], ["id", "part", "digest", "fails"])
-            matrix = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (starts, cells % width, counts)]
+            matrix = [pa.array([packed(x.astype(np.int32))], pa.binary()) for x in (starts, cells % width, counts)]
             lists = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (docs, found.dictionary)]
             yield pa.RecordBatch.from_arrays([pa.array([next(ids)], pa.int64()), *matrix, *lists], ["shard", "starts", "columns", "counts", "docs", "words"])
 
@@ -67,7 +67,7 @@ def document_term_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa
     """Shard by shard the documents, the starts of their rows, the numbers of their words and the counts."""
     for batch in batches:
         for docs, codes, *matrix in zip(*(batch[c] for c in ("docs", "codes", "starts", "columns", "counts")), strict=True):
-            starts, columns, counts = (np.frombuffer(x.as_buffer(), np.int32) for x in matrix)
+            starts, columns, counts = (unpacked(x.as_py(), np.int32) for x in matrix)
             yield docs.values, starts, codes.values.to_numpy()[columns] if len(columns) else np.array([], np.int64), counts
 
 
@@ -89,8 +89,8 @@ def failures(docs: DataFrame, text: str = "text", part: str = "lang", key: str =
     kind = rows.schema["id"].dataType.simpleString()
     fields = f"id:{kind},part:string,digest:binary,fails:int"
     shards, path = stored(rows.mapInArrow(_shards, f"shard bigint, starts binary, columns binary, counts binary, docs array<struct<{fields}>>, words array<string>"), "term-shards")
-    entries = shards.select("shard", F.posexplode("words").alias("local", "word"))
-    coded = with_codes(shards.drop("words"), entries, numbered(entries.select("word").distinct()), ["word"])
+    words = shards.select("shard", F.posexplode("words").alias("local", "word")).select("shard", "local", in_order("word").alias("code"))
+    coded = with_codes(shards.drop("words"), words)
     judged = saved(coded.mapInArrow(_judged, fields.replace(":", " ")))
     removed(docs.sparkSession, path)
     # Joined by the id of each text's first document, so that no task gathers all copies of a text.

@@ -192,7 +192,9 @@ def collocations(docs: DataFrame, top: int, text: str = "text", lang: str = "lan
     entries = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("local", "word")).select("shard", "lang", "local", F.col("word.words").alias("word"), F.col("word.counts").alias("n"))
     totals = saved(entries.filter(F.col("word") != END).groupBy("lang", "word").agg(F.sum("n").alias("n")))
     dictionary = numbered(totals.filter(F.col("n") >= least).select("lang", "word"))
-    coded, coded_path = stored(with_codes(shards.select("shard", "lang", "tokens"), entries.drop("n"), dictionary, ["lang", "word"]).select("tokens", "codes"), "coded-shards")
+    # Words that are too rare have the number 0.
+    words = entries.join(dictionary, ["lang", "word"], "left").select("shard", "local", F.coalesce("code", F.lit(0)).alias("code"))
+    coded, coded_path = stored(with_codes(shards.select("shard", "tokens"), words).select("tokens", "codes"), "coded-shards")
     removed(docs.sparkSession, path)
     phrases = saved(phrase_counts(coded, least, group_suffixes))
     removed(docs.sparkSession, coded_path)

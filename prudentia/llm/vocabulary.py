@@ -12,14 +12,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prudentia.llm.tables import saved
 
 #: UTF-8 bytes of text in a shard; a longer text is a shard of its own.
 SHARD_BYTES = 8 * 1024 * 1024
+#: Groups of words that are put in order, by hash.
+BUCKETS = 1 << 20
 
 
 def shard_ids() -> Iterator[int]:
@@ -52,12 +55,27 @@ def numbered(words: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(starts), part == F.col("_part")).select(*words.columns, code.alias("code"))
 
 
-def with_codes(shards: DataFrame, entries: DataFrame, dictionary: DataFrame, keys: list[str]) -> DataFrame:
-    """Add to every shard ``codes``, the dictionary's number for each word of its vocabulary in order, 0 for others.
+def in_order(word: str) -> Column:
+    """A number for each different ``word``, without a table of words: its bucket and its place there."""
+    bucket = F.pmod(F.xxhash64(word), F.lit(BUCKETS))
+    return F.dense_rank().over(Window.partitionBy(bucket).orderBy(word)).cast("bigint") * BUCKETS + bucket
 
-    ``entries`` has ``shard``, ``local`` (the word's place in the shard's
-    vocabulary) and ``keys``, by which the dictionary is searched.
+
+def with_codes(shards: DataFrame, words: DataFrame) -> DataFrame:
+    """Add to every shard ``codes``, the global numbers of its vocabulary in order.
+
+    ``words`` has ``shard``, ``local`` (the word's place in the shard's
+    vocabulary) and ``code``.
     """
-    found = entries.join(dictionary, keys, "left").select("shard", F.struct("local", F.coalesce("code", F.lit(0)).alias("code")).alias("word"))
-    codes = found.groupBy("shard").agg(F.sort_array(F.collect_list("word"))["code"].alias("codes"))
+    codes = words.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("local", "code")))["code"].alias("codes"))
     return shards.join(codes, "shard", "left")
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes; the bytes of equal weight lie together, so that small numbers take little room."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
