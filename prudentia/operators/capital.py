@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from prudentia import rules
 from prudentia.functions import columns as C
+from prudentia.operators.cubes import balance_cube
 from prudentia.sources.settings import Settings
 from prudentia.sources.tables import conform_scenarios, distinct_rows
 
@@ -216,3 +217,43 @@ def rwa_flow_statement(rwa: DataFrame, scenarios: DataFrame) -> DataFrame:
         (F.col("change") - explained).alias("other_change"), "closing",
     )
     return out.select(*[F.col(c) if c in ("scenario_id", "month") else F.col(c).cast("decimal(38,4)").alias(c) for c in out.columns])
+
+
+STANDING_ITEMS = {"CET1": "cet1", "Tier1": "tier1", "Total Capital": "total_capital"}
+
+
+def standing_exposures(rwa: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """What each dated row of an exposure adds to the standing amounts of its scenario.
+
+    An exposure stands with its latest row (the largest id on equal dates) until
+    a later one replaces it. ``now`` is that row, ``was`` the one it replaces.
+    Unknown scenarios are in the group without one. Rows are looked at exposure
+    by exposure, so that a busy date is spread over all tasks.
+    """
+    rows = conform_scenarios(rwa.filter(F.col("date").isNotNull()), scenarios)
+    last = F.max(F.struct("id", "rwa_amount", "approach", "asset_class")).alias("now")
+    daily = rows.groupBy("scenario_id", "exposure_id", "date").agg(last)
+    return daily.withColumn("was", F.lag("now").over(Window.partitionBy("scenario_id", "exposure_id").orderBy("date")))
+
+
+def capital_carried_forward(rwa: DataFrame, balance_sheet: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Daily capital ratios from standing positions, for each scenario and date with a row in either table.
+
+    ``rwa`` sums the exposures that stand on the date. Each capital item has the
+    sum of its postings on its own latest posting date, NULL before the first. A
+    ratio is +∞ unless ``rwa`` is positive. Later rows never change earlier dates.
+    """
+    moved = standing_exposures(rwa, scenarios).groupBy("scenario_id", "date").agg(
+        F.sum(C.zero_if_null(F.col("now.rwa_amount")) - C.zero_if_null(F.col("was.rwa_amount"))).alias("change")
+    )
+    postings = balance_cube(balance_sheet, scenarios, ("date", "item")).filter(F.col("date").isNotNull()).groupBy("scenario_id", "date").agg(
+        *[C.sum_if(F.col("item") == item, F.col("amount")).alias(name) for item, name in STANDING_ITEMS.items()]
+    )
+    items = list(STANDING_ITEMS.values())
+    days = moved.unionByName(postings, allowMissingColumns=True).groupBy("scenario_id", "date").agg(*[F.sum(c).alias(c) for c in ("change", *items)])
+    so_far = Window.partitionBy("scenario_id").orderBy("date")  # one row per date
+    standing = days.select(
+        "scenario_id", "date", C.zero_if_null(F.sum("change").over(so_far)).alias("rwa"), *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in items]
+    )
+    ratios = [F.when(F.col(c).isNotNull(), C.ratio_or_inf(F.col(c), F.col("rwa"))).alias(f"{c}_ratio") for c in items]
+    return standing.select("scenario_id", "date", *[C.dbl(F.col(c)).alias(c) for c in ("rwa", *items)], *ratios)

@@ -132,8 +132,8 @@ def irrbb_cube(irrbb: DataFrame, scenarios: DataFrame, keys: Sequence[str] = ("t
 
 
 def position_cube(irrbb: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """Σ cashflow of rate-sensitive positions per conformed scenario and days to maturity; each id once."""
-    irrbb = distinct_rows(irrbb, "id", ["scenario_id", "date", "maturity_date"], ["cashflow"])
-    grouped = irrbb.groupBy("scenario_id", C.days_to_maturity().alias("days")).agg(F.sum("cashflow").alias("cashflow"))
+    """Σ cashflow and pv01 of rate-sensitive positions per conformed scenario and days to maturity; each id once."""
+    irrbb = distinct_rows(irrbb, "id", ["scenario_id", "date", "maturity_date"], ["cashflow", "pv01"])
+    grouped = irrbb.groupBy("scenario_id", C.days_to_maturity().alias("days")).agg(F.sum("cashflow").alias("cashflow"), F.sum("pv01").alias("pv01"))
     conformed = conform_scenarios(grouped, scenarios)
-    return conformed.groupBy("scenario_id", "days").agg(*_regroup_measures(("cashflow",)))
+    return conformed.groupBy("scenario_id", "days").agg(*_regroup_measures(("cashflow", "pv01")))

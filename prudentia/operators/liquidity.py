@@ -31,7 +31,8 @@ GAP_KEYS = ("date", "direction", "maturity_bucket")
 COUNTERPARTY_KEYS = ("direction", "counterparty")
 
 
-def _lcr_sums(cube: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+def coverage_sums(cube: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
+    """Liquid assets after haircuts, outflows and inflows per scenario (and ``by``), 0 if absent."""
     hqla_value = F.col("amount") * (F.lit(Decimal(1)) - C.haircut("hqlatype", settings.haircuts))
     return cube.groupBy("scenario_id", *by).agg(
         C.zero_if_null(C.sum_if(C.is_hqla(), hqla_value)).alias("hqla"),
@@ -47,7 +48,7 @@ def lcr(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
     net_outflows = outflows − min(inflows, cap × outflows);
     lcr = hqla / net_outflows, or +∞ unless net_outflows > 0.
     """
-    s = _lcr_sums(cube, settings)
+    s = coverage_sums(cube, settings)
     net = F.col("outflows") - C.capped_inflows(F.col("inflows"), F.col("outflows"), settings.lcr_inflow_cap)
     return s.select(
         "scenario_id",
@@ -65,7 +66,7 @@ def lcr_waterfall(cube: DataFrame, settings: Settings = Settings()) -> DataFrame
     HQLA (absolute), −outflows (relative), capped inflows (relative) and net
     outflows (total). The total is not the sum of the steps above it.
     """
-    s = _lcr_sums(cube, settings)
+    s = coverage_sums(cube, settings)
     capped = C.capped_inflows(F.col("inflows"), F.col("outflows"), settings.lcr_inflow_cap)
     def step(n: int, label: str, measure: str, value):
         return F.struct(F.lit(n).alias("step"), F.lit(label).alias("label"), F.lit(measure).alias("measure"), C.dbl(value).alias("value"))
@@ -412,7 +413,7 @@ def counterparty_runoff_stress(cube: DataFrame, rates: DataFrame, settings: Sett
         C.zero_if_null(C.sum_if(C.is_outflow(), extra)).alias("extra"),
         C.zero_if_null(C.sum_if(C.is_outflow() & F.col("runoff_rate").isNull(), F.col("amount"))).alias("unrated_outflows"),
     )
-    joined = join_on_scenario(_lcr_sums(cube, settings), sums)
+    joined = join_on_scenario(coverage_sums(cube, settings), sums)
     joined = joined.withColumn("stressed", (F.col("outflows") + F.col("extra")).cast("decimal(28,4)"))
     net, stressed_net = (F.col(out) - C.capped_inflows(F.col("inflows"), F.col(out), settings.lcr_inflow_cap) for out in ("outflows", "stressed"))
     return joined.select(
@@ -423,3 +424,48 @@ def counterparty_runoff_stress(cube: DataFrame, rates: DataFrame, settings: Sett
         C.ratio_or_inf(F.col("hqla"), net).alias("base_lcr"),
         C.ratio_or_inf(F.col("hqla"), stressed_net).alias("stressed_lcr"),
     )
+
+
+REGULATORY_KEYS = ("date", "direction", "hqlatype", "maturity_bucket")
+
+
+def regulatory_lcr(cube: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Coverage ratio per scenario and date with level caps and a horizon of 30 days.
+
+    Only as much of Level 2A and 2B counts as the caps on their share of all
+    liquid assets allow, Level 2A first. Both caps depend on the total, so they
+    are solved for it: with shares a and b, Level 2 is at most a / (1 − a) of
+    Level 1, and Level 2B at most b / (1 − b) of the others. A missing or negative
+    stock is 0. Overdue flows and those without a maturity are not due within 30 days.
+    """
+    value = F.col("amount") * (F.lit(Decimal(1)) - C.haircut("hqlatype", settings.haircuts))
+    stock = {level: F.greatest(F.lit(0.0), C.dbl(C.zero_if_null(C.sum_if(F.col("hqlatype") == level, value)))) for level in rules.HQLA_LEVELS}
+    due = F.col("maturity_bucket").isin(*rules.LCR_HORIZON)
+    sums = cube.groupBy("scenario_id", "date").agg(
+        stock["Level1"].alias("level1"),
+        stock["Level2A"].alias("stock_2a"),
+        stock["Level2B"].alias("stock_2b"),
+        C.zero_if_null(C.sum_if(C.is_inflow() & due, F.col("amount"))).alias("inflows"),
+        C.zero_if_null(C.sum_if(C.is_outflow() & due, F.col("amount"))).alias("outflows"),
+    )
+    cap2, cap2b = (share / (1 - share) for share in (rules.LEVEL2_CAP, rules.LEVEL2B_CAP))
+    room = cap2 * F.col("level1")
+    sums = sums.withColumn("level2a", F.least(F.col("stock_2a"), room))
+    sums = sums.withColumn("level2b", F.least(F.col("stock_2b"), room - F.col("level2a"), cap2b * (F.col("level1") + F.col("level2a"))))
+    hqla = F.col("level1") + F.col("level2a") + F.col("level2b")
+    net = F.col("outflows") - C.capped_inflows(F.col("inflows"), F.col("outflows"), settings.lcr_inflow_cap)
+    flows = [C.dbl(value).alias(name) for name, value in (("inflows", F.col("inflows")), ("outflows", F.col("outflows")), ("net_outflows", net))]
+    return sums.select("scenario_id", "date", "level1", "level2a", "level2b", hqla.alias("hqla"), *flows, C.ratio_or_inf(hqla, net).alias("lcr"))
+
+
+def rolling_outflow_peak(cube: DataFrame, days: int = 30) -> DataFrame:
+    """Net outflow over the last ``days`` calendar days per scenario and date with flows, and its peak so far.
+
+    Flows are summed per date first, so the windows run over dates only.
+    ``peak_date`` is the earliest date with the peak.
+    """
+    net = daily_flows(cube).select("scenario_id", "date", (F.col("outflows") - F.col("inflows")).cast("decimal(38,2)").alias("net"))
+    by_date = Window.partitionBy("scenario_id").orderBy(F.unix_date("date"))
+    rolled = net.withColumn("net_outflow_30d", F.sum("net").over(by_date.rangeBetween(1 - days, 0)).cast("decimal(38,2)"))
+    peak = F.max(F.struct("net_outflow_30d", -F.unix_date("date"), "date")).over(by_date)
+    return rolled.withColumn("peak", peak).select("scenario_id", "date", "net_outflow_30d", F.col("peak.net_outflow_30d").alias("peak_outflow_30d"), F.col("peak.date").alias("peak_date"))

@@ -96,11 +96,11 @@ def _tenor_vector(cube: DataFrame, label_col: str, value_col: str, out: str, ten
     return cube.groupBy("scenario_id").agg(F.array(*sums).alias(out))
 
 
-def _curves(curves: Mapping[str, Sequence[int]]) -> Column:
-    """Literal array of (curve_name, bps per tenor) structs, exploded by callers."""
+def _curves(curves: Mapping[str, Sequence[float]], kind: type = int) -> Column:
+    """Literal array of (curve_name, bps per tenor) structs, exploded by callers; ``kind`` is the type of the points."""
     return F.array(
         *[
-            F.struct(F.lit(name).alias("curve_name"), F.array(*[F.lit(int(b)) for b in bps]).alias("bps"))
+            F.struct(F.lit(name).alias("curve_name"), F.array(*[F.lit(kind(b)) for b in bps]).alias("bps"))
             for name, bps in curves.items()
         ]
     )
@@ -234,7 +234,7 @@ def eve_outlier_test(
     position_cube: DataFrame,
     balance_cube: DataFrame,
     settings: Settings = Settings(),
-    shocks: Mapping[str, Sequence[int]] = rules.STANDARD_SHOCKS,
+    shocks: Mapping[str, Sequence[float]] = rules.STANDARD_SHOCKS,
     base_yield: Sequence[float] = rules.BASE_YIELD,
 ) -> DataFrame:
     """Present value of the positions' cash flows before and after each shock, and its loss against Tier 1.
@@ -249,7 +249,7 @@ def eve_outlier_test(
     tenor = F.lit(len(rules.TENOR_DAYS))
     for i in reversed(range(len(rules.TENOR_DAYS))):
         tenor = F.when(days <= rules.TENOR_DAYS[i], i).otherwise(tenor)
-    rows = position_cube.select("scenario_id", "cashflow", "days", tenor.alias("tenor"), F.inline(_curves(shocks)))
+    rows = position_cube.select("scenario_id", "cashflow", "days", tenor.alias("tenor"), F.inline(_curves(shocks, float)))
     years = days / 365
     base = F.element_at(F.array(*[F.lit(float(y)) for y in base_yield]), F.col("tenor") + 1)
     shock = F.element_at("bps", F.col("tenor") + 1) / 10000
@@ -269,3 +269,27 @@ def eve_outlier_test(
         "scenario_id", "shock_name", "base_value", "shocked_value", "delta_eve", "tier1", loss.alias("loss_ratio"),
         (loss > float(settings.eve_tier1_breach_ratio)).alias("breach"),
     )
+
+
+def key_rate_profile(position_cube: DataFrame, points: Sequence[int] = rules.KEY_RATE_DAYS) -> DataFrame:
+    """Cash flow and PV01 per scenario at each tenor point, positions split between their two neighbours.
+
+    The nearer point gets the larger part, in proportion. Before the first and
+    after the last point all goes to that one. Parts are summed as whole
+    multiples of the distance between points and divided once, so that they add up
+    to the totals. Points without a position have 0.
+    """
+    days = F.coalesce(F.greatest(F.lit(points[0]), F.least(F.lit(points[-1]), F.col("days"))), F.lit(points[0]))
+
+    def part(i: int) -> Column:
+        # (days that the point gets, distance to the neighbour on the position's side)
+        here = F.when(days == points[i], F.struct(F.lit(1).alias("part"), F.lit(1).alias("width")))
+        for j in (i - 1, i + 1):
+            if 0 <= j < len(points):
+                low, high = sorted((points[i], points[j]))
+                here = here.when((days > low) & (days < high), F.struct(F.abs(days - points[j]).alias("part"), F.lit(high - low).alias("width")))
+        return F.struct(F.lit(points[i]).alias("tenor_days"), F.coalesce(here, F.struct(F.lit(0).alias("part"), F.lit(1).alias("width"))).alias("share"))
+
+    split = position_cube.select("scenario_id", "cashflow", "pv01", F.inline(F.array(*[part(i) for i in range(len(points))])))
+    sums = split.groupBy("scenario_id", "tenor_days", "share.width").agg(*[F.sum(F.col(c) * F.col("share.part")).alias(c) for c in ("cashflow", "pv01")])
+    return sums.groupBy("scenario_id", "tenor_days").agg(*[C.zero_if_null(F.sum(C.dbl(F.col(c)) / F.col("width"))).alias(c) for c in ("cashflow", "pv01")])

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prudentia import rules
@@ -283,3 +283,50 @@ def limit_breach_summary(monitor: DataFrame) -> DataFrame:
         F.max(breach_date).alias("last_breach"),
         F.min("value").alias("lowest_value"),
     )
+
+
+def breach_episodes(monitor: DataFrame) -> DataFrame:
+    """Runs of consecutive dates in breach per scenario and limit, from the daily limit monitor.
+
+    Dates without a value neither end a run nor count in it; the next date that
+    holds the limit ends it. All dates of a run have as many such dates before
+    them, which tells the runs apart. ``ongoing`` runs have none after them.
+    """
+    limit = Window.partitionBy("scenario_id", "limit_name")  # one row per date
+    held = F.when(F.col("breach"), 0).otherwise(1)
+    days = monitor.filter(F.col("breach").isNotNull()).withColumns({"run": F.sum(held).over(limit.orderBy("date")), "runs": F.sum(held).over(limit)})
+    worst = F.min(F.struct("value", "date"))
+    return days.filter("breach").groupBy("scenario_id", "limit_name", "run", "runs").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("breach_days"), worst["value"].alias("worst_value"), worst["date"].alias("worst_date")
+    ).select("scenario_id", "limit_name", "first_date", "last_date", "breach_days", "worst_value", "worst_date", (F.col("run") == F.col("runs")).alias("ongoing"))
+
+
+def reverse_stress_test(runoff: DataFrame, funding: DataFrame, ratios: DataFrame, settings: Settings = Settings(), limits=rules.DAILY_LIMITS) -> DataFrame:
+    """The smallest stress that breaks each limit, per scenario.
+
+    ``runoff`` is the result of ``counterparty_runoff_stress``, ``funding`` of
+    ``nsfr`` and ``ratios`` of ``capital_ratios``. A stress x multiplies the run-off
+    rates by x, takes the share x of stable funding, or raises risk-weighted
+    assets by the share x. Every ratio is monotonic in x, so the breaking point is
+    solved for directly. It is 0 if the limit is broken without stress and NULL if
+    no stress breaks it. The cap on inflows has to be at most 1.
+    """
+    minimum = {name: float(value) for name, _, value in limits}
+
+    def rows(df: DataFrame, name: str, base: Column, breaking: Column) -> DataFrame:
+        least = F.lit(minimum[name])
+        stress_at = F.when(base < least, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), breaking))
+        return df.select("scenario_id", F.lit(name).alias("limit_name"), least.alias("minimum"), base.alias("base_value"), F.when(breaking.isNotNull() | (base < least), stress_at).alias("breaking_stress"))
+
+    # Net outflows exceed a level once outflows do: by more than the inflows, or by what the cap leaves.
+    level = F.greatest(F.lit(0.0), F.col("hqla")) / minimum["LCR"]
+    share = 1 - float(settings.lcr_inflow_cap)
+    outflows = F.least(level + F.col("inflows"), level / share) if share > 0 else level + F.col("inflows")
+    extra = F.col("stressed_outflows") - F.col("outflows")
+    nsfr = F.col("nsfr")
+    out = rows(runoff, "LCR", F.col("base_lcr"), F.when(extra > 0, (outflows - F.col("outflows")) / extra))
+    out = out.unionByName(rows(funding, "NSFR", nsfr, F.when(nsfr < C.INF, 1 - minimum["NSFR"] / nsfr)))
+    for name, ratio, _ in limits:
+        if ratio in ratios.columns:
+            out = out.unionByName(rows(ratios, name, F.col(ratio), F.when(F.col(ratio) < C.INF, F.col(ratio) / minimum[name] - 1)))
+    return out

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prudentia.operators import capital, liquidity, quality, rates, stress
+from prudentia.operators import capital, liquidity, quality, quantiles, rates, stress
 from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, position_cube, rwa_cube
-from prudentia.plans import reports
+from prudentia.plans import reports, returns, revisions
 from prudentia.schemas import CASHFLOWS, FACT_TABLES
 from prudentia.sources import settings as settings_mod
 from prudentia.sources import store
@@ -184,6 +184,21 @@ def lcr_latest(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.lcr_latest(_cash_cube(spark, root, liquidity.DAILY_KEYS))
 
 
+def regulatory_lcr(spark: SparkSession, root: str) -> DataFrame:
+    return liquidity.regulatory_lcr(_cash_cube(spark, root, liquidity.REGULATORY_KEYS), _settings(spark, root))
+
+
+def rolling_outflow_peak(spark: SparkSession, root: str) -> DataFrame:
+    return liquidity.rolling_outflow_peak(_cash_cube(spark, root, liquidity.DAILY_KEYS))
+
+
+def amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of amounts per day and direction; answer all periods from the stored ones."""
+    path = f"{store.output_dir(spark, 'amount_quantiles', root)}/daily_summaries"
+    quantiles.daily_summaries(read_table(spark, root, "cashflows")).write.mode("overwrite").parquet(path)
+    return quantiles.amount_quantiles(spark.read.parquet(path))
+
+
 # --- capital --------------------------------------------------------------------
 
 
@@ -219,6 +234,10 @@ def rwa_flow_statement(spark: SparkSession, root: str) -> DataFrame:
     return capital.rwa_flow_statement(read_table(spark, root, "rwa"), _scenarios(spark, root))
 
 
+def capital_carried_forward(spark: SparkSession, root: str) -> DataFrame:
+    return capital.capital_carried_forward(read_table(spark, root, "rwa"), read_table(spark, root, "balance_sheet"), _scenarios(spark, root))
+
+
 # --- interest-rate risk ---------------------------------------------------------
 
 
@@ -268,6 +287,10 @@ def eve_outlier_test(spark: SparkSession, root: str) -> DataFrame:
     return rates.eve_outlier_test(positions, _balance_cube(spark, root), _settings(spark, root))
 
 
+def key_rate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return rates.key_rate_profile(position_cube(read_table(spark, root, "irrbb"), _scenarios(spark, root)))
+
+
 # --- stress and limits -------------------------------------------------------------
 
 
@@ -310,6 +333,15 @@ def limit_breach_summary(spark: SparkSession, root: str) -> DataFrame:
     return stress.limit_breach_summary(limit_monitor(spark, root))
 
 
+def breach_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return stress.breach_episodes(limit_monitor(spark, root))
+
+
+def reverse_stress_test(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest stress that breaks each limit, per scenario."""
+    return stress.reverse_stress_test(counterparty_runoff_stress(spark, root), nsfr(spark, root), capital_ratios(spark, root), _settings(spark, root))
+
+
 # --- run-off and all scenarios together ---
 
 
@@ -319,6 +351,11 @@ def counterparty_runoff_stress(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.counterparty_runoff_stress(_cash_cube(spark, root, liquidity.RUNOFF_KEYS), rates, _settings(spark, root))
 
 
+def scenario_shock_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored scenario's own shocks applied to the whole book."""
+    return returns.scenario_shock_run(_facts(spark, root), _scenarios(spark, root), _settings(spark, root))
+
+
 def pooled_risk_report(spark: SparkSession, root: str) -> DataFrame:
     """One row of headline figures over all rows, whatever their scenario."""
     return reports.pooled_risk_report(_facts(spark, root), _scenarios(spark, root), _settings(spark, root))
@@ -387,6 +424,21 @@ def load_risk_store(spark: SparkSession, root: str) -> DataFrame:
     return store.load_risk_store(spark, store.read_sources(spark, root), out)
 
 
+def store_version_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Load the store from the sources as they are and from corrected ones; list the rows that differ."""
+    return revisions.store_version_diff(spark, store.read_sources(spark, root), store.output_dir(spark, "store_version_diff", root))
+
+
+def resubmission_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily ratio as first submitted and from the corrected store."""
+    return revisions.resubmission_report(spark, store.read_sources(spark, root), store.output_dir(spark, "resubmission_report", root))
+
+
+def month_end_return(spark: SparkSession, root: str) -> DataFrame:
+    """Write each month's return of liquidity, funding, capital and credit-risk lines; list them with the previous values."""
+    return returns.month_end_return(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), store.output_dir(spark, "month_end_return", root))
+
+
 def nightly_risk_run(spark: SparkSession, root: str) -> DataFrame:
     """Load the store and grade the headline indicators from it."""
     return reports.nightly_risk_run(spark, store.read_sources(spark, root), store.output_dir(spark, "nightly_risk_run", root))

@@ -23,6 +23,10 @@ DEFAULT_SETTINGS: dict[str, Decimal] = {
 # High-quality liquid asset levels, exactly as stored.
 HQLA_LEVELS = ("Level1", "Level2A", "Level2B")
 
+# Largest share of all liquid assets that Level 2 together and Level 2B alone may have.
+LEVEL2_CAP = 0.40
+LEVEL2B_CAP = 0.15
+
 # Liquidity ladder: (label, lowest day, highest day) with inclusive bounds.
 # Overdue (negative) and unknown maturities fall in the last bucket.
 MATURITY_LADDER = (
@@ -34,6 +38,9 @@ MATURITY_LADDER = (
 )
 MATURITY_LADDER_REST = ">1y"
 
+# The buckets of flows due within 30 days.
+LCR_HORIZON = ("0-7d", "8-30d")
+
 # Repricing ladder: the same day ranges, but overdue flows reprice at once.
 REPRICING_LADDER = (
     ("0-7d", None, 7),
@@ -78,6 +85,9 @@ BASE_YIELD = (0.01, 0.0125, 0.015, 0.0175, 0.02)
 # Longest days to maturity of each tenor but the last, for discounting.
 TENOR_DAYS = (365, 1095, 1825, 3650)
 
+# Tenor points between which positions are split, in days: 1, 3, 5, 10 and 30 years.
+KEY_RATE_DAYS = (365, 1095, 1825, 3650, 10950)
+
 # Parallel shock grids in basis points.
 SENSITIVITY_GRID_BPS = tuple(range(-300, 301, 25))
 SUMMARY_GRID_BPS = tuple(range(-300, 301, 100))

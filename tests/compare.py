@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("cashflows", "rwa", "irrbb", "balance_sheet", "scenarios", "params")
+TABLES = ("cashflows", "rwa", "irrbb", "balance_sheet", "scenarios", "params", "runoff_rates")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
