@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from prudentia.llm.hashing import ODD, RANDOM, mixed
 from prudentia.llm.tables import read, saved
+from prudentia.sources.tables import counted_broadcast
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Two texts of similarity 0.8 share none of 16 sketches in about one of 10 million cases.
@@ -241,11 +242,11 @@ def _may_be_near() -> Column:
 
 
 def _aligned(met: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) among ``met`` (node, pivot) whose alignment makes them near duplicates."""
-    pairs = met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    """The pairs (a, b) among ``met`` (node, pivot) whose alignment makes them near duplicates; ``hub`` was the pivot."""
+    pairs = met.groupBy(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).agg(F.min("pivot").alias("hub"))
     pairs = pairs.join(texts.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
     pairs = pairs.join(texts.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-    return saved(pairs.filter(_is_similar("left", "right")).select("a", "b"))
+    return saved(pairs.filter(_is_similar("left", "right")).select("a", "b", "hub"))
 
 
 def _links_between_classes(groups: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
@@ -269,6 +270,8 @@ def _links_between_classes(groups: DataFrame, found: DataFrame, texts: DataFrame
 def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of near duplicates among the ``groups`` (sketch, node), by ``texts`` (node, shingles).
 
+    ``hub`` is the one of the two that others of the group were compared with.
+
     Two texts of n and m shingles, of which u and v are their own, share at most
     (n + m - u - v) / 2, so a similarity of 0.8 needs 9 (u + v) <= n + m. In each
     group plain nodes, with 9 u <= n, are compared with all nodes that this
@@ -292,27 +295,43 @@ def links(groups: DataFrame, texts: DataFrame) -> DataFrame:
         met = groups.join(chosen, "sketch").filter(_may_be_near()).select("sketch", "node", "pivot")
         new = _aligned(met, texts)
         found = new if found is None else found.unionByName(new)
-        both = new.unionByName(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = new.select("a", "b").unionByName(new.select(F.col("b").alias("a"), F.col("a").alias("b")))
         done = met.join(both, (F.col("node") == F.col("a")) & (F.col("pivot") == F.col("b"))).select("sketch", "node")
         done = done.unionByName(chosen.select("sketch", F.col("pivot").alias("node"))).distinct()
         rest = groups.join(done, ["sketch", "node"], "left_anti")
         plain = rest.groupBy("sketch").agg(F.count("*").alias("n"), F.max("spare").alias("most")).filter("n > 1 and most >= 0")
         groups, pivots = saved(rest.join(plain, "sketch", "left_semi")), MORE * pivots
     if found is None:
-        return groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    return found.unionByName(_links_between_classes(crowds, found, texts)).distinct()
+        return groups.select(F.col("node").alias("a"), F.col("node").alias("b"), F.col("node").alias("hub")).limit(0)
+    return found.unionByName(_links_between_classes(crowds, found, texts)).groupBy("a", "b").agg(F.min("hub").alias("hub"))
+
+
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same nodes as ``links`` (a, b, hub), about one for each.
+
+    A node has few hubs, but a hub may have any number of nodes. Each node is
+    linked with the least of its hubs, and so are its other hubs; among the hubs
+    most of these links are the same.
+    """
+    ends = links.select(F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("node"), "hub")
+    ends = ends.withColumn("least", F.min("hub").over(Window.partitionBy("node")))
+    pairs = F.array(*[F.struct(F.col(end).alias("a"), F.col("least").alias("b")) for end in ("node", "hub")])
+    return ends.select(F.inline(pairs)).filter("a <> b").distinct()
 
 
-def components(pairs: DataFrame) -> DataFrame:
-    """The least node that each linked node is connected with: node and class."""
-    edges = saved(pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+def components(links: DataFrame) -> DataFrame:
+    """The least node that each linked node is connected with, by ``links`` (a, b, hub): node and class."""
+    pairs = _fewer(links)
+    edges = saved(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     labels = saved(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("class")).withColumn("class", F.least("node", "class")))
     while True:
-        near = edges.join(labels, edges["b"] == labels["node"]).groupBy("a").agg(F.min("class").alias("near"))
-        lower = labels.join(near, labels["node"] == near["a"]).select("node", F.least("class", "near").alias("class"), F.col("class").alias("was"))
+        known = counted_broadcast(labels)
+        heard = edges.join(known.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "class")
+        own = labels.withColumn("was", F.col("class"))
+        lower = own.unionByName(heard, allowMissingColumns=True).groupBy("node").agg(F.min("class").alias("class"), F.max("was").alias("was"))
         # A class takes over the class of its own label, which halves long chains.
-        up = lower.select(F.col("node").alias("_node"), F.col("class").alias("_class"))
-        new = saved(lower.join(up, F.col("class") == F.col("_node"), "left").select("node", F.least("class", "_class").alias("class"), "was"))
+        above = known.select(F.col("node").alias("class"), F.col("class").alias("above"))
+        new = saved(lower.join(above, "class", "left").select("node", F.least("class", "above").alias("class"), "was"))
         labels = new.select("node", "class")
         if new.filter(F.col("class") != F.col("was")).isEmpty():
             return labels

@@ -51,6 +51,28 @@ def test_repeats_of_odd_rows(docs):
     assert suffixes.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_classes_equal_a_comparison_of_all_pairs(spark):
+    """Two crowds around a text each, chains that drift away from it, and single texts."""
+    rng = random.Random(6)
+    rows = []
+    for crowd in range(2):
+        words = prose(20 + crowd, 120).split()
+        for _ in range(45):
+            changed = [w if rng.random() > 0.015 * rng.randint(0, 3) else f"new{rng.randint(0, 99)}" for w in words]
+            rows.append((len(rows), " ".join(changed)))
+            if rng.random() < 0.2:
+                words = changed
+    rows += [(len(rows) + i, prose(40 + i, 90)) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = docs.select(F.col("doc_id").alias("node"), neardups._shingle_column("text").alias("shingles")).checkpoint()
+    pairs = texts.selectExpr("node a", "shingles x").join(texts.selectExpr("node b", "shingles y"), F.col("a") < F.col("b"))
+    expected = {i: i for i, _ in rows}
+    for a, b in pairs.filter(neardups._is_similar("x", "y")).select("a", "b").collect():
+        old, new = sorted((expected[a], expected[b]), reverse=True)
+        expected = {i: new if c == old else c for i, c in expected.items()}
+    assert {r.doc_id: r["class"] for r in neardups.near_duplicates(docs).collect()} == expected
+
+
 def test_near_duplicates_by_edits(spark, docs):
     base = prose(5, 400).split()
     edit = lambda *at: " ".join("changed" if i in at else w for i, w in enumerate(base))
