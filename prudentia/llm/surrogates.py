@@ -16,6 +16,8 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
+from secrets import token_hex
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,12 +25,16 @@ from pyspark.sql import functions as F
 
 from prudentia.llm.tables import read
 
+#: The setting that holds the key; with the same one, runs give the same surrogates.
+KEY_SETTING = "spark.prudentia.surrogateKey"
 #: Kinds in the order in which they claim text. Of a secret, the group that matched is replaced.
 PATTERNS = {
     "secret": re.compile(
         r"""(?i:\b(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|auth)\b["']?\s*[=:]\s*["']?)([A-Za-z0-9_+/=.-]{8,})|\b((?:AKIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9_-]{12,})"""
     ),
     "email": re.compile(r"[\w.+%-]+@[\w-]+(?:\.[\w-]+)+"),
+    "iban": re.compile(r"(?<![\w-])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])"),
+    "ip6": re.compile(r"(?<![\w:.])(?=[\dA-Fa-f:]*\d)(?:[\dA-Fa-f]{1,4}:(?:[\dA-Fa-f]{0,4}:){1,6}[\dA-Fa-f]{1,4}|::(?:[\dA-Fa-f]{1,4}:){1,6}[\dA-Fa-f]{1,4})(?![\w:])"),
     "ip": re.compile(r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\w]|\.\d)"),
     "card": re.compile(r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])"),
     "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,3}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)"),
@@ -40,7 +46,12 @@ TITLES = {
     "m": ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "г-н", "господин"),
     "": ("Dr", "Prof"),
 }
-TITLED = re.compile(r"\b(" + "|".join(sorted((t for group in TITLES.values() for t in group), key=len, reverse=True)) + r")\b\.? ([^\W\d_][^\W\d_'’-]+(?: [^\W\d_][^\W\d_'’-]+)?)")
+#: Small words inside family names, which stay.
+PARTICLES = ("van", "von", "der", "den", "de", "del", "della", "di", "da", "dos", "du", "la", "le", "ter", "zu", "bin", "al")
+#: A title and up to six words, initials and particles after it.
+TITLED = re.compile(r"\b(" + "|".join(sorted((t for group in TITLES.values() for t in group), key=len, reverse=True)) + r")\b\.? ((?:(?:[^\W\d_]\.|[^\W\d_][^\W\d_'’-]+) ){0,5}[^\W\d_][^\W\d_'’-]+)")
+#: Most words of a name that are replaced, given names included.
+NAME_WORDS = 3
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 #: Letters of names by script; others are spelled out by their code points.
 LETTERS = {
@@ -183,9 +194,30 @@ def _name(word: str, gender: str | None, key: bytes) -> str:
     return (out + ends[""][0] if out == word else out).capitalize()
 
 
+def _ip6(text: str, key: bytes) -> str:
+    """Another address, alike for all ways to write one; what is no address, such as a time, stays."""
+    try:
+        address = int(IPv6Address(text))
+    except AddressValueError:
+        return text
+    return str(IPv6Address(permuted(address, 2**128, key, b"ip6")))
+
+
+def _iban(text: str, key: bytes) -> str:
+    """An account number of the same country and form, with right check digits if they were right."""
+    def rest(account: str) -> int:
+        plain = account.replace(" ", "")
+        return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97
+
+    if rest(text) != 1:
+        return scrambled(text, key, "iban", 2)
+    new = text[:2] + "00" + scrambled(text[4:], key, "iban")
+    return f"{new[:2]}{98 - rest(new):02d}{new[4:]}"
+
+
 @lru_cache(maxsize=50_000)
 def surrogate(kind: str, text: str, key: bytes) -> str:
-    special: dict[str, Callable[[str, bytes], str]] = {"card": _card, "ip": _ip, "email": _email}
+    special: dict[str, Callable[[str, bytes], str]] = {"card": _card, "ip": _ip, "ip6": _ip6, "email": _email, "iban": _iban}
     if kind in special:
         return special[kind](text, key)
     start = 0
@@ -200,7 +232,12 @@ def _names(text: str, key: bytes) -> dict[str, str]:
     """Replacements of the name words that follow a title; only spellings of one word share one."""
     genders: dict[str, str | None] = {}
     for title, name in TITLED.findall(text):
-        words = [w for w in name.split(" ") if w[0].isupper()]
+        words = []
+        for word in name.split(" "):
+            if word[0].islower() and word not in PARTICLES or len(words) == NAME_WORDS:
+                break
+            if word not in PARTICLES and word[-1] != ".":
+                words.append(word)
         for word in words:
             gender = GENDER[title] if len(words) > 1 and word == words[0] else None
             # A gender that one mention shows holds for all in the text.
@@ -211,7 +248,7 @@ def _names(text: str, key: bytes) -> dict[str, str]:
 def replaced(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with surrogates, and how many mentions were replaced."""
     spans: list[tuple[int, int, str]] = []
-    gates = {"secret": ("=", ":", "AKIA", "ghp_", "sk-", "xox"), "email": ("@",)}
+    gates = {"secret": ("=", ":", "AKIA", "ghp_", "sk-", "xox"), "email": ("@",), "ip6": (":",)}
     has_digit, rest = re.search(r"\d", text) is not None, text
     for kind, pattern in PATTERNS.items():
         if not (any(g in text for g in gates[kind]) if kind in gates else has_digit):
@@ -219,7 +256,10 @@ def replaced(text: str, key: bytes) -> tuple[str, int]:
         for m in pattern.finditer(rest):
             group = m.lastindex if kind == "secret" else 0
             a, b = m.span(group)
-            spans.append((a, b, surrogate(kind, m[group], key)))
+            other = surrogate(kind, m[group], key)
+            if other == m[group]:
+                continue
+            spans.append((a, b, other))
             rest = rest[:a] + "\0" * (b - a) + rest[b:]  # claimed
     if names := _names(text, key):
         known = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
@@ -247,7 +287,12 @@ def with_surrogates(text: Column | str, key: str) -> Column:
     return column(text)
 
 
-def documents_with_surrogates(spark: SparkSession, root: str, key: str = "corpus release") -> DataFrame:
+def secret_key(spark: SparkSession) -> str:
+    """The session's ``spark.prudentia.surrogateKey``, or else a new random one, which nobody can use to undo the surrogates."""
+    return spark.conf.get(KEY_SETTING, None) or token_hex(32)
+
+
+def documents_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data replaced: doc_id, text and the number of mentions replaced."""
-    docs = read(spark, root, "documents").select("doc_id", with_surrogates("text", key).alias("clean"))
+    docs = read(spark, root, "documents").select("doc_id", with_surrogates("text", secret_key(spark)).alias("clean"))
     return docs.select("doc_id", "clean.text", "clean.n_replaced")

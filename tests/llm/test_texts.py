@@ -133,3 +133,28 @@ def test_votes_tell_junk_from_prose(spark):
     got = rules.judged(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in got if r.p_good >= 0.5} == set(range(60))
     assert rules.judged(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("text", "gone"),
+    [
+        ("Mrs. Anna Maria Smith left.", ("Anna", "Maria", "Smith")),
+        ("Then Mr. John R. Smith and his wife came", ("John", "Smith")),
+        ("Dr. van der Berg said", ("Berg",)),
+        ("Dr. 田中 さん", ("田中",)),
+        ("pay to DE89 3704 0044 0532 0130 00 now", ("3704", "0532 0130")),
+        ("host 2001:db8::8a2e:370:7334 or fe80:0:0:0:0:0:0:1", ("db8::8a2e", "fe80:0:0")),
+    ],
+)
+def test_whole_names_accounts_and_addresses_go(text, gone):
+    """Made-up mentions; the account is a documentation example."""
+    new, n = surrogates.replaced(text, KEY)
+    assert n and not any(g in new for g in gone)
+    assert surrogates.replaced("at 12:30:45 std::vector a::b van", KEY) == ("at 12:30:45 std::vector a::b van", 0)
+
+
+def test_account_numbers_keep_country_and_check_digits():
+    new, _ = surrogates.replaced("DE89370400440532013000", KEY)
+    assert new[:2] == "DE" and len(new) == 22 and int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1
+    same = {surrogates.replaced(a, KEY)[0] for a in ("2001:db8::1", "2001:0db8:0:0:0:0:0:1")}
+    assert len(same) == 1
