@@ -2,8 +2,8 @@
 
 Each stage takes what its predecessor kept. All but the last return documents
 with the columns they came with. ``run`` writes every stage's result as Parquet
-below the shared checkpoint folder and reads it again, so a failed stage repeats
-only itself.
+below the shared checkpoint folder and reads it again, so lost executors cost
+only work of the running stage. Every run starts with the first stage.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from prudentia.llm import bpe, mixing, neardups, quality, surrogates
 from prudentia.llm.tables import read, removed
 from prudentia.sources.store import new_output_dir
 
-SURROGATE_KEY = "corpus release"
-
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier takes for good."""
@@ -33,21 +31,29 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with surrogates for the personal data in their texts."""
-    rows = docs.select(F.struct("*").alias("row"), surrogates.with_surrogates("text", SURROGATE_KEY).alias("clean"))
+    rows = docs.select(F.struct("*").alias("row"), surrogates.with_surrogates("text", surrogates.secret_key(spark)).alias("clean"))
     new = {"text": F.col("clean.text"), "n_chars": F.length("clean.text").cast("bigint")}
     return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, in files that follow the mix of their sources."""
+    """All documents, in the order of the mix of their sources, within files and from one file to the next by name."""
     rows = docs.select("doc_id", "source", mixing.n_bytes().alias("n_bytes"), F.struct("*").alias("row"))
     mix = mixing.mixed(rows, mixing.tempered_weights(rows, "n_bytes"), "n_bytes")
     return mix.orderBy("slot", "place").select("row.*")
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document's token ids, as little-endian unsigned 32-bit integers, and their number."""
-    return docs.select("doc_id", bpe.encode_text("text").alias("code")).select("doc_id", "code.n_tokens", "code.ids")
+    """Every document's token ids, as little-endian unsigned 32-bit integers, and their number.
+
+    Files are read in any order, so ``file`` and ``place`` keep where the document
+    stood in those of ``docs``. In their order, tokens follow the mix.
+    """
+    if docs.inputFiles():
+        where = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place")]
+    else:  # rows that come from no file keep the order that they have
+        where = [F.lit("").alias("file"), F.monotonically_increasing_id().alias("place")]
+    return docs.select("doc_id", bpe.encode_text("text").alias("code"), *where).select("doc_id", "code.n_tokens", "code.ids", "file", "place")
 
 
 STAGES = [
