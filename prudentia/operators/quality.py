@@ -14,7 +14,7 @@ count once per rule, and the rows sent minus the keys give primary_key.
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -129,26 +129,35 @@ def keyed_masks(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
     return masked.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"), F.bit_or("_mask").alias("_broken"))
 
 
-def violation_counts(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
-    """(table_name, rule, violations) for every rule of ``table``, 0 included."""
-    keyed = keyed_masks(raw, table, scenarios)
-    aggs = [F.count_if((F.col("_broken").bitwiseAND(F.lit(1 << i))) != 0).alias(name) for i, name in enumerate(row_rules(table))]
-    aggs.append((F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1))).alias("primary_key"))
-    counts = keyed.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"`{n}`").cast("long").alias("violations")) for n in rule_names(table)])
-    return counts.select(F.lit(table).alias("table_name"), F.inline(entries))
+def marked_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_key, copies, broken_rules) of every key that breaks a row rule or was sent more than once.
 
-
-def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts for every table given, as loaded (copies included)."""
-    scenarios = tables["scenarios"]
+    Counts and rejects both follow from these few rows, so each table is read once.
+    """
     out = None
     for table, raw in tables.items():
-        part = violation_counts(raw, table, scenarios)
+        keyed = keyed_masks(raw, table, tables["scenarios"]).filter("_broken <> 0 or _copies > 1")
+        broken = [F.when(F.col("_broken").bitwiseAND(F.lit(1 << i)) != 0, F.lit(name)) for i, name in enumerate(row_rules(table))]
+        rules = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+        part = keyed.select(F.lit(table).alias("table_name"), F.col(ROW_KEY[table]).cast("string").alias("row_key"), F.col("_copies").alias("copies"), rules.alias("broken_rules"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def violation_counts(marked: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """(table_name, rule, violations) for every rule of ``tables``, 0 included, from ``marked_keys``."""
+    names = [F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule"), F.lit(0).cast("bigint").alias("violations")) for t in tables for r in rule_names(t)]
+    none = marked.sparkSession.range(1).select(F.inline(F.array(*names)))
+    broken = marked.select("table_name", F.explode("broken_rules").alias("rule"), F.lit(1).cast("bigint").alias("violations"))
+    copies = marked.select("table_name", F.lit("primary_key").alias("rule"), (F.col("copies") - 1).alias("violations"))
+    return none.unionByName(broken).unionByName(copies).groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
+
+
+def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violation counts for every table given, as loaded (copies included)."""
+    return violation_counts(marked_keys(tables), tables)
+
+
 def reject_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_key, rule): each key once per rule its rows break.
 
@@ -176,9 +185,17 @@ def reject_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def breaking_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The rows of each table that break a row rule, once each, with all stored columns and ``broken_rules``."""
-    scenarios = tables["scenarios"]
-    return {t: annotate(raw, t, scenarios).where(F.size("broken_rules") > 0).drop("_copies") for t, raw in tables.items()}
+    """The rows of each table that break a row rule, once each, with all stored columns and ``broken_rules``.
+
+    Rows are judged before copies are dropped, so only breaking ones are shuffled.
+    """
+    out = {}
+    for table, raw in tables.items():
+        flags = [F.when(cond, F.lit(name)) for name, cond in row_rules(table).items()]
+        broken = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
+        judged = with_scenario_check(raw, table, tables["scenarios"]).select(*raw.columns, broken.alias("broken_rules"))
+        out[table] = judged.filter(F.size("broken_rules") > 0).distinct()
+    return out
 
 
 def detach_scenarios(facts: dict[str, DataFrame], scenarios: DataFrame) -> dict[str, DataFrame]:

@@ -190,13 +190,14 @@ def detach_scenarios_job(spark: SparkSession, sources: dict[str, DataFrame], out
 
     The repaired tables keep their other columns unchanged and go to
     ``<out>/<table>``, partitioned by scenario_id. The returned listing
-    (table_name, id, scenario_id, changed) is computed from the same repair.
+    (table_name, id, scenario_id, changed) reads only ids and scenario ids.
     """
     facts = {t: distinct_rows(sources[t]) for t in FACT_TABLES}
     repaired = quality.detach_scenarios(facts, sources["scenarios"])
     for table, df in repaired.items():
         df.drop("changed").write.mode("overwrite").partitionBy("scenario_id").parquet(f"{out_dir}/{table}")
-    return quality.detach_summary(repaired)
+    narrow = {t: distinct_rows(sources[t], "id", ["scenario_id"]) for t in FACT_TABLES}
+    return quality.detach_summary(quality.detach_scenarios(narrow, sources["scenarios"]))
 
 
 def merge_by_month(spark: SparkSession, cashflows: DataFrame, target: str) -> None:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prudentia import rules
+from prudentia.functions import columns as C
 from prudentia.operators import capital, liquidity, quality
 from prudentia.operators.cubes import balance_cube, cashflow_cube, rwa_cube
 from prudentia.operators.versions import changed_rows
@@ -60,6 +61,43 @@ def _daily_metrics(tables: dict[str, DataFrame], value: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def signed_daily_sums(flows: DataFrame, sign: Column) -> DataFrame:
+    """Inflows, outflows and weighted funding per scenario and date, each row times ``sign``, with the number of flows."""
+    amount = F.col("amount") * sign
+    return flows.filter(C.is_inflow() | C.is_outflow()).groupBy("scenario_id", "date").agg(
+        F.sum(sign).alias("flows"),
+        C.zero_if_null(C.sum_if(C.is_inflow(), amount)).alias("inflows"),
+        C.zero_if_null(C.sum_if(C.is_outflow(), amount)).alias("outflows"),
+        C.zero_if_null(C.sum_if(C.is_inflow(), amount * F.col("asf_factor"))).alias("asf"),
+        C.zero_if_null(C.sum_if(C.is_outflow(), amount * F.col("rsf_factor"))).alias("rsf"),
+    )
+
+
+def with_changes(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """Daily ``sums`` after ``changes`` (rows ``was`` and ``now``): old values go out, new ones come in.
+
+    Sums are exact decimals, so the result equals sums over all rows as they are
+    now. A date on which no flow is left goes.
+    """
+    sides = F.array(F.struct(F.col("was").alias("row"), F.lit(-1).alias("sign")), F.struct(F.col("now").alias("row"), F.lit(1).alias("sign")))
+    rows = changes.select(F.inline(sides)).filter(F.col("row").isNotNull()).select("row.*", "sign")
+    every = sums.unionByName(signed_daily_sums(rows, F.col("sign")))
+    return every.groupBy("scenario_id", "date").agg(*[F.sum(c).alias(c) for c in every.columns[2:]]).filter("flows > 0")
+
+
+def refreshed_daily_ratios(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Daily coverage and funding ratios of the corrected store, from sums kept of the old one and the changed rows.
+
+    The sums are written to ``<out>/daily_sums`` with the first store and brought
+    up to date from the rows that differ, without summing the whole table again.
+    """
+    old, new = load_versions(spark, sources, out_dir)
+    kept, path = signed_daily_sums(old["cashflows"], F.lit(1)), f"{out_dir}/daily_sums"
+    kept.write.mode("overwrite").parquet(path)
+    flows = with_changes(spark.read.schema(kept.schema).parquet(path), changed_rows(old["cashflows"], new["cashflows"]))
+    return liquidity.liquidity_trend_from_flows(flows)
+
+
 def resubmission_report(spark: SparkSession, sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Each daily ratio from the store as first loaded and as corrected, with the number of corrected rows behind it.
 

@@ -152,7 +152,7 @@ def cashflow_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def cashflow_gap_matrix(spark: SparkSession, root: str) -> DataFrame:
     gap = liquidity.cashflow_gap(_cash_cube(spark, root, liquidity.GAP_KEYS), _settings(spark, root))
-    return liquidity.cashflow_gap_matrix(gap)
+    return liquidity.cashflow_gap_matrix(gap.checkpoint())  # read for its dates, then for its values
 
 
 def cumulative_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -377,9 +377,10 @@ def pooled_stress_test(spark: SparkSession, root: str, **setting) -> DataFrame:
 def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Count violations per rule; write each breaking row's table, key and rules to ``<out>/rejects``."""
     out, sources = store.output_dir(spark, "validate_constraints", root), store.read_sources(spark, root)
-    rejects = quality.reject_rows(sources).groupBy("table_name", "row_key").agg(F.sort_array(F.collect_list("rule")).alias("broken_rules"))
+    marked = quality.marked_keys(sources).checkpoint()
+    rejects = marked.filter(F.size("broken_rules") > 0).select("table_name", "row_key", F.sort_array("broken_rules").alias("broken_rules"))
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    return quality.validate_constraints(sources)
+    return quality.violation_counts(marked, sources)
 
 
 def reject_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -434,6 +435,11 @@ def resubmission_report(spark: SparkSession, root: str) -> DataFrame:
     return revisions.resubmission_report(spark, store.read_sources(spark, root), store.output_dir(spark, "resubmission_report", root))
 
 
+def refreshed_daily_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Daily liquidity ratios after corrections, from stored sums and the changed rows alone."""
+    return revisions.refreshed_daily_ratios(spark, store.read_sources(spark, root), store.output_dir(spark, "refreshed_daily_ratios", root))
+
+
 def month_end_return(spark: SparkSession, root: str) -> DataFrame:
     """Write each month's return of liquidity, funding, capital and credit-risk lines; list them with the previous values."""
     return returns.month_end_return(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), store.output_dir(spark, "month_end_return", root))

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from prudentia.operators import quality
 from prudentia.plans import runs
+from prudentia.sources import store
 
 PLAIN_JOBS = [
     "lcr", "nsfr", "hqla_composition", "nsfr_components", "nsfr_mean_weights", "cashflow_gap", "lcr_daily",
@@ -76,7 +78,9 @@ def test_capped_flows_join_their_day_factors_by_broadcast(spark, root):
 def test_copies_are_removed_by_hash_aggregation(spark, root, name):
     # row-level deduplication runs in generated hash aggregates, never in a
     # sort aggregate over the row id (small per-scenario regroupings may sort)
-    p = plan(getattr(runs, name)(spark, root))
+    # the validation job checkpoints its marked keys, whose plan is the one to look at
+    df = quality.marked_keys(store.read_sources(spark, root)) if name == "validate_constraints" else getattr(runs, name)(spark, root)
+    p = plan(df)
     if name == "reject_rows":
         # rejects are made distinct on (table, key, rule) after the rules are exploded
         assert "SortAggregate" not in p
@@ -84,3 +88,10 @@ def test_copies_are_removed_by_hash_aggregation(spark, root, name):
     sort_aggs = re.findall(r"\n\(\d+\) SortAggregate\n.*?\n\n", p, re.S)
     assert not [a for a in sort_aggs if re.search(r"Keys \[\d+\]: \[[^\n]*\bid#", a)]
     assert re.search(r"HashAggregate.*\n.*\nKeys \[\d+\]: \[[^\n]*\bid#", p)
+
+
+def test_only_breaking_rows_are_shuffled(spark, root):
+    rows = quality.breaking_rows(store.read_sources(spark, root))["cashflows"]
+    tree = rows._jdf.queryExecution().executedPlan().toString()
+    shuffled = tree[tree.index("Exchange hashpartitioning") : tree.index("FileScan")]
+    assert "Filter (size(" in shuffled

@@ -10,9 +10,10 @@ from collections import defaultdict
 from decimal import Decimal as M
 
 import pytest
+from pyspark.sql import functions as F
 
 from prudentia.operators.versions import changed_partitions, changed_rows
-from prudentia.plans import returns, runs
+from prudentia.plans import returns, revisions, runs
 from tests.fixtures import tables, write_store
 
 
@@ -107,6 +108,24 @@ def test_resubmission_changes_only_corrected_dates(spark, root):
     assert all(r.corrected_rows == counts.get((r.scenario_id, r.date), 0) for r in rows if r.metric == "NSFR")
 
 
+def test_ratios_from_changes_equal_a_full_run(spark, root):
+    got = {(r.scenario_id, r.date): (r.lcr, r.nsfr) for r in runs.refreshed_daily_ratios(spark, root).collect()}
+    full = defaultdict(dict)
+    for r in runs.resubmission_report(spark, root).filter("metric in ('LCR', 'NSFR')").collect():
+        full[r.scenario_id, r.date][r.metric] = r.resubmitted
+    assert got == {k: (v["LCR"], v["NSFR"]) for k, v in full.items()}
+
+
+def test_changes_move_flows_between_dates(spark):
+    kind = "id long, scenario_id int, date string, direction string, amount decimal(18,2), asf_factor decimal(5,2), rsf_factor decimal(5,2)"
+    old = [(1, 1, "a", "inflow", M(5), M("0.5"), None), (2, 1, "a", "outflow", M(7), None, M(1)), (3, 1, "b", "outflow", M(9), None, None)]
+    new = [(1, 1, "c", "inflow", M(6), M("0.5"), None), (2, 1, "a", "outflow", M(7), None, M(1)), (4, 2, "a", "inflow", M(1), None, None)]
+    a, b = (spark.createDataFrame(rows, kind) for rows in (old, new))
+    one = F.lit(1)
+    got = revisions.with_changes(revisions.signed_daily_sums(a, one), changed_rows(a, b))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, revisions.signed_daily_sums(b, one).collect()))
+
+
 def test_store_without_mistakes_stays_as_it_was(spark, tmp_path):
     write_store(spark, str(tmp_path))
     assert tables(spark)["cashflows"].count() == 9
