@@ -16,6 +16,8 @@ from prudentia.llm.tables import read, saved, with_running_sums
 from prudentia.sources.store import new_output_dir
 
 N_SHARDS = 8
+#: Columns that the plan adds to a table's own.
+PLANNED = ("key", "size", "old", "shard", "slot")
 #: Smaller rows are dealt last, to even out what larger ones leave.
 SMALL_BYTES = 2048
 
@@ -58,43 +60,66 @@ def cheapest_transfers(supplies: list[int], capacities: list[int], cost: list[li
     return flow
 
 
-def _cut(rows: DataFrame, n_old: int, capacities: list[int]) -> tuple[DataFrame, list[int]]:
-    """Deal ``rows`` (old, size, ...) by the cheapest transfers; also what each new shard got."""
-    supplies = [0] * n_old
-    for r in rows.groupBy("old").agg(F.sum("size").alias("size")).collect():  # one row per old shard
-        supplies[r["old"]] = r["size"]
-    missing = sum(supplies) - sum(capacities)
-    capacities = [c + max(0, missing) // len(capacities) + 1 for c in capacities] if missing > 0 else capacities
-    cost = [[int(i != j) for j in range(len(capacities))] for i in range(n_old)]
-    ends, shards = [], []
-    for i, sent in enumerate(cheapest_transfers(supplies, capacities, cost)):
-        at = 0
-        for j, amount in enumerate(sent):
-            if amount:
-                at += amount
-                ends.append((i, at - amount, at, j))
-    spark = rows.sparkSession
-    pieces = F.broadcast(spark.createDataFrame(ends, "_old int, _from bigint, _to bigint, shard int"))  # old plus new shards at most
+def transfers(supplies: list[int], capacities: list[int]) -> list[list[tuple[int, int]]]:
+    """For every old shard the new ones that get its bytes, with how many; the fewest bytes move.
+
+    Old shards whose number no new one has cost the same to move, so they are one
+    supply to the flow and then served one after the other.
+    """
+    m = len(capacities)
+    kept = [*supplies, *[0] * m][:m]
+    others = supplies[m:]
+    flow = cheapest_transfers([*kept, sum(others)], capacities, [[int(i != j) for j in range(m)] for i in range(m + 1)])
+    out = [[(j, amount) for j, amount in enumerate(sent) if amount] for sent in flow[: len(supplies)][:m]]
+    left = [[j, amount] for j, amount in enumerate(flow[m]) if amount]
+    for supply in others:
+        sent = []
+        while supply:
+            amount = min(supply, left[0][1])
+            sent.append((left[0][0], amount))
+            supply, left[0][1] = supply - amount, left[0][1] - amount
+            if not left[0][1]:
+                left.pop(0)
+        out.append(sent)
+    return out
+
+
+def _dealt(rows: DataFrame, totals: dict[int, int], shares: dict[int, dict[int, int]]) -> DataFrame:
+    """Add ``shard`` to ``rows`` (old, size, ...): the line of each old shard is cut in proportion to its ``shares``."""
+    ends = []
+    for old, total in totals.items():
+        share = {j: n for j, n in shares[old].items() if n > 0} or dict.fromkeys(shares[old], 1)
+        whole, done, at = sum(share.values()), 0, 0
+        for j, n in share.items():
+            done += n
+            ends.append((old, at, total * done // whole, j))
+            at = total * done // whole
+    pieces = F.broadcast(rows.sparkSession.createDataFrame(ends, "_old int, _from bigint, _to bigint, shard int"))  # old plus new shards at most
     middle = F.col("_before") + F.floor(F.col("size") / 2)
-    dealt = with_running_sums(rows, "old", "key", {"_before": "size"}).join(pieces, (F.col("old") == F.col("_old")) & (middle >= F.col("_from")) & (middle < F.col("_to")))
-    dealt = saved(dealt.select(*rows.columns, "shard"))
-    shards = [0] * len(capacities)
-    for r in dealt.groupBy("shard").agg(F.sum("size").alias("size")).collect():
-        shards[r["shard"]] = r["size"]
-    return dealt, shards
+    lines = with_running_sums(rows, "old", "key", {"_before": "size"})
+    return saved(lines.join(pieces, (F.col("old") == F.col("_old")) & (middle >= F.col("_from")) & (middle < F.col("_to"))).select(*rows.columns, "shard"))
 
 
 def resharded(rows: DataFrame, n_old: int, n_new: int = N_SHARDS) -> DataFrame:
     """Add to ``rows`` their new ``shard`` and ``slot``, a gapless position in it from 0.
 
     ``rows`` has ``key``, a positive ``size`` and ``old``, the shard from 0 to
-    n_old - 1 in which a row lies. New shards get nearly equal sizes, and old
-    shards keep what fits of their rows.
+    n_old - 1 in which a row lies. New shards get nearly equal sizes, and one flow
+    over all bytes says how much each old shard hands on. Large rows are dealt
+    first; the small ones of the same old shard make up for what they are off.
     """
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    capacities = [total // n_new + (i < total % n_new) for i in range(n_new)]
-    large, got = _cut(rows.filter(F.col("size") > SMALL_BYTES), n_old, capacities)
-    small, _ = _cut(rows.filter(F.col("size") <= SMALL_BYTES), n_old, [max(0, c - g) for c, g in zip(capacities, got, strict=True)])
+    is_large = F.col("size") > SMALL_BYTES
+    sizes: dict[bool, dict[int, int]] = {True: {}, False: {}}
+    for r in rows.groupBy("old", is_large.alias("large")).agg(F.sum("size").alias("size")).collect():  # two rows per old shard
+        sizes[r["large"]][r["old"]] = r["size"]
+    supplies = [sizes[True].get(i, 0) + sizes[False].get(i, 0) for i in range(n_old)]
+    total = sum(supplies)
+    plan = {i: dict(sent) for i, sent in enumerate(transfers(supplies, [total // n_new + (i < total % n_new) for i in range(n_new)]))}
+    large = _dealt(rows.filter(is_large), sizes[True], plan)
+    left = {i: dict(sent) for i, sent in plan.items()}
+    for r in large.groupBy("old", "shard").agg(F.sum("size").alias("size")).collect():  # old plus new shards at most
+        left[r["old"]][r["shard"]] -= r["size"]
+    small = _dealt(rows.filter(~is_large), sizes[False], left)
     return with_running_sums(large.unionByName(small).withColumn("_one", F.lit(1)), "shard", "key", {"slot": "_one"}).drop("_one")
 
 
@@ -138,9 +163,11 @@ def _with_slots(shards: DataFrame) -> DataFrame:
 def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Turn the table's files into eight shards of equal size; return every document as it lies in them.
 
-    Shards that gain or lose documents are written to the shared folder.
+    Shards that gain or lose documents are written to the shared folder. Columns
+    of the table that are named like those of the plan get an underscore there.
     """
     docs = read(spark, root, "documents")
+    docs = docs.toDF(*(f"{c}_" if c.lower() in PLANNED else c for c in docs.columns))
     placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = sorted(r["_file"] for r in placed.select("_file").distinct().collect())  # the table's files
     numbers = F.broadcast(spark.createDataFrame(list(enumerate(files)), "old int, _file string"))

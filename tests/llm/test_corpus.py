@@ -187,6 +187,28 @@ def test_cheapest_transfers_keep_what_fits():
     assert [sum(f) for f in flow] == [70, 20, 30] and [flow[i][i] for i in range(3)] == [40, 20, 30]
 
 
+def test_the_fewest_bytes_move():
+    rng = random.Random(8)
+    for _ in range(200):
+        supplies = [rng.choice([0, rng.randint(0, 30)]) for _ in range(rng.randint(1, 7))]
+        n_new, total = rng.randint(1, 5), sum(supplies)
+        capacities = [total // n_new + (i < total % n_new) for i in range(n_new)]
+        sent = resharding.transfers(supplies, capacities)
+        assert [sum(n for _, n in s) for s in sent] == supplies
+        assert [sum(n for s in sent for k, n in s if k == j) for j in range(n_new)] == capacities
+        # No plan can keep more of an old shard than both it and the new one hold.
+        assert sum(n for i, s in enumerate(sent) for j, n in s if i == j) == sum(map(min, supplies, capacities))
+    assert len(resharding.transfers([1000] * 100_000, [12_500_000] * 8)) == 100_000
+
+
+def test_large_rows_push_no_small_ones_out(spark):
+    """Six megabytes in one old shard and three in another, dealt to three new ones: three megabytes move."""
+    rows = [(i, 10_000 if i % 2 else 1_000, int(i >= 1090)) for i in range(1636)]
+    moves = resharding.resharded(spark.createDataFrame(rows, "key long, size long, old int"), 2, 3)
+    moved = moves.filter("old <> shard").agg(F.sum("size")).first()[0]
+    assert moved < 3_050_000
+
+
 def test_resharding_evens_out_and_rewrites(spark, scratch):
     rng = random.Random(4)
     rows = [(i, rng.randint(1, 3000), int(i % 10 > 6)) for i in range(2000)]
@@ -203,7 +225,8 @@ def test_resharding_evens_out_and_rewrites(spark, scratch):
 def test_resharded_documents_are_written_whole(spark, scratch, monkeypatch):
     # Twelve files for eight shards, with missing and repeated ids.
     rows = [(None if i % 9 == 0 else i // 2, prose(i, 1 + i * 37 % 400) if i % 11 else None) for i in range(600)]
-    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(f"{scratch}/documents.parquet")
+    whole = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"size": F.lit("x"), "Shard": F.lit(9)})
+    whole.repartition(12).write.parquet(f"{scratch}/documents.parquet")
     monkeypatch.setattr(resharding, "new_output_dir", lambda *_: f"{scratch}/shards")
     got = resharding.resharded_documents(spark, scratch).collect()
     stored = spark.read.parquet(f"{scratch}/shards").collect()
