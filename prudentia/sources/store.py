@@ -12,7 +12,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,7 +77,8 @@ def merge_by_key(
 
     A new key is inserted and a known key replaces its stored row. The
     partitions rewritten are those the updates land in plus those holding
-    the keys' previous rows (found by a semi-join on the key columns). The
+    the keys' previous rows (found by a semi-join on the key columns, unless
+    the keys name the partition; then no other partition is read). The
     merged rows are checkpointed before the write, since the write replaces
     files the merge reads. Merging the same rows again changes nothing.
     ``partition_by`` holds dates or whole numbers.
@@ -93,15 +94,15 @@ def merge_by_key(
         return
     stored = spark.read.schema(updates.schema).parquet(target).select(*updates.columns)
     incoming = updates.select(*[F.col(k).alias(f"_in_{k}") for k in keys])
-    same_key = _null_safe_keys(stored, incoming, keys)
-    previous = stored.select(*keys, partition_by).join(incoming, same_key, "left_semi")
-    # Partition values are table metadata (one per partition folder), so the
-    # touched list is small; as literals they prune the scan to those folders.
-    touched = [r[0] for r in updates.select(partition_by).unionByName(previous.select(partition_by)).distinct().collect()]
-    affected = stored.where(F.col(partition_by).isin([v for v in touched if v is not None]) | (F.col(partition_by).isNull() if None in touched else F.lit(False)))
-    kept = affected.join(incoming, _null_safe_keys(affected, incoming, keys), "left_anti")
+    places = updates.select(partition_by)
+    if partition_by not in keys:
+        previous = stored.select(*keys, partition_by).join(incoming, null_safe_keys(stored, incoming, keys), "left_semi")
+        places = places.unionByName(previous.select(partition_by))
+    touched = partition_values(places, partition_by)
+    affected = stored.where(in_partitions(partition_by, touched))
+    kept = affected.join(incoming, null_safe_keys(affected, incoming, keys), "left_anti")
     merged = kept.unionByName(updates).checkpoint()
-    remaining = {r[0] for r in merged.select(partition_by).distinct().collect()}
+    remaining = set(partition_values(merged, partition_by))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(target)
     # Dynamic overwrite leaves alone what receives no rows, so partitions that
     # all keys have left are overwritten with none.
@@ -110,7 +111,18 @@ def merge_by_key(
         merged.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{target}/{folder}")
 
 
-def _null_safe_keys(left: DataFrame, incoming: DataFrame, keys: Sequence[str]):
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column: one per folder, so the list is small."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(column: str, values: Sequence) -> Column:
+    """Whether a row lies in one of the partitions; as literals the values prune the scan to their folders."""
+    return F.col(column).isin([v for v in values if v is not None]) | (F.col(column).isNull() if None in values else F.lit(False))
+
+
+def null_safe_keys(left: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition on ``keys``, which ``incoming`` names with a leading ``_in_``; NULL equals NULL."""
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(incoming[f"_in_{k}"])
