@@ -93,18 +93,71 @@ def _stretches_column(text: str, length: int, with_digest: bool) -> Column:
     return column(text)
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The rank of each position in suffix order as far as ``length`` bytes tell; equal strings rank alike."""
-    values = np.concatenate([data, np.zeros(length + 8, np.uint8)]).astype(np.uint64)
-    n = 1
-    while n < 8:  # eight bytes fit into one number
+def _words(data: np.ndarray, length: int) -> np.ndarray:
+    """The eight bytes from each position on as one number; zeros follow the end."""
+    values, n = np.concatenate([data, np.zeros(length + 8, np.uint8)]).astype(np.uint64), 1
+    while n < 8:
         values, n = values[:-n] << np.uint64(8 * n) | values[n:], 2 * n
-    ranks = np.unique(values, return_inverse=True)[1]
+    return values
+
+
+def suffix_ranks(words: np.ndarray, length: int) -> np.ndarray:
+    """The rank of each position in suffix order as far as ``length`` bytes tell; equal strings rank alike."""
+    ranks, n = np.unique(words, return_inverse=True)[1], 8
     while n < length:
         step = min(n, length - n)
-        ranks = np.unique(ranks[:-step] * np.int64(len(values)) + ranks[step:], return_inverse=True)[1]
+        ranks = np.unique(ranks[:-step] * np.int64(len(words)) + ranks[step:], return_inverse=True)[1]
         n += step
-    return ranks[: len(data)]
+    return ranks
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Where the nearest smaller value before each one stands, or -1, found in a tree of minima."""
+    depth = max(1, math.ceil(math.log2(max(1, len(values)))))
+    size = 1 << depth
+    tree = np.full(2 * size, np.iinfo(np.int64).max)
+    tree[size : size + len(values)] = values
+    for level in reversed(range(depth)):
+        a = 1 << level
+        tree[a : 2 * a] = np.minimum(tree[2 * a : 4 * a : 2], tree[2 * a + 1 : 4 * a : 2])
+    node = np.arange(size, size + len(values))
+    climbing = np.arange(len(values))
+    for _ in range(depth):  # up to the first left neighbour that holds a smaller value
+        x = node[climbing]
+        found = (x & 1 == 1) & (tree[x - 1] < values[climbing])
+        node[climbing] = np.where(found, x - 1, x >> 1)
+        climbing = climbing[~found]
+    node[climbing] = 0
+    for _ in range(depth):  # and down to the last such value in it
+        inner = np.flatnonzero((node > 0) & (node < size))
+        right = 2 * node[inner] + 1
+        node[inner] = np.where(tree[right] < values[inner], right, right - 1)
+    return np.where(node > 0, node - size, -1)
+
+
+def longest_previous_factors(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the strings of ``length`` bytes at the rising positions ``at``: the longest common
+    beginning with any of them that starts earlier, and the number of that one (-1: none).
+
+    In suffix order the best earlier match is the nearest smaller position on one side.
+    """
+    words = _words(data, length)
+    ranks = suffix_ranks(words, length)[at]
+    order = np.argsort(ranks, kind="stable")
+    factor, earlier = np.zeros(len(at), np.int64), np.full(len(at), -1)
+    for line in (order, order[::-1]):
+        near = previous_smaller(line)
+        i, j = line[near >= 0], line[near[near >= 0]]
+        match = np.full(len(i), length)
+        alike = np.flatnonzero(ranks[i] != ranks[j])
+        for k in range(0, length, 8):
+            differ = words[at[i[alike]] + k] ^ words[at[j[alike]] + k]
+            ends = differ > 0
+            match[alike[ends]] = k + sum((differ[ends] >> np.uint64(8 * b) == 0).astype(np.int64) for b in range(1, 8))
+            alike = alike[~ends]
+        longer = match > factor[i]
+        factor[i[longer]], earlier[i[longer]] = match[longer], j[longer]
+    return factor, earlier
 
 
 def _strings(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -130,13 +183,10 @@ def _repeats(table: pa.Table, length: int, keep_first: bool) -> pa.Table:
     if not len(table):
         return table.select(["id", "twin", "start"]).append_column("stop", table["start"])
     row, at, data = _strings(table, length)
-    rank = suffix_ranks(np.frombuffer(data, np.uint8), length)[at]
-    order = np.argsort(rank, kind="stable")  # equal strings in order of position
-    same = rank[order][1:] == rank[order][:-1]
-    found = np.zeros(len(order), bool)
-    found[order[1:][same]] = True  # the previous smaller position matches far enough
+    factor, earlier = longest_previous_factors(np.frombuffer(data, np.uint8), at, length)
+    found = factor == length
     if not keep_first:
-        found[order[:-1][same]] = True
+        found[earlier[found]] = True
     row, at = row[found], at[found]
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (at[1:] > at[:-1] + 1)

@@ -44,6 +44,18 @@ def test_repeats_equal_plain_comparison(spark, monkeypatch, keep_first):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == cut_plainly(rows, 64, keep_first)
 
 
+def test_longest_previous_factors_equal_plain_comparison():
+    rng = np.random.default_rng(5)
+    for n, letters, length in [(300, 2, 12), (200, 1, 16), (250, 3, 9), (40, 2, 40), (30, 2, 31)]:
+        data = rng.integers(0, letters, n).astype(np.uint8)
+        at = np.flatnonzero(rng.random(n - length + 1) < 0.8)
+        factor, earlier = suffixes.longest_previous_factors(data, at, length)
+        common = lambda a, b: next((k for k in range(length) if data[a + k] != data[b + k]), length)
+        for i, a in enumerate(at):
+            assert factor[i] == max((common(a, b) for b in at[:i]), default=0)
+            assert earlier[i] < i and (factor[i] == 0 or common(a, at[earlier[i]]) == factor[i])
+
+
 def test_repeats_of_odd_rows(docs):
     got = suffixes.without_repeats(docs, keep_first=False).collect()
     assert len(got) == 14
