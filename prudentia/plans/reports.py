@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prudentia import rules
 from prudentia.operators import capital, liquidity, quality, rates, rowwise, stress
@@ -264,21 +265,29 @@ def nightly_risk_run(spark: SparkSession, sources: dict[str, DataFrame], out_dir
     return spark.read.parquet(path)
 
 
+def _with_zero_row(cube: DataFrame) -> DataFrame:
+    """Add a row of zero sums without keys, so that sums over no rows are 0."""
+    zeros = [(F.lit(0 if isinstance(f.dataType, (T.DecimalType, T.LongType)) else None).cast(f.dataType)).alias(f.name) for f in cube.schema]
+    return cube.unionByName(cube.sparkSession.range(1).select(*zeros))
+
+
 def pooled_risk_report(facts: dict[str, DataFrame], scenarios: DataFrame, settings: Settings) -> DataFrame:
     """Liquidity, funding, capital and rate-risk figures with all rows in one group.
 
     Caps, ratios and maxima are taken once, on sums over all scenarios; they
     cannot be rebuilt from the figures per scenario. Each id counts once.
+    Sums over an empty table are 0.
     """
     pooled = pooled_facts(facts)
-    cash = cashflow_cube(pooled["cashflows"], scenarios, ("direction", "hqlatype", "stored_bucket")).checkpoint()
-    rwa, balance = rwa_cube(pooled["rwa"], scenarios, ("approach",)).checkpoint(), balance_cube(pooled["balance_sheet"], scenarios).checkpoint()
+    cash = _with_zero_row(cashflow_cube(pooled["cashflows"], scenarios, ("direction", "hqlatype", "stored_bucket"))).checkpoint()
+    rwa = _with_zero_row(rwa_cube(pooled["rwa"], scenarios, ("approach",))).checkpoint()
+    balance = _with_zero_row(balance_cube(pooled["balance_sheet"], scenarios)).checkpoint()
     parts = [
         liquidity.lcr(cash, settings),
         liquidity.nsfr(cash),
         capital.capital_ratios(rwa, balance).select("scenario_id", "rwa", "cet1_ratio", "tier1_ratio", "total_capital_ratio"),
         capital.output_floor(rwa).select("scenario_id", F.col("binding").alias("floor_binding")),
-        rates.irrbb_summary(irrbb_cube(pooled["irrbb"], scenarios), cash, balance, settings).select(
+        rates.irrbb_summary(_with_zero_row(irrbb_cube(pooled["irrbb"], scenarios)), cash, balance, settings).select(
             "scenario_id", "total_pv01", "max_eve", "max_nii", "eve_pct_tier1", F.col("breach").alias("eve_breach")
         ),
     ]

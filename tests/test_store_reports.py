@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from prudentia.operators import cubes, liquidity
-from prudentia.plans import runs
+from prudentia.plans import reports, runs
+from prudentia.schemas import FACT_TABLES
 from prudentia.sources import settings, store
 from prudentia.sources.tables import read_table
 
@@ -73,3 +74,11 @@ def test_pooled_sums_equal_those_of_all_scenarios(spark, data_dir):
     assert all(math.isclose(pooled[c], lcr[c]) for c in ("hqla", "outflows", "inflows"))
     assert math.isclose(pooled.net_outflows, lcr.outflows - min(lcr.inflows, 0.75 * lcr.outflows))
     assert math.isclose(pooled.total_pv01, runs.irrbb_summary(spark, root).agg(F.sum("total_pv01")).first()[0])
+
+
+def test_pooled_sums_of_empty_tables_are_zero(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    empty = {t: read_table(spark, root, t).limit(0) for t in FACT_TABLES}
+    (pooled,) = reports.pooled_risk_report(empty, read_table(spark, root, "scenarios"), settings.Settings()).collect()
+    assert all(pooled[c] == 0 for c in ("hqla", "outflows", "inflows", "net_outflows", "asf", "rsf", "rwa", "total_pv01", "max_eve", "max_nii"))
+    assert not pooled.floor_binding and not pooled.eve_breach
