@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prudentia import rules
 from prudentia.operators import capital, liquidity, quality, quantiles, rates, stress
 from prudentia.operators.cubes import balance_cube, cashflow_cube, irrbb_cube, position_cube, rwa_cube
 from prudentia.plans import reports, returns, revisions
@@ -226,8 +227,8 @@ def capital_daily(spark: SparkSession, root: str) -> DataFrame:
     return capital.capital_daily(_rwa_cube(spark, root, ("date",)), _balance_cube(spark, root, ("date", "item")))
 
 
-def capital_rwa_shock(spark: SparkSession, root: str) -> DataFrame:
-    return capital.capital_rwa_shock(_rwa_cube(spark, root, ()), _balance_cube(spark, root))
+def capital_rwa_shock(spark: SparkSession, root: str, grid=rules.RWA_SHOCK_GRID) -> DataFrame:
+    return capital.capital_rwa_shock(_rwa_cube(spark, root, ()), _balance_cube(spark, root), grid)
 
 
 def rwa_flow_statement(spark: SparkSession, root: str) -> DataFrame:
@@ -245,16 +246,16 @@ def pv01_profile(spark: SparkSession, root: str) -> DataFrame:
     return rates.pv01_profile(_irrbb_cube(spark, root))
 
 
-def eve_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return rates.eve_sensitivity(_irrbb_cube(spark, root))
+def eve_sensitivity(spark: SparkSession, root: str, grid=rules.SENSITIVITY_GRID_BPS) -> DataFrame:
+    return rates.eve_sensitivity(_irrbb_cube(spark, root), grid)
 
 
 def repricing_gap(spark: SparkSession, root: str) -> DataFrame:
     return rates.repricing_gap(_cash_cube(spark, root, ("stored_bucket",)))
 
 
-def nii_sensitivity(spark: SparkSession, root: str) -> DataFrame:
-    return rates.nii_sensitivity(_cash_cube(spark, root, ("stored_bucket",)))
+def nii_sensitivity(spark: SparkSession, root: str, grid=rules.SENSITIVITY_GRID_BPS) -> DataFrame:
+    return rates.nii_sensitivity(_cash_cube(spark, root, ("stored_bucket",)), grid)
 
 
 def eve_standard_shocks(spark: SparkSession, root: str) -> DataFrame:
@@ -265,12 +266,14 @@ def nii_standard_shocks(spark: SparkSession, root: str) -> DataFrame:
     return rates.nii_standard_shocks(_irrbb_cube(spark, root))
 
 
-def custom_shock(spark: SparkSession, root: str) -> DataFrame:
-    return rates.custom_shock(_irrbb_cube(spark, root))
+def custom_shock(spark: SparkSession, root: str, curves=rules.CURVES_WITH_RESET) -> DataFrame:
+    """The effect of ``curves``: for each name its basis points on the five tenors."""
+    return rates.custom_shock(_irrbb_cube(spark, root), curves)
 
 
-def curve_shift_impact(spark: SparkSession, root: str) -> DataFrame:
-    return rates.curve_shift_impact(_irrbb_cube(spark, root), _cash_cube(spark, root, ("tenor",)))
+def curve_shift_impact(spark: SparkSession, root: str, curves=rules.CURVES_WITH_RESET) -> DataFrame:
+    """The effect per tenor of ``curves``, given as for :func:`custom_shock`."""
+    return rates.curve_shift_impact(_irrbb_cube(spark, root), _cash_cube(spark, root, ("tenor",)), curves)
 
 
 def irrbb_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -305,12 +308,14 @@ def _metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stress_test(spark: SparkSession, root: str) -> DataFrame:
-    return stress.stress_test(_metrics(spark, root))
+def stress_test(spark: SparkSession, root: str, **setting) -> DataFrame:
+    """Base and stressed metrics; ``setting`` as in ``stress.stress_test``."""
+    return stress.stress_test(_metrics(spark, root), **setting)
 
 
-def stress_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return stress.stress_comparison(stress.stress_test(_metrics(spark, root)))
+def stress_comparison(spark: SparkSession, root: str, **setting) -> DataFrame:
+    """The stress test with one row per metric; ``setting`` as in ``stress.stress_test``."""
+    return stress.stress_comparison(stress_test(spark, root, **setting))
 
 
 def stress_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -484,9 +489,10 @@ def _facts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, t) for t in FACT_TABLES}
 
 
-def stress_report(spark: SparkSession, root: str) -> DataFrame:
+def stress_report(spark: SparkSession, root: str, **setting) -> DataFrame:
+    """The stress page for one ``setting``, as in ``stress.stress_test``."""
     out = store.output_dir(spark, "stress_report", root)
-    return reports.stress_report(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), out)
+    return reports.stress_report(spark, _facts(spark, root), _scenarios(spark, root), _settings(spark, root), out, **setting)
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from prudentia import rules
 from prudentia.operators import cubes, liquidity
 from prudentia.plans import reports, runs
 from prudentia.schemas import FACT_TABLES
@@ -82,3 +83,17 @@ def test_pooled_sums_of_empty_tables_are_zero(spark, data_dir):
     (pooled,) = reports.pooled_risk_report(empty, read_table(spark, root, "scenarios"), settings.Settings()).collect()
     assert all(pooled[c] == 0 for c in ("hqla", "outflows", "inflows", "net_outflows", "asf", "rsf", "rwa", "total_pv01", "max_eve", "max_nii"))
     assert not pooled.floor_binding and not pooled.eve_breach
+
+
+def test_jobs_take_shocks_of_the_users_choice(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    total = {r.scenario_id: r.total_pv01 for r in runs.irrbb_summary(spark, root).collect()}
+    shifts = runs.eve_sensitivity(spark, root, grid=[30]).collect()
+    assert {r.shock_bps for r in shifts} == {30} and {r.scenario_id for r in shifts} <= set(total)
+    assert all(math.isclose(r.delta_eve, total[r.scenario_id] * 30 / 10000, abs_tol=1e-6) for r in shifts)
+    # A curve moves the positions whose tenor is one of its points.
+    placed = runs.scan_irrbb(spark, root).where(F.col("tenor_bucket").isin(list(rules.TENORS))).agg(F.sum("pv01")).first()[0]
+    curve = runs.custom_shock(spark, root, curves={"mine": [30] * 5}).collect()
+    assert math.isclose(sum(r.delta_eve for r in curve), float(placed) * 30 / 10000, abs_tol=1e-6)
+    calm = runs.stress_test(spark, root, shock_bps=0, retail=Decimal(0), wholesale=Decimal(0), rwa_stress=Decimal(0)).collect()
+    assert all(math.isclose(r.base_nsfr, r.stressed_nsfr) for r in calm if r.base_nsfr is not None)
