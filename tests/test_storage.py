@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from prudentia.plans import reports, runs
 from prudentia.schemas import CASHFLOWS
 from prudentia.sources import store
-from prudentia.sources.tables import read_table
+from prudentia.sources.tables import distinct_rows, read_table
 
 
 def _sorted(df):
@@ -78,3 +78,12 @@ def test_detach_leaves_only_known_scenarios(spark, data_dir, scratch):
         assert ids - {None} <= known
     changed = listing.where("changed").count()
     assert changed > 0 and listing.where("changed AND scenario_id IS NOT NULL").count() == 0
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    rows = [(i, f"name {i}") for i in range(500)] + [(3, "name 3"), (4, "other"), (None, "a"), (None, "a"), (None, "b")]
+    got = distinct_rows(spark.createDataFrame(rows, "id long, name string"))
+    assert sorted(map(str, got.collect())) == sorted({str(r) for r in spark.createDataFrame(rows, "id long, name string").collect()})
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    once, again = plan.split("Union", 1)[1].split("Aggregate [id", 1)[0], plan
+    assert "NOT coalesce" in once and "Union" in again
