@@ -93,23 +93,10 @@ def with_scenario_check(df: DataFrame, table: str, scenarios: DataFrame) -> Data
     return df.join(known, df["scenario_id"] == known["_known_scenario_id"], "left")
 
 
-def copies_counted(raw: DataFrame) -> DataFrame:
-    """One row per key with every stored column and ``_copies`` (rows sharing it).
-
-    A key repeats only on re-sent copies, which are equal in every column,
-    so grouping by all stored columns keeps one row per key. The only buffer
-    is the count, so the grouping is a hash aggregation that drops copies
-    map-side, where keeping ``first()`` of each text column would sort.
-    """
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
-def annotate(raw: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
-    """Distinct rows with ``_copies`` and ``broken_rules`` (array of rule names)."""
-    rows = with_scenario_check(copies_counted(raw), table, scenarios)
-    flags = [F.when(cond, F.lit(name)) for name, cond in row_rules(table).items()]
-    broken = F.filter(F.array(*flags), lambda x: x.isNotNull()) if flags else F.array().cast("array<string>")
-    return rows.select(*raw.columns, "_copies", broken.alias("broken_rules"))
+def passing_rows(rows: DataFrame, table: str, scenarios: DataFrame) -> DataFrame:
+    """The rows that break no row rule of ``table``."""
+    broken = functools.reduce(lambda a, b: a | b, row_rules(table).values(), F.lit(False))
+    return with_scenario_check(rows, table, scenarios).filter(~broken).select(*rows.columns)
 
 
 def broken_mask(table: str) -> Column:
@@ -184,16 +171,18 @@ def reject_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def breaking_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def breaking_rows(tables: dict[str, DataFrame], scenarios: DataFrame | None = None) -> dict[str, DataFrame]:
     """The rows of each table that break a row rule, once each, with all stored columns and ``broken_rules``.
 
     Rows are judged before copies are dropped, so only breaking ones are shuffled.
+    ``scenarios`` are those of ``tables`` unless given.
     """
+    scenarios = tables["scenarios"] if scenarios is None else scenarios
     out = {}
     for table, raw in tables.items():
         flags = [F.when(cond, F.lit(name)) for name, cond in row_rules(table).items()]
         broken = F.array_compact(F.array(*flags)) if flags else F.array().cast("array<string>")
-        judged = with_scenario_check(raw, table, tables["scenarios"]).select(*raw.columns, broken.alias("broken_rules"))
+        judged = with_scenario_check(raw, table, scenarios).select(*raw.columns, broken.alias("broken_rules"))
         out[table] = judged.filter(F.size("broken_rules") > 0).distinct()
     return out
 
