@@ -220,7 +220,8 @@ def _plain(text: Column) -> Column:
 def label(column: str, labels: Sequence[str]) -> Column:
     """The one of ``labels`` that ``column`` equals but for case and white space, or else its value."""
     known = F.create_map(*[F.lit(x) for name in labels for x in ("".join(name.split()).lower(), name)])
-    return F.coalesce(F.try_element_at(known, _plain(F.col(column))), F.col(column))
+    restored = F.coalesce(F.try_element_at(known, _plain(F.col(column))), F.col(column))
+    return F.when(F.col(column).isin(*labels), F.col(column)).otherwise(restored)  # most values are right already
 
 
 def with_labels(rows: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
