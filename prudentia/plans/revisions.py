@@ -12,15 +12,14 @@ from prudentia.operators.cubes import balance_cube, cashflow_cube, rwa_cube
 from prudentia.operators.versions import changed_rows
 from prudentia.schemas import FACT_TABLES
 from prudentia.sources import store
-from prudentia.sources.tables import distinct_rows
 
 #: Metrics of the resubmission report, with the fact tables that they rest on.
 METRICS = {"LCR": ("cashflows",), "NSFR": ("cashflows",), "CET1": ("rwa", "balance_sheet"), "Tier1": ("rwa", "balance_sheet"), "Total Capital": ("rwa", "balance_sheet")}
 
 
 def corrected(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The sources with miswritten labels restored and unknown scenario ids set to NULL."""
-    labelled = {t: quality.with_labels(distinct_rows(sources[t]), rules.LABELS[t]) for t in FACT_TABLES}
+    """The sources with miswritten labels restored and unknown scenario ids set to NULL; copies stay alike."""
+    labelled = {t: quality.with_labels(sources[t], rules.LABELS[t]) for t in FACT_TABLES}
     repaired = quality.detach_scenarios(labelled, sources["scenarios"])
     return sources | {t: rows.drop("changed") for t, rows in repaired.items()}
 

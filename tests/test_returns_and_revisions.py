@@ -97,6 +97,15 @@ def test_versions_list_every_difference(spark, scratch):
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
 
 
+def test_only_rows_that_differ_are_shuffled_in_full(spark):
+    rows = [(i, 1, f"name {i}") for i in range(2000)]
+    a, b = (spark.createDataFrame(r, "id long, scenario_id int, name string") for r in (rows + [(None, 1, "x")], [*rows[:-1], (1999, 1, "new"), (None, 1, "x")]))
+    diff = changed_rows(a, b)
+    assert sorted((r.id or -1, r.change) for r in diff.collect()) == [(-1, "added"), (-1, "removed"), (1999, "changed")]
+    plan = diff._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("bit_xor") and plan.count("Join LeftOuter") == 2
+
+
 def test_resubmission_changes_only_corrected_dates(spark, root):
     rows = runs.resubmission_report(spark, root).collect()
     assert len({(r.scenario_id, r.date, r.metric) for r in rows}) == len(rows) > 1000
