@@ -87,3 +87,13 @@ def test_rows_without_copies_are_not_shuffled(spark):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     once, again = plan.split("Union", 1)[1].split("Aggregate [id", 1)[0], plan
     assert "NOT coalesce" in once and "Union" in again
+
+
+def test_copies_are_sought_after_dealing_rows_by_key(spark, scratch, monkeypatch):
+    seen = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a: seen.append(df._jdf.queryExecution().optimizedPlan().toString()) or checkpoint(df, *a))
+    day = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (2, 6, "b")], "id long, date int, name string")
+    store.merge_by_key(spark, day, f"{scratch}/merged")
+    assert spark.read.parquet(f"{scratch}/merged").count() == 2
+    assert "RepartitionByExpression [id" in seen[0]
