@@ -70,7 +70,7 @@ def test_outlier_test_discounts_by_days(spark):
         (3, day, Decimal(9999), day, 1),
         (4, day, Decimal(500), day, 7),
     ]
-    irrbb = spark.createDataFrame(rows, "id long, date date, cashflow decimal(18,2), maturity_date date, scenario_id int")
+    irrbb = spark.createDataFrame(rows, "id long, date date, cashflow decimal(18,2), maturity_date date, scenario_id int").selectExpr("*", "cast(1 as decimal(10,6)) AS pv01")
     scenarios = spark.createDataFrame([(1,)], "id int")
     items = spark.createDataFrame([(1, "Tier1", Decimal(100), 1)], "id long, item string, amount decimal(18,2), scenario_id int")
     out = rates.eve_outlier_test(cubes.position_cube(irrbb, scenarios), cubes.balance_cube(items, scenarios)).collect()
