@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from prudentia.operators.versions import changed_partitions, changed_rows
 from prudentia.plans import returns, revisions, runs
+from prudentia.sources import tables as sources
 from tests.fixtures import tables, write_store
 
 
@@ -106,6 +107,13 @@ def test_only_rows_that_differ_are_shuffled_in_full(spark):
     assert plan.count("bit_xor") and plan.count("Join LeftOuter") == 2
 
 
+def test_many_keys_flag_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(sources, "KEY_WORDS", 1 << 10)
+    marked = sources.with_key_mark(spark.range(40000), "id", spark.range(6000)).filter("_marked")
+    assert marked.filter("id < 6000").count() == 6000
+    assert marked.filter("id >= 6000").count() < 34000 * 0.03
+
+
 def test_resubmission_changes_only_corrected_dates(spark, root):
     rows = runs.resubmission_report(spark, root).collect()
     assert len({(r.scenario_id, r.date, r.metric) for r in rows}) == len(rows) > 1000
